@@ -18,8 +18,8 @@ def absolute_error(y: Column, yhat: Column) -> Column:
 
 def percentage_error(y: Column, yhat: Column) -> Column:
     """One pair's share of the sMAPE, from 0 to 200. Forecasting 0 for 0 is no error."""
-    size = F.abs(y) / 2 + F.abs(yhat) / 2
-    return F.when(size == 0, 0.0).otherwise(100 * (absolute_error(y, yhat) / size))
+    both = F.abs(y) + F.abs(yhat)
+    return F.when(both == 0, 0.0).otherwise(200 * (absolute_error(y, yhat) / both))
 
 
 def mean_error(actuals: Column, predictions: Column, error: Callable[[Column, Column], Column]) -> Column:

@@ -27,7 +27,10 @@ MAX_DEVIATION = 1.5
 MEMORY_DAYS = 56
 
 # Ready-made lag weights, from `learn_weights` on a year of synthetic daily PM2.5 in 600 wards.
-PRETRAINED_WEIGHTS = (0.0,)
+PRETRAINED_WEIGHTS = (
+    0.401, 0.086, 0.039, 0.036, 0.031, 0.021, 0.023, 0.022, 0.024, 0.028, 0.021, 0.019, 0.013, 0.014,
+    0.011, 0.017, 0.015, 0.014, 0.011, 0.011, 0.004, 0.011, 0.009, 0.012, 0.007, 0.003, 0.005, 0.005,
+)
 
 
 def learn_weights(series: DataFrame, keys: Sequence[str] = WARD, lags: int = LAGS) -> tuple[float, ...]:

@@ -1,7 +1,7 @@
 """The gateway's delivery receipts: summaries of the audit trail and checks of it against the alert ledger.
 
-A callback may repeat whole under the same `audit_id`, and a key may repeat in the ledger. Whatever joins the two
-therefore reduces the receipts to one row per key first.
+A callback may repeat whole under the same `audit_id`, and a key may repeat in the ledger. Reports on the two
+therefore reduce the receipts to one row per key first.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wardcast.functions.clock import utc_date, whole_minute
 from wardcast.functions.statistics import quantiles
-from wardcast.operators.skew import lookup_join
+from wardcast.operators.skew import lookup_join, salted_join
 
 KEY = ["alert_key"]
 # Sketches of 2^14 registers count with a standard error below 1%.
@@ -40,10 +40,23 @@ def receipt_tallies(receipts: DataFrame) -> DataFrame:
             F.max(F.when(is_failed(), F.col("sent_at"))).alias("last_failure_sent_at"),
             F.max_by("delivery_status", F.struct("delivery_ts", "audit_id")).alias("last_status"),
         )
-        .withColumn("is_delivered", F.col("n_deliveries") > 0)
     )
 
 
+def delivery_state(receipts: DataFrame) -> DataFrame:
+    """Whether and when each alert was delivered, and what was last heard of it."""
+    delivered = (F.col("n_deliveries") > 0).alias("is_delivered")
+    tallies = receipt_tallies(receipts.where(F.isnotnull("alert_key")))
+    return tallies.select("alert_key", "n_receipts", "n_failures", delivered, "delivered_at", "last_status")
+
+
+def ward_deliveries(receipts: DataFrame, ledger: DataFrame, salts: int | None = None) -> DataFrame:
+    """Every pair of a receipt and a ledger row with the same key. `salts` is for streams, whose joins never adapt."""
+    alerts = ledger.select("alert_key", "resident_id", "ward_id", "daqi_band")
+    pairs = salted_join(receipts, alerts, KEY, "audit_id", salts) if salts else receipts.join(alerts, KEY)
+    return pairs.select("audit_id", *alerts.columns, "delivery_status", "delivery_ts", "latency_ms")
+
+
 def receipts_per_minute(receipts: DataFrame) -> DataFrame:
     """Receipts by minute of delivery and status, repeats included."""
     timed = receipts.where(F.col("delivery_ts").isNotNull())

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardcast.plans.delivery import Sending
 from wardcast.plans.ingest import ingest_feeds
-from wardcast.plans.scoring import score_and_alert
+from wardcast.plans.scoring import score_and_alert, stored_champions
 from wardcast.plans.training import STANDARD_BAKEOFF, Bakeoff, train_and_compare
 from wardcast.sources import tables
 from wardcast.sources.landing import Landing
@@ -36,13 +36,10 @@ def daily_run(
     sending = Sending(dry_run, transport)
     landing = landing if isinstance(landing, Landing) else Landing(landing)
     warehouse = output if isinstance(output, Warehouse) else Warehouse(spark, output)
-    champions = tables.FROZEN_CHAMPIONS if frozen_champions else tables.CHAMPIONS
-    if frozen_champions and warehouse.read(champions).isEmpty():
-        raise ValueError("No champions are frozen, so no ward would get a forecast")
 
     ingest_feeds(warehouse, landing, as_of, latest_consent)
     series, active = warehouse.read(tables.DAILY_SERIES), warehouse.read(tables.ACTIVE_SUBSCRIPTIONS)
     train_and_compare(warehouse, series, as_of, setup)
-    return score_and_alert(
-        warehouse, series, warehouse.read(champions), active, as_of, sending, setup.families, setup.horizon_days
-    ).summary()
+    champions = stored_champions(warehouse, frozen_champions)
+    scored = score_and_alert(warehouse, series, champions, active, as_of, sending, setup.families, setup.horizon_days)
+    return scored.summary()

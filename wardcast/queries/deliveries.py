@@ -161,6 +161,32 @@ FROM (
 )"""
 
 
+def ward_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Each receipt beside the resident, ward and band of its alert: the rows behind the dashboard."""
+    export = Export(spark, folder)
+    return receipts.ward_deliveries(export.receipts(), export.ledger())
+
+
+WARD_DELIVERIES_SQL = """
+SELECT audit_id, alert_key, resident_id, ward_id, daqi_band, delivery_status, delivery_ts, latency_ms
+FROM delivery_receipts JOIN alert_ledger USING (alert_key)"""
+
+
+def delivery_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each alert's delivery stands after all its receipts."""
+    return receipts.delivery_state(Export(spark, folder).receipts())
+
+
+DELIVERY_STATE_SQL = """
+SELECT alert_key, count(*) AS n_receipts, count(*) FILTER (delivery_status = 'FAILED') AS n_failures,
+    count(*) FILTER (delivery_status = 'DELIVERED') > 0 AS is_delivered,
+    min(delivery_ts) FILTER (delivery_status = 'DELIVERED') AS delivered_at,
+    first(delivery_status ORDER BY delivery_ts DESC NULLS LAST, audit_id DESC) AS last_status
+FROM (SELECT DISTINCT * FROM delivery_receipts)
+WHERE alert_key IS NOT NULL
+GROUP BY alert_key"""
+
+
 def delivery_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Per run day and ward, how many alerts were delivered, failed or never heard of again."""
     export = Export(spark, folder)

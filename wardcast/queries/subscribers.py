@@ -17,6 +17,7 @@ from wardcast.sources.export import Export
 _MASKED_SQL = r"regexp_replace(phone_e164, '(\+\d{2}[\s\v]?\d{4}[\s\v]?\d{3})\d{3}', '\1***', 'g')"
 
 CURRENT_RESIDENTS_SQL = f"""
+SELECT resident_id, ward_id, phone_e164, preferred_language, line_id, landed_at
 FROM ({CLEAN_RESIDENTS_SQL})
 QUALIFY row_number() OVER (PARTITION BY resident_id ORDER BY landed_at DESC, line_id DESC) = 1"""
 
@@ -62,6 +63,9 @@ def upsert_residents(spark: SparkSession, folder: str, since: datetime = datetim
     return warehouse.read(tables.CURRENT_RESIDENTS)
 
 
+UPSERT_RESIDENTS_SQL = CURRENT_RESIDENTS_SQL
+
+
 def current_subscribers(spark: SparkSession, folder: str) -> DataFrame:
     """Who consents now, by the latest line of each subscription and resident."""
     export = Export(spark, folder)

@@ -11,7 +11,8 @@ from wardcast.operators import cleaning
 from wardcast.operators.feed_files import column_sightings, unknown_columns
 from wardcast.operators.quality import Rule
 from wardcast.sources import tables
-from wardcast.sources.warehouse import Table, Warehouse
+from wardcast.sources.tables import Table
+from wardcast.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True, eq=False)

@@ -2,10 +2,49 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
+from functools import cached_property
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from wardcast.functions.states import MODEL_STATE
-from wardcast.sources.warehouse import Table
+
+# The partition column that tells the appends to an incremental table apart.
+LOAD_COLUMN = "load"
+
+
+@dataclass(frozen=True)
+class Table:
+    """The declaration of a stored table."""
+
+    name: str
+    comment: str
+    columns: str
+    properties: Mapping[str, str] = field(default_factory=dict)
+    # Whether rows can be added; other tables can only be replaced.
+    incremental: bool = False
+    partition_by: tuple[str, ...] = ()
+    # Buckets the table by the first column, and sorts each bucket by all. Only for tables that aren't incremental.
+    cluster_by: tuple[str, ...] = ()
+    # Identifies a row for `insert_missing` and `upsert`.
+    key: tuple[str, ...] = ()
+    # Of the upserted rows with one key, the table shows the highest by these columns.
+    newest_by: tuple[str, ...] = ()
+
+    @cached_property
+    def schema(self) -> StructType:
+        return StructType.fromDDL(self.columns)
+
+    @property
+    def stored_columns(self) -> str:
+        return f"{self.columns}, {LOAD_COLUMN} string" if self.incremental else self.columns
+
+    def project(self, rows: DataFrame) -> DataFrame:
+        """The table's columns out of wider rows."""
+        return rows.selectExpr(*self.schema.names)
+
 
 _BRONZE, _SILVER, _GOLD = ({"quality": level} for level in ("bronze", "silver", "gold"))
 
@@ -19,7 +58,7 @@ SUBSCRIPTION_FIELDS = ("subscription_id", "resident_id", "ward_id", "opt_in_stat
 
 
 def _bronze(name: str, comment: str, fields: tuple[str, ...]) -> Table:
-    columns = ", ".join([*(f"{field} string" for field in fields), LINEAGE_COLUMNS])
+    columns = ", ".join([*(f"{name} string" for name in fields), LINEAGE_COLUMNS])
     return Table(name, comment, columns, _BRONZE, incremental=True)
 
 

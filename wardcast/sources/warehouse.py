@@ -17,46 +17,18 @@ import json
 import re
 import threading
 import uuid
-from collections.abc import Mapping
-from dataclasses import dataclass, field
-from functools import cached_property
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
 
 from wardcast.operators.keyed import last_per_key
 from wardcast.session import task_count
+from wardcast.sources.catalog import Catalog
 from wardcast.sources.folders import Folders
+from wardcast.sources.tables import LOAD_COLUMN, Table
 
-_LOAD = StructField("load", StringType())
 _DESCRIPTION = "_table.json"
-
-
-@dataclass(frozen=True)
-class Table:
-    """The declaration of a stored table."""
-
-    name: str
-    comment: str
-    columns: str
-    properties: Mapping[str, str] = field(default_factory=dict)
-    # Whether rows can be added; other tables can only be replaced.
-    incremental: bool = False
-    partition_by: tuple[str, ...] = ()
-    # Buckets the table by the first column, and sorts each bucket by all. Only for tables that aren't incremental.
-    cluster_by: tuple[str, ...] = ()
-    # Identifies a row for `insert_missing` and `upsert`.
-    key: tuple[str, ...] = ()
-    # Of the upserted rows with one key, the table shows the highest by these columns.
-    newest_by: tuple[str, ...] = ()
-
-    @cached_property
-    def schema(self) -> StructType:
-        return StructType.fromDDL(self.columns)
-
-    def project(self, rows: DataFrame) -> DataFrame:
-        """The table's columns out of wider rows."""
-        return rows.select(*self.schema.names)
+_UNNAMED = "unnamed"
 
 
 class SchemaMismatch(ValueError):
@@ -71,7 +43,8 @@ class Warehouse:
         self._folders = Folders(spark, root)
         self.root = self._folders.root
         # Spark keeps bucketing in the catalog, so clustered tables need a database even if the caller names none.
-        self.database = database or f"wardcast_{hashlib.sha256(self.root.encode()).hexdigest()[:16]}"
+        private = f"wardcast_{hashlib.sha256(self.root.encode()).hexdigest()[:16]}"
+        self._catalog = Catalog(spark, database or private, f"{self.root}/_catalog")
         self._lists_all_tables = database is not None
         self._lock = threading.RLock()
 
@@ -82,12 +55,11 @@ class Warehouse:
     def ensure(self, table: Table) -> str:
         """Create the table, empty and typed, if it is absent. Returns its current folder."""
         with self._lock:
-            if not self._versions(table):
-                self._publish_version(table, self._draft_folder(table))
-            return self._folder(table, self._versions(table)[-1])
+            versions = self._versions(table)
+            return self._folder(table, versions[-1]) if versions else self._add_version(table, None)
 
     def describe(self, table: Table) -> dict:
-        """The comment, properties, columns and bucket count stored with the table."""
+        """The comment, properties, columns and layout stored with the table."""
         return json.loads(self._folders.read_text(f"{self.ensure(table)}/{_DESCRIPTION}"))
 
     def superseded_folders(self, table: Table) -> list[str]:
@@ -105,30 +77,31 @@ class Warehouse:
         """The rows of an incremental table, as they are appended."""
         if not table.incremental or table.newest_by:
             raise ValueError(f"{table.name} is not append-only")
-        reader = self.spark.readStream.schema(StructType([*table.schema, _LOAD]))
-        return table.project(reader.parquet(self.ensure(table)))
+        return table.project(self.spark.readStream.schema(table.stored_columns).parquet(self.ensure(table)))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as stored. They may be derived from the table itself."""
-        draft = self._draft_folder(table)
-        self._write(table, rows, f"{draft}/{_LOAD.name}=initial" if table.incremental else draft)
-        self._publish_version(table, draft)
+        self._add_version(table, rows)
         return self.read(table)
 
     def append(self, table: Table, rows: DataFrame, load: str | None = None) -> DataFrame:
-        """Add `rows`, and return them as stored. A named load is stored once, however often it is offered."""
-        target = self._load_folder(table, load or uuid.uuid4().hex)
-        if not self._folders.exists(target):
-            draft = self._draft_folder(table)
-            self._write(table, rows, draft)
-            self._folders.publish(draft, target)
-        if self._lists_all_tables:
-            self._declare(table)
+        """Add `rows`, and return what was added, as stored. A named load is added once, however often it is offered."""
+        if not table.incremental:
+            raise ValueError(f"{table.name} can only be replaced")
+        if load is not None and self.has_load(table, load):
+            return table.project(rows).limit(0)
+        target = f"{self.ensure(table)}/{LOAD_COLUMN}={load or f'{_UNNAMED}-{uuid.uuid4().hex}'}"
+        draft = self._draft_folder(table)
+        self._write(table, rows, draft)
+        self._publish(table, draft, target)
         return self._scan(table, target)
 
     def has_load(self, table: Table, load: str) -> bool:
         """Whether the table already holds a named load."""
-        return self._folders.exists(self._load_folder(table, load))
+        if not re.fullmatch(r"[\w.-]+", load) or load.startswith(_UNNAMED):
+            raise ValueError(f"{load!r} is no load name: use letters, digits, '_', '.' and '-', but not {_UNNAMED!r}")
+        has_folder = self._folders.exists(f"{self.ensure(table)}/{LOAD_COLUMN}={load}")
+        return has_folder or load in self.describe(table)["compacted_loads"]
 
     def insert_missing(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add one row for each key that the table lacks, and return what was added. Stored rows never change."""
@@ -142,7 +115,11 @@ class Warehouse:
 
     def compact(self, table: Table) -> DataFrame:
         """Rewrite a table that has grown by many small loads or superseded rows. Not for one that a stream reads."""
-        return self.replace(table, self.read(table).hint("rebalance"))
+        loads = [name.partition("=")[2] for name in self._folders.names(self.ensure(table))]
+        named = [load for load in loads if load and not load.startswith(_UNNAMED)]
+        rows = self.read(table).hint("rebalance", *table.partition_by)
+        self._add_version(table, rows, self.describe(table)["compacted_loads"] + named)
+        return self.read(table)
 
     def _versions(self, table: Table) -> list[int]:
         names = self._folders.names(f"{self.root}/{table.name}")
@@ -151,76 +128,47 @@ class Warehouse:
     def _folder(self, table: Table, version: int) -> str:
         return f"{self.root}/{table.name}/v{version}"
 
-    def _load_folder(self, table: Table, load: str) -> str:
-        if not table.incremental:
-            raise ValueError(f"{table.name} can only be replaced")
-        if not re.fullmatch(r"[\w.-]+", load):
-            raise ValueError(f"A load name may hold only letters, digits, '_', '.' and '-': {load!r}")
-        return f"{self.ensure(table)}/{_LOAD.name}={load}"
-
     def _draft_folder(self, table: Table) -> str:
         return f"{self.root}/{table.name}/_drafts/{uuid.uuid4().hex}"
 
     def _scan(self, table: Table, folder: str) -> DataFrame:
-        return table.project(self.spark.read.schema(table.schema).parquet(folder))
+        return table.project(self.spark.read.schema(table.columns).parquet(folder))
 
-    def _write(self, table: Table, rows: DataFrame, folder: str) -> None:
-        expected = sorted((column.name, column.dataType.simpleString()) for column in table.schema)
-        if sorted(rows.dtypes) != expected:
-            raise SchemaMismatch(f"{table.name} takes {expected}, but the rows have {sorted(rows.dtypes)}")
-        rows = table.project(rows)
-        if not table.cluster_by:
-            rows.write.parquet(folder, partitionBy=list(table.partition_by))
-            return
-        buckets, first = task_count(self.spark), table.cluster_by[0]
-        draft_name = self._catalog_name(f"draft_{uuid.uuid4().hex}")
-        writer = rows.repartition(buckets, first).write.bucketBy(buckets, first).sortBy(*table.cluster_by)
-        writer.saveAsTable(draft_name, format="parquet", path=folder)
-        self._forget(draft_name)
-
-    def _publish_version(self, table: Table, draft: str) -> None:
+    def _add_version(self, table: Table, rows: DataFrame | None, compacted_loads: Iterable[str] = ()) -> str:
+        draft = self._draft_folder(table)
+        if rows is not None:
+            self._write(table, rows, f"{draft}/{LOAD_COLUMN}={_UNNAMED}" if table.incremental else draft)
         description = {
             "comment": table.comment,
             "properties": dict(table.properties),
             "schema": table.schema.jsonValue(),
             "buckets": task_count(self.spark) if table.cluster_by else None,
+            "compacted_loads": list(compacted_loads),
         }
         self._folders.write_text(f"{draft}/{_DESCRIPTION}", json.dumps(description))
-        self._folders.publish(draft, self._folder(table, max(self._versions(table), default=0) + 1))
+        target = self._folder(table, max(self._versions(table), default=0) + 1)
+        self._publish(table, draft, target)
+        return target
+
+    def _write(self, table: Table, rows: DataFrame, folder: str) -> None:
+        expected = sorted((column.name, column.dataType.simpleString()) for column in table.schema)
+        if sorted(rows.dtypes) != expected:
+            raise SchemaMismatch(f"{table.name} takes {expected}, but the rows have {sorted(rows.dtypes)}")
+        rows = table.project(rows)
+        if table.cluster_by:
+            buckets, first = task_count(self.spark), table.cluster_by[0]
+            draft_name = self._catalog.qualify(f"draft_{uuid.uuid4().hex}")
+            writer = rows.repartition(buckets, first).write.bucketBy(buckets, first).sortBy(*table.cluster_by)
+            writer.saveAsTable(draft_name, format="parquet", path=folder)
+            self._catalog.forget(draft_name)
+        else:
+            rows.write.parquet(folder, partitionBy=list(table.partition_by))
+
+    def _publish(self, table: Table, draft: str, target: str) -> None:
+        self._folders.publish(draft, target)
         if self._lists_all_tables:
             self._declare(table)
 
-    def _catalog_name(self, name: str) -> str:
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_quoted(f'{self.root}/_catalog')}")
-        return f"`{self.database}`.`{name}`"
-
     def _declare(self, table: Table) -> str:
-        """Point the catalog at the current version, and return the table's name there."""
         with self._lock:
-            name, described = self._catalog_name(table.name), self.describe(table)
-            load = [_LOAD] if table.incremental else []
-            clauses = [f"LOCATION {_quoted(self.ensure(table))}", f"COMMENT {_quoted(described['comment'])}"]
-            if partitions := [column.name for column in load] + list(table.partition_by):
-                clauses.append(f"PARTITIONED BY ({', '.join(partitions)})")
-            if table.cluster_by:
-                clauses.append(f"CLUSTERED BY ({table.cluster_by[0]}) SORTED BY ({', '.join(table.cluster_by)})")
-                clauses.append(f"INTO {int(described['buckets'])} BUCKETS")
-            if pairs := [f"{_quoted(key)} = {_quoted(value)}" for key, value in described["properties"].items()]:
-                clauses.append(f"TBLPROPERTIES ({', '.join(pairs)})")
-            columns = StructType([*table.schema, *load]).toDDL()
-            self._forget(name)
-            self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {' '.join(clauses)}")
-            if partitions:
-                self.spark.catalog.recoverPartitions(name)
-            return name
-
-    def _forget(self, name: str) -> None:
-        """Drop a catalog entry, provided it is external: dropping any other would delete its files."""
-        if self.spark.catalog.tableExists(name):
-            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
-                raise ValueError(f"{name} already exists and doesn't belong to this warehouse")
-            self.spark.sql(f"DROP TABLE {name}")
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+            return self._catalog.declare(table, self.ensure(table), self.describe(table)["buckets"])

@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardcast.operators.receipts import KEY, receipt_tallies, receipts_per_minute
-from wardcast.operators.skew import salted_join
+from wardcast.operators.receipts import delivery_state, receipts_per_minute, ward_deliveries
 from wardcast.sources import tables
 from wardcast.sources.warehouse import Warehouse
 from wardcast.streaming.runner import append_stream, upsert_stream
@@ -20,8 +18,7 @@ def stream_delivery_throughput(warehouse: Warehouse, receipts: DataFrame, every:
 
 def stream_delivery_state(warehouse: Warehouse, receipts: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep each alert's delivery state through repeated callbacks, retries and late arrivals."""
-    tallies = receipt_tallies(receipts.where(F.isnotnull("alert_key")))
-    return upsert_stream(warehouse, tables.DELIVERY_STATE, tallies, every)
+    return upsert_stream(warehouse, tables.DELIVERY_STATE, delivery_state(receipts), every)
 
 
 def stream_ward_deliveries(
@@ -32,11 +29,4 @@ def stream_ward_deliveries(
     Adaptive execution can't split the state of a stream-stream join, so the receipts of one key are spread over
     `salts` state partitions, at the price of holding each alert that many times. Keep `salts` fixed across restarts.
     """
-    pairs = salted_join(
-        receipts.select("audit_id", "alert_key", "delivery_status", "delivery_ts", "latency_ms"),
-        alerts.select("alert_key", "resident_id", "ward_id", "daqi_band"),
-        KEY,
-        spread_by="audit_id",
-        salts=salts,
-    )
-    return append_stream(warehouse, tables.WARD_DELIVERIES, pairs, every)
+    return append_stream(warehouse, tables.WARD_DELIVERIES, ward_deliveries(receipts, alerts, salts), every)
