@@ -127,7 +127,7 @@ def test_a_stop_after_any_write_loses_and_doubles_nothing(warehouse, landing, ta
 def test_latest_consent_lets_a_revocation_stop_alerts(warehouse, landing):
     land(landing, "residents.csv", "resident_id,ward_id,phone_e164\nR1,A,0123\nR2,A,0456")
     header = "subscription_id,resident_id,ward_id,opt_in_status\n"
-    land(landing, "subscriptions.csv", header + "S1,R1,A,ACTIVE\nS2,R2,A,ACTIVE\nS2,R2,A,REVOKED")
+    land(landing, "subscriptions.csv", header + "S1,R1,A,PAUSED\nS1,R1,A,ACTIVE\nS2,R2,A,ACTIVE\nS2,R2,A,REVOKED")
     for latest_consent, expected in ((False, [("S1", "0123"), ("S2", "0456")]), (True, [("S1", "***")])):
         ingest_feeds(warehouse, landing, AS_OF, latest_consent)
         assert tuples(warehouse.read(tables.ACTIVE_SUBSCRIPTIONS), "subscription_id", "phone_e164_masked") == expected

@@ -11,6 +11,7 @@ from functools import partial
 import pytest
 
 from tests.support import assert_same_rows, prefetched, run_sql, tuples
+from wardcast.operators import skew
 from wardcast.queries import AS_OF, alerts, deliveries, forecasts, runs, series, utc_date_sql
 from wardcast.queries.directory import QUERIES
 
@@ -51,6 +52,19 @@ def test_query_matches_its_sql(result, sql, name):
     assert_same_rows(result(name), sql(DEFINITIONS[name]))
 
 
+def test_queries_that_join_match_their_sql_when_every_large_key_is_salted(spark, exports, outcomes, monkeypatch):
+    joining = [name for name in DEFINITIONS if "Join" in outcomes["odd", name].result()[1]]
+    joining += ["active_subscriptions", "backfill_alerts", "refresh_dashboard"]
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 3)
+    monkeypatch.setattr(skew, "_SAMPLE_SHARE", 1.0)
+
+    def check(name: str) -> None:
+        assert_same_rows(QUERIES[name](spark, exports["odd"]), run_sql(exports["odd"], DEFINITIONS[name]))
+
+    with prefetched({name: partial(check, name) for name in joining}) as checks:
+        assert {name: check.exception() for name, check in checks.items() if check.exception()} == {}
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_keeps_its_columns_and_finds_rows(outcomes, name):
     sample, odd, empty = (outcomes[export, name].result()[0] for export in EXPORTS)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from datetime import timedelta
 
 import pytest
@@ -26,12 +27,11 @@ def final_plan(rows: DataFrame) -> str:
 
 @pytest.fixture
 def big(spark):
-    """A session that treats kilobytes like gigabytes: nothing is broadcast, and small partitions count as skewed."""
+    """A session that treats small tables like large ones: nothing is broadcast unasked, and no tasks are merged."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", 2)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    session.conf.set("spark.sql.shuffle.partitions", 16)
     session.conf.set("spark.sql.maxMetadataStringLength", 1000)
     return session
 
@@ -40,24 +40,30 @@ def big(spark):
 def hot(big):
     """Rows of which a third share the key 0, and some have a null key."""
     key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 100 > 0, F.col("id") % 500)
-    return big.range(0, 30_000, numPartitions=8).select("id", key.alias("key"), F.xxhash64("id").alias("value"))
+    return big.range(0, 60_000, numPartitions=16).select("id", key.alias("key"), F.xxhash64("id").alias("value"))
+
+
+def largest_share(rows: DataFrame) -> float:
+    sizes = Counter(rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist()).values()
+    return max(sizes) / sum(sizes)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_lookup_join_splits_a_hot_key(hot, how):
-    lookup = hot.groupBy("key").count().where("key IS NULL OR key < 400")
-    joined = skew.lookup_join(hot, lookup, ["key"], how)
-    assert "skew=true" in final_plan(joined)
-    assert_same_rows(joined, hot.join(lookup, "key", how).select(joined.columns))
+def test_lookup_join_spreads_a_hot_key_even_if_its_rows_are_identical(hot, how):
+    rows = hot.select("key")
+    lookup = rows.groupBy("key").count().where(F.isnull("key") | ((F.col("key") < 400) == (how != "left_anti")))
+    joined, plain = skew.lookup_join(rows, lookup, ["key"], how), rows.join(lookup, "key", how)
+    assert largest_share(joined) < 0.2 < 0.33 < largest_share(plain)
+    assert_same_rows(joined, plain)
 
 
-def test_salted_join_spreads_a_hot_key(big, hot):
-    big.conf.set("spark.sql.adaptive.enabled", False)
-    few = big.range(1000).select((F.col("id") % 500).alias("key"), F.col("id").alias("other"))
-    joined = skew.salted_join(hot, few, ["key"], "id", 64)
-    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
-    assert max(sizes) < sum(sizes) / 5
-    assert_same_rows(joined, hot.join(few, "key"))
+@pytest.mark.parametrize("flipped", [False, True])
+def test_pair_join_spreads_the_hot_keys_of_either_side(big, hot, flipped):
+    other = big.range(0, 20_500, numPartitions=16).selectExpr("IF(id < 500, id, 777) AS key", "id AS other")
+    sides = [hot.union(big.sql("SELECT -1, 777, 0")), other][:: -1 if flipped else 1]
+    joined = skew.pair_join(*sides, ["key"])
+    assert largest_share(joined) < 0.2
+    assert_same_rows(joined, sides[0].join(sides[1], "key"))
 
 
 @pytest.mark.parametrize("even_blocks", [False, True])
@@ -73,7 +79,7 @@ def test_blockwise_scan_equals_one_window_per_key(hot, even_blocks):
 def test_rows_are_numbered_without_gaps_whatever_their_layout(hot):
     numbered = skew.with_row_number(hot, "id", "number")
     assert "SinglePartition" not in final_plan(numbered)
-    assert tuples(numbered, "number") == [(number,) for number in range(1, 30_001)]
+    assert tuples(numbered, "number") == [(number,) for number in range(1, 60_001)]
     assert_same_rows(skew.with_row_number(hot.repartition(3), "id", "number"), numbered)
 
 

@@ -7,15 +7,16 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardcast.functions.bands import BREACH_BAND, PM25_SCALE, TOP_BAND, BandScale, band, band_label
+from wardcast.functions.bands import BREACH_BAND, PM25_SCALE, BandScale, band, band_label
+
+_MAX_SCALE_ROWS = 1000
 
 
 def load_scales(band_scales: DataFrame, names: Sequence[str]) -> dict[str, BandScale]:
     """Fetch a few named scales, so that banding is a literal expression and not a join."""
-    most = len(names) * TOP_BAND
-    rows = band_scales.where(F.col("scale_name").isin(*names)).take(most + 1)
-    if len(rows) > most:
-        raise ValueError(f"The scales {list(names)} have more than {TOP_BAND} bands each")
+    rows = band_scales.where(F.col("scale_name").isin(*names)).take(_MAX_SCALE_ROWS + 1)
+    if len(rows) > _MAX_SCALE_ROWS:
+        raise ValueError(f"The scales {list(names)} have more than {_MAX_SCALE_ROWS} bands")
     return {name: {row.band: row.upper_bound for row in rows if row.scale_name == name} for name in names}
 
 

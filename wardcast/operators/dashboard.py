@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from wardcast.functions.clock import is_recent, utc_time_text
 from wardcast.functions.messages import STANDARD_WORDING, Wording, message_text
+from wardcast.operators.keyed import best_per_key
 from wardcast.operators.receipts import KEY, is_delivered, receipts_per_minute
 from wardcast.operators.skew import lookup_join
+from wardcast.session import cut_lineage
 
 
 def delivery_kpis(
@@ -64,7 +66,7 @@ def alerts_by_threshold(receipts: DataFrame, ledger: DataFrame, active: DataFram
     audited = lookup_join(ledger, receipts.select(KEY).distinct(), KEY, "left_semi")
     thresholds = active.select("subscription_id", F.col("daqi_threshold").alias("sensitivity_threshold")).distinct()
     return (
-        audited.join(thresholds, "subscription_id")
+        lookup_join(audited, thresholds, ["subscription_id"], source=ledger)
         .groupBy("sensitivity_threshold")
         .agg(F.count_distinct("alert_key").alias("n_alerts"))
         .orderBy("sensitivity_threshold")
@@ -97,11 +99,12 @@ def audit_log(receipts: DataFrame, ledger: DataFrame, count: int = 200) -> DataF
 def _latest_pairs(receipts: DataFrame, ledger: DataFrame, shown: dict[str, Column], count: int) -> DataFrame:
     """The first `count` pairs by time, then `audit_id`, then the alert's `shown` columns.
 
-    Every matched receipt makes at least one pair, so the latest `count` of them are all that can appear. That bound
-    is also what makes them safe to broadcast.
+    Every matched receipt makes at least one pair, so the latest `count` of them are all that can appear, and with
+    each only the first `count` ledger rows of its key. That bound is also what makes the receipts safe to broadcast.
     """
     newest_first = [F.desc_nulls_last("delivery_ts"), F.asc("audit_id")]
+    alert_order = [F.asc_nulls_last(name) for name in shown]
     matched = lookup_join(receipts, ledger.select(KEY).distinct(), KEY, "left_semi")
-    candidates = F.broadcast(matched.orderBy(*newest_first).limit(count))
-    pairs = ledger.join(candidates, KEY).withColumns(shown)
-    return pairs.orderBy(*newest_first, *map(F.asc_nulls_last, shown)).limit(count)
+    latest = F.broadcast(cut_lineage(matched.orderBy(*newest_first).limit(count)))
+    alerts = best_per_key(ledger.join(latest, KEY, "left_semi").withColumns(shown), KEY, alert_order, count)
+    return alerts.join(latest, KEY).orderBy(*newest_first, *alert_order).limit(count)

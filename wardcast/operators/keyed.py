@@ -18,13 +18,13 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *ex
     return _pick(F.max_by, rows, keys, order, extra)
 
 
-def best_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """The first row of each key under a long sort order, or one that needs directions and null placement.
+def best_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int = 1) -> DataFrame:
+    """The first `count` rows of each key under a long sort order, or one that needs directions and null placement.
 
     Spark plans the rank filter as a partial group limit ahead of the shuffle.
     """
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
+    return rows.withColumn("_rank", rank).where(F.col("_rank") <= count).drop("_rank")
 
 
 def _pick(

@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 
 from wardcast.functions.clock import utc_date, whole_minute
 from wardcast.functions.statistics import quantiles
-from wardcast.operators.skew import lookup_join, salted_join
+from wardcast.operators.skew import lookup_join, pair_join
 
 KEY = ["alert_key"]
+# What each side brings to a pair of a receipt and its alert.
+RECEIPT_FACTS = ("delivery_status", "delivery_ts", "latency_ms")
+ALERT_FACTS = ("resident_id", "ward_id", "daqi_band")
 # Sketches of 2^14 registers count with a standard error below 1%.
 _SKETCH_BITS = 14
 
@@ -50,11 +53,10 @@ def delivery_state(receipts: DataFrame) -> DataFrame:
     return tallies.select("alert_key", "n_receipts", "n_failures", delivered, "delivered_at", "last_status")
 
 
-def ward_deliveries(receipts: DataFrame, ledger: DataFrame, salts: int | None = None) -> DataFrame:
-    """Every pair of a receipt and a ledger row with the same key. `salts` is for streams, whose joins never adapt."""
-    alerts = ledger.select("alert_key", "resident_id", "ward_id", "daqi_band")
-    pairs = salted_join(receipts, alerts, KEY, "audit_id", salts) if salts else receipts.join(alerts, KEY)
-    return pairs.select("audit_id", *alerts.columns, "delivery_status", "delivery_ts", "latency_ms")
+def ward_deliveries(receipts: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Every pair of a receipt and a ledger row with the same key."""
+    pairs = pair_join(receipts.select("audit_id", *KEY, *RECEIPT_FACTS), ledger.select(*KEY, *ALERT_FACTS), KEY)
+    return pairs.select("audit_id", *KEY, *ALERT_FACTS, *RECEIPT_FACTS)
 
 
 def receipts_per_minute(receipts: DataFrame) -> DataFrame:
@@ -92,7 +94,7 @@ def audit_coverage(receipts: DataFrame, ledger: DataFrame) -> DataFrame:
     per_key = receipts.groupBy("delivery_status", _delivery_day(), "alert_key").count()
     known = ledger.select("alert_key", F.lit(True).alias("is_known")).distinct()
     return (
-        lookup_join(per_key, known, KEY, "left")
+        per_key.join(known, KEY, "left")
         .groupBy("delivery_status", "delivery_day")
         .agg(
             F.sum("count").alias("n_rows"),
@@ -110,7 +112,7 @@ def delivery_funnel(ledger: DataFrame, receipts: DataFrame) -> DataFrame:
     alerts = ledger.select(utc_date(F.col("created_at")).alias("run_day"), "ward_id", "alert_key").distinct()
     counts = [F.count_if(F.zeroifnull("outcome") == rank).alias(name) for rank, name in enumerate(outcomes)]
     return (
-        lookup_join(alerts, best, KEY, "left")
+        lookup_join(alerts, best, KEY, "left", source=ledger)
         .groupBy("run_day", "ward_id")
         .agg(F.count("*").alias("n_alerts"), *reversed(counts))
     )
@@ -157,8 +159,7 @@ def residents_reached(ledger: DataFrame, receipts: DataFrame) -> DataFrame:
     """
     deliveries = receipts.where(is_delivered() & F.isnotnull("delivery_ts")).select("alert_key", _delivery_day())
     days = (
-        deliveries.distinct()
-        .join(ledger.select("alert_key", F.xxhash64("resident_id").alias("resident")), KEY)
+        lookup_join(ledger.select("alert_key", F.xxhash64("resident_id").alias("resident")), deliveries.distinct(), KEY)
         .groupBy("delivery_day")
         .agg(F.hll_sketch_agg("resident", _SKETCH_BITS).alias("sketch"))
     )

@@ -17,7 +17,7 @@ from wardcast.functions.names import artifact_name, run_name
 from wardcast.functions.parsing import finite
 from wardcast.models import BASELINE
 from wardcast.operators.keyed import last_per_key
-from wardcast.operators.skew import lookup_join, with_earlier, with_even_blocks
+from wardcast.operators.skew import with_earlier, with_even_blocks
 
 BAKEOFF = "bakeoff"
 
@@ -81,7 +81,7 @@ def family_leaderboard(runs: DataFrame) -> DataFrame:
     baseline = scores.where(F.col("model") == BASELINE).select("run_day", "ward_id", F.col("smape").alias("to_beat"))
     is_better = F.col("smape") < F.col("to_beat")
     return (
-        lookup_join(scores, baseline, ["run_day", "ward_id"], "left")
+        scores.join(baseline, ["run_day", "ward_id"], "left")
         .groupBy("run_day", "model")
         .agg(
             F.count("*").alias("n_wards"),

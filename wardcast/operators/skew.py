@@ -1,42 +1,51 @@
-"""Joins and ordered scans that stay balanced when one key holds a large share of all rows."""
+"""Joins and ordered scans that stay balanced when one key holds a large share of all rows.
+
+Adaptive execution is not enough here. It can't split a window, nor a join that reuses an aggregate's partitioning,
+and it overlooks a heap of identical rows because they compress so well.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardcast.operators.keyed import last_per_key
-from wardcast.session import cut_lineage, task_count
+from wardcast.session import cut_lineage, side_by_side, task_count
 
 # An aggregate function (F.sum, F.min or F.max) and the value that it folds.
 Fold = tuple[Callable[[Column], Column], Column]
+# The number of salts for each hot key, by the key's hash.
+Salts = Mapping[int, int]
+
+# A key with about this many rows is spread, if it is among the largest few. The others each hold under 1% of the rows.
+HOT_KEY_ROWS = 10_000
+MAX_HOT_KEYS = 100
+_SAMPLE_SHARE = 0.005
 
 _MERGE = {F.sum: lambda a, b: F.coalesce(a + b, a, b), F.min: F.least, F.max: F.greatest}
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join `rows`, whose keys may be hot, to a `lookup` that was aggregated to one row per key.
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", source: DataFrame | None = None
+) -> DataFrame:
+    """Join `rows` to a `lookup` with few rows per key, spreading the rows of any hot key over many tasks.
 
-    A plain join would reuse the aggregate's partitioning, and adaptive execution can't split a skewed partition of
-    such a join. Null-safe equality gives both sides a shuffle of their own, which it can split. Null keys still
-    match nothing, and Spark still broadcasts the lookup if its measured size allows.
+    Finding the hot keys takes a pass over the key columns. If `rows` are dear to compute, name the `source` table
+    that they derive from to look there instead. Without hot keys this is a plain join.
     """
-    renamed = {key: f"_lookup_{key}" for key in keys}
-    match = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return rows.join(lookup.dropna(subset=list(keys)).withColumnsRenamed(renamed), match, how).drop(*renamed.values())
+    return _join(rows, lookup, keys, how, _hot_keys(rows if source is None else source, keys), {})
 
 
-def salted_join(many: DataFrame, few: DataFrame, keys: Sequence[str], spread_by: str, salts: int) -> DataFrame:
-    """Inner join that spreads each key of `many` over `salts` tasks, copying the rows of `few` to each of them.
-
-    The salt is a hash of `spread_by`, so a recomputed task routes its rows exactly as the lost one did.
-    """
-    spread = many.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)).cast("int"))
-    copied = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return spread.join(copied, [*keys, "_salt"]).drop("_salt")
+def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join in which either side may have hot keys. One side's rows are spread, and the other's copied to them."""
+    hot_left, hot_right = side_by_side(left.sparkSession, [partial(_hot_keys, side, keys) for side in (left, right)])
+    only_right = {key_hash: salts for key_hash, salts in hot_right.items() if key_hash not in hot_left}
+    return _join(left, right, keys, "inner", hot_left, only_right)
 
 
 def with_earlier(
@@ -97,3 +106,30 @@ def as_of_join(
     in_force = with_earlier(timeline, [key], [event_time, is_event], hour, {"_latest": (F.max, F.col("_change"))})
     lookup = in_force.where(is_event).select(key, event_time, F.col("_latest.row").alias(name))
     return lookup_join(events, lookup, [key, event_time], "left")
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> Salts:
+    """Share out the tasks among the largest keys. The sample decides only where rows are joined, never which."""
+    sampled = rows.select(*keys).sample(_SAMPLE_SHARE, seed=0).groupBy(F.xxhash64(*keys)).count()
+    hottest = sampled.where(F.col("count") >= HOT_KEY_ROWS * _SAMPLE_SHARE).orderBy(F.desc("count"))
+    sizes, tasks = dict(hottest.take(MAX_HOT_KEYS)), task_count(rows.sparkSession)
+    return {key_hash: math.ceil(tasks * size / sum(sizes.values())) for key_hash, size in sizes.items()}
+
+
+def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, hot_left: Salts, hot_right: Salts) -> DataFrame:
+    if not hot_left and not hot_right:
+        return left.join(right, list(keys), how)
+    left, right = _salted(left, keys, hot_left, hot_right), _salted(right, keys, hot_right, hot_left)
+    return left.join(right, [*keys, "_salt"], how).drop("_salt")
+
+
+def _salted(rows: DataFrame, keys: Sequence[str], spread: Salts, copied: Salts) -> DataFrame:
+    """Give a row of a `spread` key one of that key's salts, a row of a `copied` key all of them, and any other 0."""
+
+    def count_in(salts: Salts) -> Column:
+        known = F.map_from_arrays(F.lit(np.fromiter(salts, np.int64)), F.lit(np.fromiter(salts.values(), np.int32)))
+        return F.coalesce(known[F.xxhash64(*keys)], F.lit(1))
+
+    # The task's number spreads even identical rows, and a recomputed task routes them exactly as the lost one did.
+    first = rows.withColumn("_salt", F.spark_partition_id() % count_in(spread))
+    return first.withColumn("_salt", F.explode(F.sequence("_salt", F.col("_salt") + count_in(copied) - 1))) if copied else first

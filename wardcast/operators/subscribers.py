@@ -12,13 +12,11 @@ from pyspark.sql import functions as F
 from wardcast.functions.contacts import mask_phone
 from wardcast.operators.cleaning import ARRIVAL_ORDER
 from wardcast.operators.keyed import last_per_key
-from wardcast.operators.skew import as_of_join, lookup_join
+from wardcast.operators.skew import as_of_join, lookup_join, pair_join
 
 ACTIVE = "ACTIVE"
 # A subscription only counts for the ward in which its resident is registered.
 _LINK = ["resident_id", "ward_id"]
-# Unnumbered lines of one file tie on arrival. The status decides then, and REVOKED sorts after PAUSED and ACTIVE.
-_CONSENT_ORDER = (*ARRIVAL_ORDER, "opt_in_status")
 
 
 def active_only(subscriptions: DataFrame) -> DataFrame:
@@ -28,7 +26,7 @@ def active_only(subscriptions: DataFrame) -> DataFrame:
 
 def active_subscriptions(subscriptions: DataFrame, residents: DataFrame) -> DataFrame:
     """Every ACTIVE line with every register line of its resident and ward, so repeated lines multiply."""
-    return _contact_sheet(active_only(subscriptions).join(residents, _LINK))
+    return _contact_sheet(pair_join(active_only(subscriptions), residents, _LINK))
 
 
 def counted_subscriptions(subscriptions: DataFrame, residents: DataFrame) -> DataFrame:
@@ -48,13 +46,14 @@ def current_residents(residents: DataFrame) -> DataFrame:
 def current_subscriptions(subscriptions: DataFrame) -> DataFrame:
     """Each subscription's latest line and its number of lines. On a stream, this is a stateful aggregate."""
     named = subscriptions.where(F.col("subscription_id").isNotNull())
-    return last_per_key(named, ["subscription_id"], _CONSENT_ORDER, F.count("*").alias("n_lines"))
+    return last_per_key(named, ["subscription_id"], ARRIVAL_ORDER, F.count("*").alias("n_lines"))
 
 
 def current_subscribers(subscriptions: DataFrame, residents: DataFrame) -> DataFrame:
     """Who consents now. A later pause, revocation or move removes a subscription, and no phone passes unmasked."""
     consenting = active_only(current_subscriptions(subscriptions))
-    return _contact_sheet(lookup_join(consenting, current_residents(residents), _LINK), strict_mask=True)
+    pairs = lookup_join(consenting, current_residents(residents), _LINK, source=subscriptions)
+    return _contact_sheet(pairs, strict_mask=True)
 
 
 def subscription_health(active: DataFrame) -> DataFrame:
@@ -79,9 +78,9 @@ def consent_audit(subscriptions: DataFrame, residents: DataFrame) -> DataFrame:
     homes = current_residents(residents).select("resident_id", F.struct("ward_id").alias("home"))
     statuses = current_subscriptions(subscriptions).select("subscription_id", "opt_in_status")
 
-    checked = lookup_join(claims, links, _LINK, "left")
-    checked = lookup_join(checked, homes, ["resident_id"], "left")
-    checked = lookup_join(checked, statuses, ["subscription_id"])
+    checked = lookup_join(claims, links, _LINK, "left", source=subscriptions)
+    checked = lookup_join(checked, homes, ["resident_id"], "left", source=subscriptions)
+    checked = lookup_join(checked, statuses, ["subscription_id"], source=subscriptions)
     is_alerted, status = F.col("is_alerted"), F.col("opt_in_status")
     findings = F.array(
         F.when(is_alerted & (status == "REVOKED"), "revoked"),
@@ -94,10 +93,10 @@ def consent_audit(subscriptions: DataFrame, residents: DataFrame) -> DataFrame:
 
 def alerts_without_consent(ledger: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """The alerts whose subscription wasn't ACTIVE by the latest line landed when they were raised."""
-    alerts = ledger.select("alert_key", "subscription_id", "created_at").distinct()
-    lines = subscriptions.select("subscription_id", *_CONSENT_ORDER)
+    alerts = ledger.select("alert_key", "subscription_id", "created_at")
+    lines = subscriptions.select("subscription_id", "opt_in_status", *ARRIVAL_ORDER)
     return (
-        as_of_join(alerts, lines, "subscription_id", "created_at", _CONSENT_ORDER, "in_force")
+        as_of_join(alerts, lines, "subscription_id", "created_at", ARRIVAL_ORDER, "in_force")
         .where(~F.col("in_force.opt_in_status").eqNullSafe(ACTIVE))
         .select(
             *alerts.columns,
@@ -105,6 +104,7 @@ def alerts_without_consent(ledger: DataFrame, subscriptions: DataFrame) -> DataF
             "in_force.line_id",
             F.col("in_force.landed_at").alias("status_since"),
         )
+        .distinct()
     )
 
 

@@ -12,6 +12,7 @@ from wardcast.functions.messages import message_body
 from wardcast.operators import alerts, dispatch
 from wardcast.operators.banding import band_forecasts
 from wardcast.operators.forecasting import forecast_series
+from wardcast.operators.skew import lookup_join
 from wardcast.plans import delivery, maintenance, scoring
 from wardcast.queries import AS_OF, AS_OF_SQL, RUN_DATE_SQL
 from wardcast.queries.bands import FORECAST_BREACHES_SQL, banded_sql
@@ -110,7 +111,7 @@ def score_and_alert(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -
     )
     models = result.forecast.select("ward_id", F.col("ds").alias("forecast_date"), "model")
     alert = ("alert_key", "subscription_id", "ward_id", "forecast_date", "yhat_pm25", "daqi_band", "daqi_label")
-    with_model = result.inserted.join(models, ["ward_id", "forecast_date"])
+    with_model = lookup_join(result.inserted, models, ["ward_id", "forecast_date"])
     return with_model.select(*alert, "model", message_body().alias("body"), "created_at")
 
 

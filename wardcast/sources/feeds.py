@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from wardcast.operators import cleaning
-from wardcast.operators.feed_files import column_sightings, unknown_columns
+from wardcast.operators.feed_files import column_sightings, number_columns
 from wardcast.operators.quality import Rule
 from wardcast.sources import tables
 from wardcast.sources.tables import Table
@@ -26,6 +26,8 @@ class Feed:
     rules: tuple[Rule, ...]
     bronze: Table
     silver: Table
+    # In a feed of changes, a later line supersedes an earlier one, so the order within a file matters.
+    holds_changes: bool = False
 
 
 READINGS = Feed(
@@ -45,6 +47,7 @@ RESIDENTS = Feed(
     rules=cleaning.RESIDENT_RULES,
     bronze=tables.BRONZE_RESIDENTS,
     silver=tables.SILVER_RESIDENTS,
+    holds_changes=True,
 )
 SUBSCRIPTIONS = Feed(
     name="subscriptions",
@@ -54,12 +57,15 @@ SUBSCRIPTIONS = Feed(
     rules=cleaning.SUBSCRIPTION_RULES,
     bronze=tables.BRONZE_SUBSCRIPTIONS,
     silver=tables.SILVER_SUBSCRIPTIONS,
+    holds_changes=True,
 )
 FEEDS = (READINGS, RESIDENTS, SUBSCRIPTIONS)
 EXPECTED_COLUMNS = {feed.file_prefix: feed.fields for feed in FEEDS}
 
 
-def capture_columns(warehouse: Warehouse, headers: DataFrame) -> DataFrame:
-    """Add the header names that the stored feed schemas lack, and return them. Known columns keep their place."""
+def capture_columns(warehouse: Warehouse, headers: DataFrame) -> None:
+    """Add the header names that the stored feed schemas lack. Known columns keep their place."""
     known = warehouse.read(tables.FEED_COLUMNS)
-    return warehouse.append(tables.FEED_COLUMNS, unknown_columns(column_sightings(headers), known))
+    unknown = column_sightings(headers).join(known, ["feed", "column_name"], "left_anti")
+    if not unknown.isEmpty():
+        warehouse.append(tables.FEED_COLUMNS, number_columns(unknown, known))

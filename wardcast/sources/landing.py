@@ -6,14 +6,15 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardcast.operators.feed_files import bind_fields, has_open_quote, headers_of_lines, rejoin_quoted_lines
-from wardcast.session import held
+from wardcast.session import held, task_count
 from wardcast.sources.feeds import Feed
 
 _STAMPS = ("line_id", "landed_at")
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 @dataclass(frozen=True)
@@ -37,6 +38,9 @@ class Landing:
 
     def stream_lines(self, spark: SparkSession, feed: Feed) -> DataFrame:
         """The lines of each of the feed's files, once, however old its modification time."""
+        # Left unset, Spark looks up each file of a batch in a task of its own, which takes longer than reading them.
+        if spark.conf.get(_LISTING_TASKS, None) is None:
+            spark.conf.set(_LISTING_TASKS, task_count(spark))
         reader = spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=self.bytes_per_batch)
         return _with_origin(reader.text(self.folder, lineSep="\n", pathGlobFilter=f"{feed.file_prefix}*.csv"))
 
@@ -58,7 +62,8 @@ class Landing:
         return dated.withColumn("landed_at", F.coalesce("listed_at", "landed_at")).drop("listed_at")
 
     def _raw_rows(self, lines: DataFrame, headers: DataFrame, feed: Feed) -> DataFrame:
-        names, line_id, landed_at = feed.fields, F.lit(None), F.col("landed_at")
+        names, landed_at = feed.fields, F.col("landed_at")
+        line_id = _place_in_file(F.col("position")) if feed.holds_changes else F.lit(None)
         if self.stamped_lines:
             names, line_id = names + _STAMPS, F.col("fields.line_id")
             landed_at = F.coalesce(F.col("fields.landed_at").try_cast("timestamp"), landed_at)
@@ -70,6 +75,11 @@ class Landing:
         )
 
 
+def _place_in_file(position: Column) -> Column:
+    """A number that rises through a file: the start of the line's split in KiB, then its row within the task."""
+    return F.shiftleft(F.shiftright(position["split_start"], 10), 31) + position["row"] % (1 << 31)
+
+
 def _with_origin(text: DataFrame) -> DataFrame:
     # Spark reports file names percent-encoded, but leaves '+' as it is.
     encoded = F.col("_metadata.file_name")

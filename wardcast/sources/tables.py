@@ -48,7 +48,7 @@ class Table:
 
 _BRONZE, _SILVER, _GOLD = ({"quality": level} for level in ("bronze", "silver", "gold"))
 
-# Where a raw line came from and when. `line_id` is null unless the sender numbers its lines.
+# Where a raw line came from and when. `line_id` orders lines that landed together; readings may lack it.
 LINEAGE_COLUMNS = "line_id bigint, source_file string, landed_at timestamp, ingested_at timestamp"
 
 # The columns of each CSV feed.
@@ -261,6 +261,13 @@ WARD_DELIVERIES = Table(
     delivery_ts timestamp, latency_ms int""",
     incremental=True,
 )
+PAIRING_HISTORY = replace(
+    WARD_DELIVERIES,
+    name="ward_deliveries_inputs",
+    comment="The receipts and alerts that have streamed in so far, waiting for later partners.",
+    columns=f"{WARD_DELIVERIES.columns}, is_receipt boolean",
+    partition_by=("is_receipt",),
+)
 
 # The datasets of the operations dashboard
 

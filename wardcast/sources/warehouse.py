@@ -88,7 +88,7 @@ class Warehouse:
         """Add `rows`, and return what was added, as stored. A named load is added once, however often it is offered."""
         if not table.incremental:
             raise ValueError(f"{table.name} can only be replaced")
-        if load is not None and self.has_load(table, load):
+        if load is not None and self._has_load(table, load):
             return table.project(rows).limit(0)
         target = f"{self.ensure(table)}/{LOAD_COLUMN}={load or f'{_UNNAMED}-{uuid.uuid4().hex}'}"
         draft = self._draft_folder(table)
@@ -96,18 +96,11 @@ class Warehouse:
         self._publish(table, draft, target)
         return self._scan(table, target)
 
-    def has_load(self, table: Table, load: str) -> bool:
-        """Whether the table already holds a named load."""
-        if not re.fullmatch(r"[\w.-]+", load) or load.startswith(_UNNAMED):
-            raise ValueError(f"{load!r} is no load name: use letters, digits, '_', '.' and '-', but not {_UNNAMED!r}")
-        has_folder = self._folders.exists(f"{self.ensure(table)}/{LOAD_COLUMN}={load}")
-        return has_folder or load in self.describe(table)["compacted_loads"]
-
     def insert_missing(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add one row for each key that the table lacks, and return what was added. Stored rows never change."""
         key = list(table.key)
         stored_keys = self.read(table).select(key).distinct()
-        return self.append(table, rows.dropDuplicates(key).join(stored_keys, key, "left_anti"))
+        return self.append(table, rows.join(stored_keys, key, "left_anti").dropDuplicates(key))
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Insert new keys and supersede older rows, at a cost that depends on `rows` and not on the table."""
@@ -128,6 +121,12 @@ class Warehouse:
     def _folder(self, table: Table, version: int) -> str:
         return f"{self.root}/{table.name}/v{version}"
 
+    def _has_load(self, table: Table, load: str) -> bool:
+        if not re.fullmatch(r"[\w.-]+", load) or load.startswith(_UNNAMED):
+            raise ValueError(f"{load!r} is no load name: use letters, digits, '_', '.' and '-', but not {_UNNAMED!r}")
+        has_folder = self._folders.exists(f"{self.ensure(table)}/{LOAD_COLUMN}={load}")
+        return has_folder or load in self.describe(table)["compacted_loads"]
+
     def _draft_folder(self, table: Table) -> str:
         return f"{self.root}/{table.name}/_drafts/{uuid.uuid4().hex}"
 

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardcast.operators.receipts import delivery_state, receipts_per_minute, ward_deliveries
+from wardcast.operators.receipts import ALERT_FACTS, RECEIPT_FACTS, delivery_state, receipts_per_minute, ward_deliveries
+from wardcast.session import held
 from wardcast.sources import tables
 from wardcast.sources.warehouse import Warehouse
-from wardcast.streaming.runner import append_stream, upsert_stream
+from wardcast.streaming.runner import start_stream, upsert_stream
 
 
 def stream_delivery_throughput(warehouse: Warehouse, receipts: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -18,15 +23,37 @@ def stream_delivery_throughput(warehouse: Warehouse, receipts: DataFrame, every:
 
 def stream_delivery_state(warehouse: Warehouse, receipts: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep each alert's delivery state through repeated callbacks, retries and late arrivals."""
-    return upsert_stream(warehouse, tables.DELIVERY_STATE, delivery_state(receipts), every)
+    needed = receipts.select("audit_id", "alert_key", "delivery_status", "delivery_ts", "sent_at")
+    thinned = needed.mapInArrow(_without_nearby_copies, needed.schema)
+    return upsert_stream(warehouse, tables.DELIVERY_STATE, delivery_state(thinned), every)
 
 
 def stream_ward_deliveries(
-    warehouse: Warehouse, receipts: DataFrame, alerts: DataFrame, every: str | None = None, salts: int = 4
+    warehouse: Warehouse, receipts: DataFrame, alerts: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Append each pair of a receipt and an alert with the same key, whichever comes first and however long before.
 
-    Adaptive execution can't split the state of a stream-stream join, so the receipts of one key are spread over
-    `salts` state partitions, at the price of holding each alert that many times. Keep `salts` fixed across restarts.
+    A row waits for partners for ever, so a stream-stream join would have to hold both whole histories as state, with
+    all rows of a hot key in one partition. Here they wait in a table, and each batch makes the pairs in which it has
+    a part by batch joins, which adaptive execution can balance. The price is a scan of that table per batch.
     """
-    return append_stream(warehouse, tables.WARD_DELIVERIES, ward_deliveries(receipts, alerts, salts), every)
+    arrivals = receipts.select("audit_id", "alert_key", *RECEIPT_FACTS, F.lit(True).alias("is_receipt")).unionByName(
+        alerts.select("alert_key", *ALERT_FACTS, F.lit(False).alias("is_receipt")), allowMissingColumns=True
+    )
+
+    def store(batch: DataFrame, load: str) -> None:
+        earlier, is_receipt = warehouse.read(tables.PAIRING_HISTORY), F.col("is_receipt")
+        with held(batch) as new:
+            of_new_receipts = ward_deliveries(new.where(is_receipt), earlier.unionByName(new).where(~is_receipt))
+            of_earlier_receipts = ward_deliveries(earlier.where(is_receipt), new.where(~is_receipt))
+            # The pairs go first: once the batch is in the history, a replay would take it for an earlier one.
+            warehouse.append(tables.WARD_DELIVERIES, of_new_receipts.unionByName(of_earlier_receipts), load)
+            warehouse.append(tables.PAIRING_HISTORY, new, load)
+
+    return start_stream(warehouse, tables.WARD_DELIVERIES, arrivals.where(F.isnotnull("alert_key")), store, every)
+
+
+def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Streaming `dropDuplicates` has no step before its shuffle, so a storm of one callback would hit one task."""
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
