@@ -46,4 +46,4 @@ def exports(data_dir, tmp_path_factory) -> dict[str, str]:
 
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
-    return Warehouse(spark, str(tmp_path / "warehouse"))
+    return Warehouse(spark, str(tmp_path / "the warehouse"))

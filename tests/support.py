@@ -53,11 +53,14 @@ def tuples(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return sorted(zip(*[table[name].to_pylist() for name in columns or table.column_names]), key=_order)
 
 
-def run_sql(folder: str, sql: str) -> pa.Table:
+def run_sql(folder: str, sql: str, **more_tables: pa.Table) -> pa.Table:
+    """Run SQL in DuckDB on the tables of an export."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
         for path in Path(folder).glob("*.parquet"):
             database.read_parquet(str(path)).create_view(path.stem)
+        for name, table in more_tables.items():
+            database.register(name, table)
         return database.sql(sql).to_arrow_table()
 
 

@@ -24,7 +24,8 @@ START = date(2026, 1, 15)
 
 
 def wavy(days: int, level: float = 30, seed: int = 0) -> list[float]:
-    return (level + 5 * np.sin(np.arange(days) * 2 * np.pi / 7) + np.random.default_rng(seed).normal(size=days)).tolist()
+    noise = np.random.default_rng(seed).normal(size=days)
+    return (level + 5 * np.sin(np.arange(days) * 2 * np.pi / 7) + noise).tolist()
 
 
 @pytest.fixture(scope="module")
@@ -97,7 +98,8 @@ def test_scores_depend_on_neither_row_order_nor_other_wards(spark):
     alone = panel(spark, {"A": wavy(140)})
     crowded = panel(spark, {"B": wavy(140, 500, 1), "A": wavy(140), "C": [None] * 140}).orderBy(F.rand(1))
     first, second = (backtest.bakeoff(rows, STANDARD_FAMILIES).where("ward_id = 'A'") for rows in (alone, crowded))
-    assert tuples(first, "model", "smape_backtest", "mae_backtest") == tuples(second, "model", "smape_backtest", "mae_backtest")
+    compared = ("model", "smape_backtest", "mae_backtest")
+    assert tuples(first, *compared) == tuples(second, *compared)
 
 
 def test_baseline_repeats_the_tail_by_position(spark):
@@ -122,7 +124,8 @@ def test_a_misbehaving_plug_in_fails_only_its_own_rows(spark):
         "nothing": lambda history, horizon: None,
         "bad state": lambda history, horizon: Fit([1.0] * horizon, {"level": "high"}),
     }
-    scores = backtest.bakeoff(panel(spark, {"A": [10, 10, 30, 10]}), {**misbehaving, "mean": fit_mean}, days=2).collect()
+    ward = panel(spark, {"A": [10, 10, 30, 10]})
+    scores = backtest.bakeoff(ward, {**misbehaving, "mean": fit_mean}, days=2).collect()
     assert {row.model: row.smape_backtest for row in scores} == dict.fromkeys(misbehaving, INF) | {"mean": 50}
     assert all(0 < len(row.error) <= 500 for row in scores if row.failed)
 
@@ -139,7 +142,8 @@ def test_stale_and_new_series_fail_with_a_reason(spark):
 
 
 def test_baseline_stands_in_for_a_champion_that_cannot_forecast(spark):
-    wards = panel(spark, dict.fromkeys(["fits", "failed", "unknown", "unnamed", "no champion"], wavy(60)) | {"short": [4]})
+    long = dict.fromkeys(["fits", "failed", "unknown", "unnamed", "no champion"], wavy(60))
+    wards = panel(spark, long | {"short": [4]})
     champions = [
         ("fits", "auto_ets", 9.0),
         ("failed", "auto_ets", INF),
@@ -156,7 +160,8 @@ def test_baseline_stands_in_for_a_champion_that_cannot_forecast(spark):
 
 def test_any_columns_can_key_a_series(spark):
     readings = frame(spark, "ward_id string, ds date, y double, no2 double, o3 double", [("A", FIRST_DAY, 1, 2, 3)])
-    forecast = forecasting.forecast_series(by_pollutant(readings), START, {"mean": fit_mean}, 1, ["ward_id", "pollutant"])
+    keys = ["ward_id", "pollutant"]
+    forecast = forecasting.forecast_series(by_pollutant(readings), START, {"mean": fit_mean}, horizon=1, keys=keys)
     assert tuples(forecast, "pollutant", "yhat") == [("no2", 2), ("o3", 3), ("pm25", 1)]
 
 

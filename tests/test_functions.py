@@ -21,7 +21,9 @@ from wardcast.functions.csv import split_fields, split_lines
 from wardcast.sources.tables import ALERT_LEDGER
 
 # Each example is a Spark job, which makes shrinking a failure take minutes.
-few_examples = settings(max_examples=8, deadline=None, database=None, derandomize=True, phases=[Phase.explicit, Phase.generate])
+few_examples = settings(
+    max_examples=8, deadline=None, database=None, derandomize=True, phases=[Phase.explicit, Phase.generate]
+)
 ordinary_floats = st.floats(-1e9, 1e9)
 
 
@@ -92,7 +94,8 @@ def test_phone_masks(spark):
     known = {"+999123456789": "+999123456***", "+99 9123 456789 / +999000111222": "+99 9123 456*** / +999000111***"}
     unknown = ["09123456789", "+99 9123 456 789", ""]
     check(spark, contacts.mask_phone, "string", known | {phone: phone for phone in [*unknown, None]})
-    check(spark, partial(contacts.mask_phone, strict=True), "string", known | dict.fromkeys(unknown, "***") | {None: None})
+    hidden = dict.fromkeys(unknown, "***") | {None: None}
+    check(spark, partial(contacts.mask_phone, strict=True), "string", known | hidden)
     check(spark, contacts.hide_phone, "string", dict.fromkeys([*known, *unknown], "***") | {None: None})
 
 
@@ -104,7 +107,7 @@ def test_alert_key_leaves_out_a_null_subscription(spark):
 
 
 def test_payload_keeps_nulls_and_follows_the_wording(spark):
-    alert = {"alert_key": "k", "ward_id": 'W"1', "forecast_date": date(2026, 1, 5), "daqi_band": 7, "daqi_label": "High"}
+    alert = dict(alert_key="k", ward_id='W"1', forecast_date=date(2026, 1, 5), daqi_band=7, daqi_label="High")
     wording = messages.Wording("100% Town", "Stay in.", "town.example", {"cy": "[CY] "})
     alerts = frame(spark, ALERT_LEDGER.columns, [alert | {"preferred_language": "cy"}])
     assert json.loads(alerts.select(messages.message_payload(wording)).first()[0]) == {
@@ -149,7 +152,8 @@ def test_percentage_error_is_symmetric_and_bounded(spark, pairs):
 def test_fields_survive_a_csv_round_trip(spark, records):
     text = io.StringIO()
     csv.writer(text).writerows(records)
-    assert applied(spark, lambda body: F.transform(split_lines(body), split_fields), "string", [text.getvalue()]) == [records]
+    (parsed,) = applied(spark, lambda body: F.transform(split_lines(body), split_fields), "string", [text.getvalue()])
+    assert parsed == records
 
 
 def test_a_very_long_quoted_field_does_not_overflow_the_stack(spark):

@@ -40,19 +40,25 @@ def bronze(warehouse: Warehouse, landing: Landing, *columns: str) -> list[tuple]
 
 def test_fields_bind_by_each_files_own_header(warehouse, landing):
     land(landing, "*_1.csv", '﻿\r\npm25_ugm3,note,"ward_id"\r\n1,x," A, ""B"""\r\n\r\n2\r\n3,,C,surplus')
-    land(landing, "* +%20é.csv", "ward_id\nward_id\n")
+    land(landing, "* +%20é[1].csv", "ward_id\nward_id\n")
     land(landing, "*_empty.csv", "")
-    for ignored in ("*.csv.tmp", "copy_of_*.csv", "AIR_QUALITY_READINGS.CSV", "residents.csv"):
+    Path(landing.folder, "archive").mkdir()
+    for ignored in ("*.csv.tmp", "copy_of_*.csv", "AIR_QUALITY_READINGS.CSV", "residents.csv", "archive/*.csv"):
         land(landing, ignored, "ward_id\nZ")
     land(landing, "*.csv.gz", gzip.compress(b"ward_id\nZ"))
     assert bronze(warehouse, landing, "ward_id", "pm25_ugm3", "o3_ugm3", "source_file") == [
         (None, "2", None, "air_quality_readings_1.csv"),
         (' A, "B"', "1", None, "air_quality_readings_1.csv"),
         ("C", "3", None, "air_quality_readings_1.csv"),
-        ("ward_id", None, None, "air_quality_readings +%20é.csv"),
+        ("ward_id", None, None, "air_quality_readings +%20é[1].csv"),
     ]
 
 
+def test_a_mistyped_landing_folder_is_an_error(warehouse, landing):
+    with pytest.raises(FileNotFoundError):
+        bronze(warehouse, Landing(landing.folder + "s"))
+
+
 def test_a_broken_line_harms_no_other(warehouse, landing):
     land(landing, "*.csv", b'ward_id,ward_name\nA,"open\nB,5" pipe\nC,\xff\xfe\nD,sound')
     assert bronze(warehouse, landing, "ward_id") == [("A",), ("B",), ("C",), ("D",)]
@@ -71,8 +77,8 @@ def test_a_file_split_over_many_tasks_is_read_whole(spark, tmp_path, landing, li
 
 def test_each_file_is_read_once_however_old(warehouse, landing):
     land(landing, "*_new.csv", "ward_id\nA")
-    first = bronze(warehouse, landing, "ward_id", "landed_at", "ingested_at")
-    assert first == bronze(warehouse, landing, "ward_id", "landed_at", "ingested_at") == [("A", utc("2026-01-15"), AS_OF)]
+    for _ in range(2):
+        assert bronze(warehouse, landing, "ward_id", "landed_at", "ingested_at") == [("A", utc("2026-01-15"), AS_OF)]
     land(landing, "*_found_later.csv", "ward_id\nB", at="2019-01-01")
     assert bronze(warehouse, landing, "ward_id") == [("A",), ("B",)]
 
@@ -137,7 +143,8 @@ def test_latest_consent_lets_a_revocation_stop_alerts(warehouse, landing):
 def test_quarantine_keeps_the_raw_fields(spark, warehouse):
     raw = frame(spark, READINGS.bronze.columns, [{"ward_id": "A", "reading_date": "31/12/2025", "pm25_ugm3": "n/a"}])
     (line,) = quarantine_rejects(warehouse, {READINGS: raw}).collect()
-    assert (line.rule, line.raw_fields["reading_date"], line.raw_fields["pm25_ugm3"]) == ("valid_date", "31/12/2025", "n/a")
+    assert line.rule == "valid_date"
+    assert (line.raw_fields["reading_date"], line.raw_fields["pm25_ugm3"]) == ("31/12/2025", "n/a")
 
 
 def test_a_landing_folder_can_be_validated(spark, landing):

@@ -124,7 +124,8 @@ def test_bakeoff_scores_five_families_and_crowns_the_best(result, sql):
     assert len({row["run_id"] for row in rows}) == len(rows) == 5 * baseline.num_rows
     assert all((row["error"] is not None) == (row["smape_backtest"] == INF) for row in rows)
     if rows:
-        assert_same_rows(scores.filter([r["model"] == "seasonal_naive" for r in rows]).select(baseline.column_names), baseline)
+        of_baseline = scores.filter([row["model"] == "seasonal_naive" for row in rows])
+        assert_same_rows(of_baseline.select(baseline.column_names), baseline)
     best = {}
     for ward, _, model in tuples(scores, "ward_id", "smape_backtest", "model"):
         best.setdefault(ward, model)
@@ -166,12 +167,9 @@ def test_champions_forecast_or_fall_back_to_the_baseline(result, sql):
 
 @on_every_export
 def test_scoring_inserts_exactly_the_new_alerts_of_its_forecast(result, sql):
-    breaches = [row for row in result("forecast_champions").to_pylist() if row["daqi_band"] >= 4]
-    rows = [(r["ward_id"].encode().hex(), str(r["ds"]), r["daqi_band"]) for r in breaches] or [("", "2026-01-15", 0)]
-    forecast = f"""
-        SELECT decode(unhex(ward)) AS ward_id, ds, daqi_band, 0 AS yhat_pm25, '' AS daqi_label, ds AS issued_on
-        FROM (VALUES {", ".join(map(str, rows))}) days (ward, ds, daqi_band)"""
-    expected = sql(f"SELECT DISTINCT alert_key FROM ({alerts.fan_out_sql(forecast)}) ANTI JOIN alert_ledger USING (alert_key)")
+    raised = alerts.fan_out_sql("SELECT *, ds AS issued_on FROM forecast")
+    new_keys = f"SELECT DISTINCT alert_key FROM ({raised}) ANTI JOIN alert_ledger USING (alert_key)"
+    expected = sql(new_keys, forecast=result("forecast_champions"))
     assert_same_rows(result("score_and_alert").select(["alert_key"]), expected)
 
 

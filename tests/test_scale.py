@@ -68,8 +68,10 @@ def test_pair_join_spreads_the_hot_keys_of_either_side(big, hot, flipped):
 
 @pytest.mark.parametrize("even_blocks", [False, True])
 def test_blockwise_scan_equals_one_window_per_key(hot, even_blocks):
-    rows = skew.with_even_blocks(hot, ["key", "id"], "block") if even_blocks else hot.selectExpr("*", "id DIV 700 AS block")
-    folds = {"n": (F.sum, F.lit(1)), "lowest": (F.min, F.col("value")), "rare": (F.max, F.expr("IF(id % 999 = 0, id, NULL)"))}
+    by_id = hot.selectExpr("*", "id DIV 700 AS block")
+    rows = skew.with_even_blocks(hot, ["key", "id"], "block") if even_blocks else by_id
+    mostly_null = F.when(F.col("id") % 999 == 0, F.col("id"))
+    folds = {"n": (F.sum, F.lit(1)), "lowest": (F.min, F.col("value")), "rare": (F.max, mostly_null)}
     earlier = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
     plain = rows.withColumns({name: fold(value).over(earlier) for name, (fold, value) in folds.items()})
     assert_same_rows(skew.with_earlier(rows, ["key"], ["id"], F.col("block"), folds), plain)

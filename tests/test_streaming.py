@@ -63,23 +63,32 @@ def sql(exports):
 
 
 def test_clean_readings(warehouse, source, sql):
-    play(READINGS.silver, partial(feeds.stream_silver, warehouse, READINGS), source("raw_readings", "landed_at", "line_id"))
+    lines = source("raw_readings", "landed_at", "line_id")
+    play(READINGS.silver, partial(feeds.stream_silver, warehouse, READINGS), lines)
     assert_same_rows(warehouse.read(READINGS.silver).drop("source_file"), sql(CLEAN_READINGS_SQL))
 
 
-@pytest.mark.parametrize(
-    "job, table, inputs, definition",
-    [
-        (feeds.stream_subscription_state, tables.CURRENT_SUBSCRIPTIONS, ["raw_subscriptions"], CURRENT_SUBSCRIPTIONS_SQL),
-        (deliveries.stream_delivery_throughput, tables.RECEIPTS_PER_MINUTE, ["delivery_receipts"], RECEIPTS_PER_MINUTE_SQL),
-        (deliveries.stream_delivery_state, tables.DELIVERY_STATE, ["delivery_receipts"], DELIVERY_STATE_SQL),
-        (deliveries.stream_ward_deliveries, tables.WARD_DELIVERIES, ["delivery_receipts", "alert_ledger"], WARD_DELIVERIES_SQL),
-    ],
-    ids=["subscription state", "throughput", "delivery state", "ward deliveries"],
-)
-def test_stateful_stream_in_any_order(warehouse, source, sql, job, table, inputs, definition):
-    play(table, partial(job, warehouse), *map(source, inputs))
-    assert_same_rows(warehouse.read(table), sql(definition))
+def test_subscription_state(warehouse, source, sql):
+    play(tables.CURRENT_SUBSCRIPTIONS, partial(feeds.stream_subscription_state, warehouse), source("raw_subscriptions"))
+    assert_same_rows(warehouse.read(tables.CURRENT_SUBSCRIPTIONS), sql(CURRENT_SUBSCRIPTIONS_SQL))
+
+
+def test_delivery_throughput(warehouse, source, sql):
+    job = partial(deliveries.stream_delivery_throughput, warehouse)
+    play(tables.RECEIPTS_PER_MINUTE, job, source("delivery_receipts"))
+    assert_same_rows(warehouse.read(tables.RECEIPTS_PER_MINUTE), sql(RECEIPTS_PER_MINUTE_SQL))
+
+
+def test_delivery_state(warehouse, source, sql):
+    play(tables.DELIVERY_STATE, partial(deliveries.stream_delivery_state, warehouse), source("delivery_receipts"))
+    assert_same_rows(warehouse.read(tables.DELIVERY_STATE), sql(DELIVERY_STATE_SQL))
+
+
+@pytest.mark.parametrize("dies_at", [tables.WARD_DELIVERIES, tables.PAIRING_HISTORY], ids=lambda table: table.name)
+def test_ward_deliveries(warehouse, source, sql, dies_at):
+    job = partial(deliveries.stream_ward_deliveries, warehouse)
+    play(dies_at, job, source("delivery_receipts"), source("alert_ledger"))
+    assert_same_rows(warehouse.read(tables.WARD_DELIVERIES), sql(WARD_DELIVERIES_SQL))
 
 
 def test_alerts_come_from_the_earliest_issue_and_spare_the_old_ledger(spark, exports, source, sql):

@@ -106,7 +106,8 @@ def test_compaction_remembers_named_loads(warehouse, rows):
 @pytest.mark.parametrize("write", [Warehouse.replace, Warehouse.append])
 def test_a_write_that_dies_leaves_no_trace(spark, warehouse, rows, write):
     warehouse.replace(LOG, rows(("a", 1)))
-    failing = spark.range(0, 8, numPartitions=8).selectExpr("'b' AS id", "INT(IF(id = 7, raise_error('lost'), id)) AS n")
+    eight_tasks = spark.range(0, 8, numPartitions=8)
+    failing = eight_tasks.selectExpr("'b' AS id", "INT(IF(id = 7, raise_error('lost'), id)) AS n")
     with pytest.raises(Exception, match="lost"):
         write(warehouse, LOG, failing)
     with stopped_at(LOG, after_write=False):

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import getpass
 import inspect
+import logging
 import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from wardcast.functions.clock import run_date
 from wardcast.operators.backtest import BACKTEST_DAYS
+from wardcast.operators.feed_files import validate_files
 from wardcast.operators.forecasting import HORIZON_DAYS
 from wardcast.operators.run_log import RunTags
 from wardcast.plans import delivery, ingest, maintenance, scoring, training
@@ -20,10 +22,13 @@ from wardcast.plans.daily import daily_run
 from wardcast.queries.directory import QUERIES
 from wardcast.session import build_session
 from wardcast.sources import tables
+from wardcast.sources.feeds import EXPECTED_COLUMNS
 from wardcast.sources.landing import Landing
 from wardcast.sources.transports import WebhookTransport
 from wardcast.sources.warehouse import Warehouse
 
+_log = logging.getLogger(__name__)
+
 # The webhook's address and credentials are secrets, so they come from the environment and not the command line.
 WEBHOOK_URL = "WARDCAST_WEBHOOK_URL"
 WEBHOOK_AUTHORIZATION = "WARDCAST_WEBHOOK_AUTHORIZATION"
@@ -47,12 +52,15 @@ _OPTIONS = {
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("wardcast").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
-    if options.command == "query":
-        _query(spark, options)
-    else:
+    if "warehouse" in options:
         options.as_of = options.as_of or datetime.now(UTC)
+        _log.info("To repeat this run, pass --as-of %s", options.as_of.isoformat())
         options.job(Warehouse(spark, options.warehouse, options.database), options)
+    else:
+        options.job(spark, options)
 
 
 def _parser() -> ArgumentParser:
@@ -77,10 +85,16 @@ def _parser() -> ArgumentParser:
     add("freeze", _freeze)
     add("archive", _archive)
     add("redact", _redact)
+    add("compact", _compact)
+
+    command = commands.add_parser("validate", help=_validate.__doc__)
+    command.set_defaults(job=_validate)
+    command.add_argument("--landing", **_OPTIONS["--landing"])
 
     names = commands.add_parser("query", help=_query.__doc__).add_subparsers(dest="name", required=True, metavar="NAME")
     for name, query in QUERIES.items():
         command = names.add_parser(name, help=query.__doc__, description=query.__doc__)
+        command.set_defaults(job=_query)
         command.add_argument("export", help="folder of the exported tables")
         command.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
         if "as_of" in inspect.signature(query).parameters:
@@ -160,10 +174,22 @@ def _redact(warehouse: Warehouse, _: Namespace) -> None:
     maintenance.publish_for_audiences(warehouse, warehouse.read(tables.ALERT_LEDGER))
 
 
+def _compact(warehouse: Warehouse, _: Namespace) -> None:
+    """Rewrite the tables that have grown by many small loads. Stop the streams first."""
+    for table in tables.COMPACTABLE:
+        warehouse.compact(table)
+
+
+def _validate(spark: SparkSession, options: Namespace) -> None:
+    """Show files in a landing folder that belong to no feed, or whose columns or lines are faulty."""
+    findings = validate_files(Landing(options.landing).read_files(spark), EXPECTED_COLUMNS)
+    findings.where("feed IS NULL OR n_ragged + size(missing_columns) + size(extra_columns) > 0").show(truncate=False)
+
+
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run one report or job on an export, leaving the export unchanged."""
     clock = {"as_of": options.as_of} if getattr(options, "as_of", None) else {}
-    result: DataFrame = QUERIES[options.name](spark, options.export, **clock)
+    result = QUERIES[options.name](spark, options.export, **clock)
     if options.output:
         result.write.parquet(options.output)
     else:

@@ -50,8 +50,9 @@ def compare_scales(forecasts: DataFrame, new_scale: BandScale, old_scale: BandSc
     """How many forecasts and wards would move between each two bands under a revised scale."""
     yhat = F.col("yhat_pm25")
     was_breach, is_breach = F.col("old_band") >= BREACH_BAND, F.col("new_band") >= BREACH_BAND
+    change = F.when(was_breach == is_breach, "same").when(is_breach, "gained").otherwise("lost")
     return (
         forecasts.groupBy(band(yhat, old_scale).alias("old_band"), band(yhat, new_scale).alias("new_band"))
         .agg(F.count("*").alias("n_forecasts"), F.count_distinct("ward_id").alias("n_wards"))
-        .withColumn("breach_change", F.when(was_breach == is_breach, "same").when(is_breach, "gained").otherwise("lost"))
+        .withColumn("breach_change", change)
     )

@@ -53,8 +53,9 @@ def dispatch_queue(
     )
     retry_at = F.coalesce("last_failure_sent_at", "created_at") + F.lit(first_backoff) * F.pow(2, failures - 1)
     due_at = F.when(state == "new", F.col("created_at")).when(state == "retry", retry_at)
+    is_due = (due_at <= instant(as_of)).eqNullSafe(True)
     return undelivered.withColumn("queue_state", queue_state).select(
-        "alert_key", state, failures, due_at.alias("due_at"), (due_at <= instant(as_of)).eqNullSafe(True).alias("is_due")
+        "alert_key", state, failures, due_at.alias("due_at"), is_due.alias("is_due")
     )
 
 

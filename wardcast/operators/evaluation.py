@@ -1,4 +1,4 @@
-"""Judging issued forecasts by the readings that came later."""
+"""Scoring issued forecasts against the readings that came later."""
 
 from __future__ import annotations
 

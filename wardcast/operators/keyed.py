@@ -36,4 +36,5 @@ def _pick(
 ) -> DataFrame:
     # One aggregate per column rather than one struct, so that unused columns are pruned down to the scan.
     rank = F.struct(*order)
-    return rows.groupBy(*keys).agg(*[choose(name, rank).alias(name) for name in rows.columns if name not in keys], *extra)
+    picked = [choose(name, rank).alias(name) for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).agg(*picked, *extra)

@@ -18,7 +18,8 @@ from wardcast.operators.skew import lookup_join
 
 def series_row_counts(series: DataFrame) -> DataFrame:
     """How many days each ward's series has, and how many of them carry a value."""
-    return series.groupBy("ward_id").agg(F.count("*").alias("n_rows"), F.count("y").alias("n_values")).orderBy("ward_id")
+    counts = series.groupBy("ward_id").agg(F.count("*").alias("n_rows"), F.count("y").alias("n_values"))
+    return counts.orderBy("ward_id")
 
 
 def series_coverage(series: DataFrame) -> DataFrame:
@@ -134,7 +135,9 @@ def discarded_corrections(lines: DataFrame) -> DataFrame:
     resent = first_per_key(lines, READING_KEY, ARRIVAL_ORDER, F.count("*").alias("n_lines")).where("n_lines > 1")
     kept = resent.select(*READING_KEY, F.struct(*POLLUTANTS).alias("kept"))
     offers = [
-        F.struct(F.lit(name).alias("pollutant"), F.col("kept")[name].alias("kept_value"), F.col(name).alias("offered_value"))
+        F.struct(
+            F.lit(name).alias("pollutant"), F.col("kept")[name].alias("kept_value"), F.col(name).alias("offered_value")
+        )
         for name in POLLUTANTS
     ]
     return (

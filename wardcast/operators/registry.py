@@ -113,7 +113,8 @@ def champion_reigns(registry: DataFrame) -> DataFrame:
 def stale_families(runs: DataFrame, registry: DataFrame, as_of: datetime) -> DataFrame:
     """Wins of each bake-off family in the last two complete quarters; one without any `is_stale`."""
     roster = runs.where((F.col("run_purpose") == BAKEOFF) & F.isnotnull("model")).select("model").distinct()
-    quarter, this_quarter = F.trunc(utc_date(F.col("created_at")), "quarter"), F.trunc(F.lit(run_date(as_of)), "quarter")
+    quarter = F.trunc(utc_date(F.col("created_at")), "quarter")
+    this_quarter = F.trunc(F.lit(run_date(as_of)), "quarter")
     wins = registry.groupBy(F.col("model_family").alias("model")).agg(
         F.count_if(quarter == F.add_months(this_quarter, -6)).alias("wins_earlier_quarter"),
         F.count_if(quarter == F.add_months(this_quarter, -3)).alias("wins_last_quarter"),

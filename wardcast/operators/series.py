@@ -56,7 +56,10 @@ def series_tail(series: DataFrame, length: int, keys: Sequence[str] = WARD) -> D
     """The last values of each series, oldest first, and the days that they span."""
     tails = histories(series, keys).select(*keys, last_values(F.col("history"), length).alias("rows"))
     return tails.select(
-        *keys, F.array_min("rows.ds").alias("first_day"), F.array_max("rows.ds").alias("last_day"), F.col("rows.y").alias("tail")
+        *keys,
+        F.array_min("rows.ds").alias("first_day"),
+        F.array_max("rows.ds").alias("last_day"),
+        F.col("rows.y").alias("tail"),
     )
 
 
@@ -77,11 +80,8 @@ def lag_samples(series: DataFrame, lags: int, horizon: int, keys: Sequence[str]
 def series_gaps(series: DataFrame, keys: Sequence[str] = WARD) -> DataFrame:
     """Each run of missing days between a series' own first day and the last day of any series."""
     next_day = F.lead("ds").over(Window.partitionBy(*keys).orderBy("ds"))
-    gaps = series.select(
-        *keys,
-        F.date_add("ds", 1).alias("gap_start"),
-        next_day.alias("resumes"),
-    ).withColumn("gap_end", F.coalesce(F.date_sub("resumes", 1), latest_day(series)))
+    days = series.select(*keys, F.date_add("ds", 1).alias("gap_start"), next_day.alias("resumes"))
+    gaps = days.withColumn("gap_end", F.coalesce(F.date_sub("resumes", 1), latest_day(series)))
     return gaps.where(F.col("gap_start") <= F.col("gap_end")).select(
         *keys,
         "gap_start",

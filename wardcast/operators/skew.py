@@ -116,7 +116,9 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> Salts:
     return {key_hash: math.ceil(tasks * size / sum(sizes.values())) for key_hash, size in sizes.items()}
 
 
-def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, hot_left: Salts, hot_right: Salts) -> DataFrame:
+def _join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, hot_left: Salts, hot_right: Salts
+) -> DataFrame:
     if not hot_left and not hot_right:
         return left.join(right, list(keys), how)
     left, right = _salted(left, keys, hot_left, hot_right), _salted(right, keys, hot_right, hot_left)
@@ -131,5 +133,7 @@ def _salted(rows: DataFrame, keys: Sequence[str], spread: Salts, copied: Salts)
         return F.coalesce(known[F.xxhash64(*keys)], F.lit(1))
 
     # The task's number spreads even identical rows, and a recomputed task routes them exactly as the lost one did.
-    first = rows.withColumn("_salt", F.spark_partition_id() % count_in(spread))
-    return first.withColumn("_salt", F.explode(F.sequence("_salt", F.col("_salt") + count_in(copied) - 1))) if copied else first
+    salted = rows.withColumn("_salt", F.spark_partition_id() % count_in(spread) if spread else F.lit(0))
+    if not copied:
+        return salted
+    return salted.withColumn("_salt", F.explode(F.sequence("_salt", F.col("_salt") + count_in(copied) - 1)))

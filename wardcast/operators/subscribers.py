@@ -56,9 +56,9 @@ def current_subscribers(subscriptions: DataFrame, residents: DataFrame) -> DataF
     return _contact_sheet(pairs, strict_mask=True)
 
 
-def subscription_health(active: DataFrame) -> DataFrame:
-    """Active subscriptions, residents and mean threshold per ward, largest first. Rows count `copies` times if given."""
-    copies = F.col("copies") if "copies" in active.columns else F.lit(1)
+def subscription_health(active: DataFrame, weight: str | None = None) -> DataFrame:
+    """Active subscriptions, residents and mean threshold per ward, largest first. A row counts `weight` times."""
+    copies = F.col(weight) if weight else F.lit(1)
     threshold = F.col("daqi_threshold").cast("double")
     return (
         active.groupBy("ward_id")

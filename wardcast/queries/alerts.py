@@ -24,6 +24,8 @@ from wardcast.sources import tables
 from wardcast.sources.export import Export
 from wardcast.sources.transports import FolderTransport, read_envelopes
 
+_ALERT_FACTS = ("subscription_id", "ward_id", "forecast_date", "yhat_pm25", "daqi_band", "daqi_label")
+
 MESSAGE_TEXT_SQL = """'Council air quality alert for ' || ward_id || ': DAQI band ' || daqi_band || ' (' || daqi_label
     || ') forecast for ' || forecast_date
     || '. Vulnerable residents: avoid prolonged exposure outdoors. alerts.example/air'"""
@@ -65,7 +67,7 @@ def baseline_alerts(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -
     export, today = Export(spark, folder), run_date(as_of)
     forecasts = forecast_series(export.series(), today).withColumnRenamed("yhat", "yhat_pm25")
     raised = alerts.distinct_alerts(band_forecasts(forecasts), export.counted_subscriptions(), instant(as_of))
-    return raised.select("subscription_id", "ward_id", "forecast_date", "yhat_pm25", "daqi_band", "daqi_label", "alert_key")
+    return raised.select(*_ALERT_FACTS, "alert_key")
 
 
 _BASELINE_ISSUE_SQL = f"(SELECT *, yhat AS yhat_pm25, {RUN_DATE_SQL} AS issued_on FROM ({FORECAST_SEASONAL_NAIVE_SQL}))"
@@ -104,15 +106,14 @@ GROUP BY subscription_id, ward_id, forecast_date, daqi_band, alert_key"""
 
 
 def score_and_alert(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Refit the champions, forecast a week, and return the alerts newly recorded, with their messages. Sends nothing."""
+    """Refit the champions, forecast a week, and return the new alerts with their messages. Nothing is sent."""
     export = Export(spark, folder)
     result = scoring.score_and_alert(
         export.sandbox(tables.ALERT_LEDGER), export.series(), export.champions(), export.counted_subscriptions(), as_of
     )
     models = result.forecast.select("ward_id", F.col("ds").alias("forecast_date"), "model")
-    alert = ("alert_key", "subscription_id", "ward_id", "forecast_date", "yhat_pm25", "daqi_band", "daqi_label")
     with_model = lookup_join(result.inserted, models, ["ward_id", "forecast_date"])
-    return with_model.select(*alert, "model", message_body().alias("body"), "created_at")
+    return with_model.select("alert_key", *_ALERT_FACTS, "model", message_body().alias("body"), "created_at")
 
 
 def alert_payloads(spark: SparkSession, folder: str) -> DataFrame:

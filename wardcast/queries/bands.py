@@ -27,7 +27,9 @@ LABEL_SQL = "['Low', 'Moderate', 'High', 'Very High'][(daqi_band + 2) // 3]"
 
 
 def banded_sql(forecasts: str) -> str:
-    return f"SELECT *, {LABEL_SQL} AS daqi_label FROM (SELECT *, {pm25_band_sql('yhat_pm25')} AS daqi_band FROM {forecasts})"
+    return f"""
+    SELECT *, {LABEL_SQL} AS daqi_label
+    FROM (SELECT *, {pm25_band_sql("yhat_pm25")} AS daqi_band FROM {forecasts})"""
 
 
 def overall_band_sql(rows: str, pm25: str, no2: str, o3: str) -> str:

@@ -27,7 +27,7 @@ _COUNT_COLUMNS = {
 
 
 def record_receipts(spark: SparkSession, folder: str, since: datetime = datetime(2026, 1, 8, tzinfo=UTC)) -> DataFrame:
-    """Start an audit table with the receipts sent before `since`, append the others, and check it against the ledger."""
+    """Start an audit table with the receipts sent before `since`, append the rest, and check it against the ledger."""
     export = Export(spark, folder)
     warehouse, is_earlier = export.sandbox(), (F.col("sent_at") < instant(since)).eqNullSafe(True)
     for name, load in (("history", is_earlier), ("recent", ~is_earlier)):
@@ -263,6 +263,7 @@ WITH reached AS (
     FROM delivery_receipts JOIN alert_ledger USING (alert_key)
     WHERE delivery_status = 'DELIVERED' AND delivery_ts IS NOT NULL
 )
-SELECT delivery_day, count(*) FILTER (day = delivery_day) AS residents_day, count(DISTINCT resident_id) AS residents_week
+SELECT delivery_day, count(*) FILTER (day = delivery_day) AS residents_day,
+    count(DISTINCT resident_id) AS residents_week
 FROM (SELECT DISTINCT day AS delivery_day FROM reached) JOIN reached ON day BETWEEN delivery_day - 6 AND delivery_day
 GROUP BY delivery_day"""

@@ -91,7 +91,7 @@ GROUP BY ward_id, n_train"""
 
 
 def rolling_backtest(spark: SparkSession, folder: str) -> DataFrame:
-    """The baseline's seven-day error at every weekly cutoff of the history, to judge how stable it is."""
+    """The baseline's seven-day error at every weekly cutoff of the history, to show how stable it is."""
     scores = backtest.rolling_backtest(Export(spark, folder).series())
     return scores.select("ward_id", "cutoff", "n_train", "n_test", *_SCORES)
 

@@ -44,7 +44,7 @@ WHERE opt_in_status = 'ACTIVE'"""
 
 def subscription_health(spark: SparkSession, folder: str) -> DataFrame:
     """Each ward's active subscriptions and residents, with their mean threshold."""
-    return subscribers.subscription_health(Export(spark, folder).counted_subscriptions())
+    return subscribers.subscription_health(Export(spark, folder).counted_subscriptions(), weight="copies")
 
 
 SUBSCRIPTION_HEALTH_SQL = f"""

@@ -31,7 +31,8 @@ RECOMMENDED_SETTINGS = {
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. They affect speed and memory, never results."""
-    return SparkSession.builder.appName("wardcast").config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    builder = SparkSession.builder.appName("wardcast")
+    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wardcast.operators.feed_files import bind_fields, has_open_quote, headers_of_lines, rejoin_quoted_lines
 from wardcast.session import held, task_count
 from wardcast.sources.feeds import Feed
+from wardcast.sources.folders import Folders
 
 _STAMPS = ("line_id", "landed_at")
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -38,11 +39,16 @@ class Landing:
 
     def stream_lines(self, spark: SparkSession, feed: Feed) -> DataFrame:
         """The lines of each of the feed's files, once, however old its modification time."""
+        if not Folders(spark, self.folder).exists(self.folder):
+            raise FileNotFoundError(f"There is no landing folder {self.folder}")
         # Left unset, Spark looks up each file of a batch in a task of its own, which takes longer than reading them.
         if spark.conf.get(_LISTING_TASKS, None) is None:
             spark.conf.set(_LISTING_TASKS, task_count(spark))
         reader = spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=self.bytes_per_batch)
-        return _with_origin(reader.text(self.folder, lineSep="\n", pathGlobFilter=f"{feed.file_prefix}*.csv"))
+        # Without `recursiveFileLookup`, one name with a glob character, like 'a [1].csv', makes Spark read all other
+        # files of its batch twice. The pattern still keeps subfolders out.
+        pattern = f"{self.folder}/{feed.file_prefix}*.csv"
+        return _with_origin(reader.text(pattern, lineSep="\n", recursiveFileLookup=True))
 
     @contextmanager
     def unpack(self, batch: DataFrame, feed: Feed) -> Iterator[tuple[DataFrame, DataFrame]]:

@@ -193,9 +193,10 @@ UNUSABLE_STATES = Table(
 
 BANDED_FORECASTS = Table(
     "gold_banded_forecasts",
-    "Forecasts of all issues with their air-quality bands.",
+    "The first forecast issued on each day, with its air-quality bands. The forecast monitors read it.",
     "ward_id string, issued_on date, ds date, yhat_pm25 double, model string, daqi_band int, daqi_label string",
     _GOLD,
+    incremental=True,
 )
 LATEST_FORECAST = Table(
     "gold_ward_forecast",
@@ -269,6 +270,25 @@ PAIRING_HISTORY = replace(
     partition_by=("is_receipt",),
 )
 
+# The tables that grow load by load and that no stream of the service reads, so that they can be rewritten.
+COMPACTABLE = (
+    SILVER_READINGS,
+    SILVER_RESIDENTS,
+    SILVER_SUBSCRIPTIONS,
+    RULE_COUNTS,
+    CURRENT_RESIDENTS,
+    CURRENT_SUBSCRIPTIONS,
+    MODEL_RUNS,
+    MODEL_VERSIONS,
+    BANDED_FORECASTS,
+    ALERT_LEDGER,
+    DELIVERY_AUDIT,
+    DELIVERY_STATE,
+    RECEIPTS_PER_MINUTE,
+    WARD_DELIVERIES,
+    PAIRING_HISTORY,
+)
+
 # The datasets of the operations dashboard
 
 DASHBOARD = {

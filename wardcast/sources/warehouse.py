@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import logging
 import re
 import threading
 import uuid
@@ -27,6 +28,8 @@ from wardcast.sources.catalog import Catalog
 from wardcast.sources.folders import Folders
 from wardcast.sources.tables import LOAD_COLUMN, Table
 
+_log = logging.getLogger(__name__)
+
 _DESCRIPTION = "_table.json"
 _UNNAMED = "unnamed"
 
@@ -108,10 +111,11 @@ class Warehouse:
 
     def compact(self, table: Table) -> DataFrame:
         """Rewrite a table that has grown by many small loads or superseded rows. Not for one that a stream reads."""
-        loads = [name.partition("=")[2] for name in self._folders.names(self.ensure(table))]
-        named = [load for load in loads if load and not load.startswith(_UNNAMED)]
-        rows = self.read(table).hint("rebalance", *table.partition_by)
-        self._add_version(table, rows, self.describe(table)["compacted_loads"] + named)
+        loads = [name.partition("=")[2] for name in self._folders.names(self.ensure(table)) if "=" in name]
+        if len(loads) > 1:
+            named = [load for load in loads if not load.startswith(_UNNAMED)]
+            rows = self.read(table).hint("rebalance", *table.partition_by)
+            self._add_version(table, rows, self.describe(table)["compacted_loads"] + named)
         return self.read(table)
 
     def _versions(self, table: Table) -> list[int]:
@@ -165,6 +169,7 @@ class Warehouse:
 
     def _publish(self, table: Table, draft: str, target: str) -> None:
         self._folders.publish(draft, target)
+        _log.info("Published %s", target)
         if self._lists_all_tables:
             self._declare(table)
 
