@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 
 from tests.support import frame, stopped_at, tuples, utc
-from wardcast.operators.feed_files import validate_files
+from wardcast.operators import feed_files
 from wardcast.plans.ingest import ingest_feeds, load_feed, quarantine_rejects
 from wardcast.queries import AS_OF
 from wardcast.sources import tables
@@ -38,7 +38,9 @@ def bronze(warehouse: Warehouse, landing: Landing, *columns: str) -> list[tuple]
     return tuples(warehouse.read(READINGS.bronze), *columns)
 
 
-def test_fields_bind_by_each_files_own_header(warehouse, landing):
+@pytest.mark.parametrize("broadcast_limit", [100, 0])
+def test_fields_bind_by_each_files_own_header(warehouse, landing, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(feed_files, "_MAX_BROADCAST_FILES", broadcast_limit)
     land(landing, "*_1.csv", '﻿\r\npm25_ugm3,note,"ward_id"\r\n1,x," A, ""B"""\r\n\r\n2\r\n3,,C,surplus')
     land(landing, "* +%20é[1].csv", "ward_id\nward_id\n")
     land(landing, "*_empty.csv", "")
@@ -149,6 +151,6 @@ def test_quarantine_keeps_the_raw_fields(spark, warehouse):
 
 def test_a_landing_folder_can_be_validated(spark, landing):
     land(landing, "residents.csv", "resident_id,ward_id,phone\nR1,A\nR2,A,0456\n")
-    assert tuples(validate_files(landing.read_files(spark), EXPECTED_COLUMNS)) == [
+    assert tuples(feed_files.validate_files(landing.read_files(spark), EXPECTED_COLUMNS)) == [
         ("residents.csv", "residents", 2, 1, ["phone_e164", "preferred_language"], ["phone"])
     ]

@@ -86,6 +86,7 @@ def test_plan_has_no_step_that_cannot_scale(outcomes, name):
         ("series_coverage", ["ward_id"], False),
         ("series_distribution", ["mean_pm25"], True),
         ("worst_wards", ["avg_pm25_30d"], True),
+        ("bakeoff_leaderboard", ["ward_id", "smape_backtest"], False),
         ("subscription_health", ["active_subs"], True),
         ("alerts_by_ward", ["n_alerts"], True),
         ("alerts_by_threshold", ["sensitivity_threshold"], False),
@@ -180,10 +181,11 @@ def test_merge_inserts_one_whole_source_row_per_absent_key(result, sql):
     assert {str(row[:-1]) for row in inserted} <= {str(row[:-1]) for row in candidates}
 
 
+@pytest.mark.parametrize("name", ["dispatch_alerts", "dispatch_due"])
 @on_every_export
-def test_every_unaudited_alert_is_in_exactly_one_envelope(result, sql):
-    sent = result("dispatch_alerts")
-    assert_same_rows(sent.select(["alert_key"]), sql(f"SELECT DISTINCT alert_key FROM ({alerts.UNAUDITED_ALERTS_SQL})"))
+def test_every_pending_alert_is_in_exactly_one_envelope(result, sql, name):
+    sent, pending = result(name), alerts.DUE_ALERTS_SQL if name == "dispatch_due" else alerts.UNAUDITED_ALERTS_SQL
+    assert_same_rows(sent.select(["alert_key"]), sql(f"SELECT DISTINCT alert_key FROM ({pending})"))
     full, rest = divmod(sent.num_rows, 60)
     sizes = [60] * full + [rest] * bool(rest)
     assert Counter(tuples(sent, "batch_no", "batch_size")) == {(no, size): size for no, size in enumerate(sizes, 1)}

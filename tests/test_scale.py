@@ -78,11 +78,11 @@ def test_blockwise_scan_equals_one_window_per_key(hot, even_blocks):
     assert rows.groupBy("key", "block").count().agg(F.max("count")).first()[0] < 6000
 
 
-def test_rows_are_numbered_without_gaps_whatever_their_layout(hot):
-    numbered = skew.with_row_number(hot, "id", "number")
-    assert "SinglePartition" not in final_plan(numbered)
+def test_rows_are_numbered_without_gaps_even_if_some_tasks_are_empty(hot):
+    numbered = skew.with_row_number(hot.repartition(16, F.col("id") % 5), "number")
+    assert "Exchange" not in final_plan(numbered)
     assert tuples(numbered, "number") == [(number,) for number in range(1, 60_001)]
-    assert_same_rows(skew.with_row_number(hot.repartition(3), "id", "number"), numbered)
+    assert_same_rows(numbered.drop("number"), hot)
 
 
 def test_best_row_is_chosen_before_the_shuffle(hot):

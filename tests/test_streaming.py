@@ -65,7 +65,7 @@ def sql(exports):
 def test_clean_readings(warehouse, source, sql):
     lines = source("raw_readings", "landed_at", "line_id")
     play(READINGS.silver, partial(feeds.stream_silver, warehouse, READINGS), lines)
-    assert_same_rows(warehouse.read(READINGS.silver).drop("source_file"), sql(CLEAN_READINGS_SQL))
+    assert_same_rows(warehouse.read(READINGS.silver).drop("source_file", "ingested_at"), sql(CLEAN_READINGS_SQL))
 
 
 def test_subscription_state(warehouse, source, sql):

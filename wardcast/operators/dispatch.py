@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardcast.functions.clock import instant
+from wardcast.functions.clock import instant, run_date
 from wardcast.functions.messages import STANDARD_WORDING, Wording, envelope, message
 from wardcast.operators.keyed import best_per_key
 from wardcast.operators.receipts import KEY, receipt_tallies
@@ -60,14 +60,15 @@ def dispatch_queue(
 
 
 def due_alerts(ledger: DataFrame, receipts: DataFrame, as_of: datetime) -> DataFrame:
-    """The ledger rows that `dispatch_queue` says to send or retry now."""
-    return lookup_join(ledger, dispatch_queue(ledger, receipts, as_of).where("is_due"), KEY, "left_semi")
+    """The ledger rows that `dispatch_queue` says to send or retry now, unless the day that they warn of has passed."""
+    current = ledger.where(F.col("forecast_date") >= run_date(as_of))
+    return lookup_join(current, dispatch_queue(ledger, receipts, as_of).where("is_due"), KEY, "left_semi")
 
 
 def assign_batches(alerts: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
     """One row per alert key, with a `batch_no` counted from 1. Only the last batch may be smaller than `size`."""
     preference = [F.asc_nulls_last(name) for name in ("phone_e164", *alerts.drop("alert_key", "phone_e164").columns)]
-    numbered = with_row_number(best_per_key(alerts, KEY, preference), "alert_key", "number")
+    numbered = with_row_number(best_per_key(alerts, KEY, preference), "number")
     return numbered.withColumn("batch_no", F.ceil(F.col("number") / size)).drop("number")
 
 

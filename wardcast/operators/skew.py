@@ -75,17 +75,18 @@ def with_even_blocks(rows: DataFrame, order: Sequence[str], name: str) -> DataFr
     return cut_lineage(ranged.withColumn(name, F.spark_partition_id()))
 
 
-def with_row_number(rows: DataFrame, unique_key: str, name: str) -> DataFrame:
-    """Number all rows from 1 without gaps, in a repeatable but otherwise arbitrary order, and not in one task.
+def with_row_number(rows: DataFrame, name: str) -> DataFrame:
+    """Number all rows from 1 without gaps, in no particular order and without a shuffle.
 
-    Rows are numbered within hash shards. Only the size of each shard is collected, to turn into offsets.
+    Each task numbers its own rows, a checkpoint holds them still, and one count per task is collected for the offsets.
     """
-    shards = task_count(rows.sparkSession)
-    sharded = rows.withColumn("_shard", F.pmod(F.xxhash64(unique_key), F.lit(shards)).cast("int"))
-    sizes = dict(sharded.groupBy("_shard").count().collect())
-    offsets = np.cumsum([0, *(sizes.get(shard, 0) for shard in range(shards))])
-    number = F.lit(offsets)[F.col("_shard")] + F.row_number().over(Window.partitionBy("_shard").orderBy(unique_key))
-    return sharded.repartitionById(shards, "_shard").withColumn(name, number).drop("_shard")
+    placed = cut_lineage(rows.withColumns({"_task": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
+    tasks = placed.groupBy("_task").agg(F.min("_id"), F.count("*")).collect()
+    offsets, next_number = np.zeros(placed.rdd.getNumPartitions(), np.int64), 1
+    for task, first_id, size in sorted(tasks):
+        offsets[task] = next_number - first_id
+        next_number += size
+    return placed.withColumn(name, F.col("_id") + F.get(F.lit(offsets), "_task")).drop("_task", "_id")
 
 
 def as_of_join(

@@ -181,6 +181,20 @@ SELECT alert_key,
 FROM undelivered"""
 
 
+def dispatch_due(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Send the new alerts and due retries whose day hasn't passed to a scratch folder, and list what arrived there."""
+    warehouse = Export(spark, folder).sandbox(tables.ALERT_LEDGER, tables.DELIVERY_AUDIT)
+    transport = FolderTransport(scratch_folder(spark, "envelopes"))
+    delivery.dispatch_due(warehouse, as_of, delivery.Sending(dry_run=False, transport=transport))
+    return read_envelopes(spark, transport.folder)
+
+
+# The alerts that `dispatch_due` sends.
+DUE_ALERTS_SQL = f"""
+SELECT alert_key FROM ({DISPATCH_QUEUE_SQL}) JOIN alert_ledger USING (alert_key)
+WHERE is_due AND forecast_date >= {RUN_DATE_SQL}"""
+
+
 def redact_contacts(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the ledger with plain phone numbers for the alert service, and with none for analysts."""
     export = Export(spark, folder)

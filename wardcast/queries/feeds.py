@@ -32,7 +32,7 @@ PARSED_READINGS_SQL = parsed_readings_sql("raw_readings")
 
 def clean_readings(spark: SparkSession, folder: str) -> DataFrame:
     """One typed reading per ward and day: the first valid line to land."""
-    return Export(spark, folder).readings().drop("source_file")
+    return Export(spark, folder).readings().drop("source_file", "ingested_at")
 
 
 CLEAN_READINGS_SQL = f"""

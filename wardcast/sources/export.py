@@ -38,7 +38,7 @@ class Export:
         return warehouse
 
     def raw(self, feed: Feed) -> DataFrame:
-        return self._read(f"raw_{feed.name}", feed.bronze.columns).drop("ingested_at")
+        return self._read(f"raw_{feed.name}", feed.bronze.columns)
 
     def inbox_files(self) -> DataFrame:
         return self._read("inbox_files", "file_name string, landed_at timestamp, body string")

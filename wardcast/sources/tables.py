@@ -73,7 +73,7 @@ SILVER_READINGS = Table(
     "silver_readings",
     "The first reading to arrive for each ward and day, typed.",
     """ward_id string, reading_date date, ward_name string, pm25 double, no2 double, o3 double,
-    landed_at timestamp, source_file string""",
+    landed_at timestamp, source_file string, ingested_at timestamp""",
     _SILVER,
     incremental=True,
     key=("ward_id", "reading_date"),
@@ -108,6 +108,16 @@ ACTIVE_SUBSCRIPTIONS = Table(
     phone_e164_raw string, phone_e164_masked string""",
     _GOLD,
 )
+INGESTED = (
+    BRONZE_READINGS,
+    BRONZE_RESIDENTS,
+    BRONZE_SUBSCRIPTIONS,
+    SILVER_READINGS,
+    SILVER_RESIDENTS,
+    SILVER_SUBSCRIPTIONS,
+    DAILY_SERIES,
+    ACTIVE_SUBSCRIPTIONS,
+)
 FEED_COLUMNS = Table(
     "feed_columns",
     "The columns seen in each feed's file headers, in order of first appearance.",

@@ -107,7 +107,9 @@ class Warehouse:
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Insert new keys and supersede older rows, at a cost that depends on `rows` and not on the table."""
-        self.append(table, last_per_key(rows, table.key, table.newest_by))
+        if not table.newest_by:
+            raise ValueError(f"{table.name} has no order in which rows supersede each other")
+        self.append(table, rows)
 
     def compact(self, table: Table) -> DataFrame:
         """Rewrite a table that has grown by many small loads or superseded rows. Not for one that a stream reads."""
@@ -138,14 +140,14 @@ class Warehouse:
         return table.project(self.spark.read.schema(table.columns).parquet(folder))
 
     def _add_version(self, table: Table, rows: DataFrame | None, compacted_loads: Iterable[str] = ()) -> str:
-        draft = self._draft_folder(table)
+        draft, buckets = self._draft_folder(table), task_count(self.spark) if table.cluster_by else None
         if rows is not None:
-            self._write(table, rows, f"{draft}/{LOAD_COLUMN}={_UNNAMED}" if table.incremental else draft)
+            self._write(table, rows, f"{draft}/{LOAD_COLUMN}={_UNNAMED}" if table.incremental else draft, buckets)
         description = {
             "comment": table.comment,
             "properties": dict(table.properties),
             "schema": table.schema.jsonValue(),
-            "buckets": task_count(self.spark) if table.cluster_by else None,
+            "buckets": buckets,
             "compacted_loads": list(compacted_loads),
         }
         self._folders.write_text(f"{draft}/{_DESCRIPTION}", json.dumps(description))
@@ -153,14 +155,13 @@ class Warehouse:
         self._publish(table, draft, target)
         return target
 
-    def _write(self, table: Table, rows: DataFrame, folder: str) -> None:
+    def _write(self, table: Table, rows: DataFrame, folder: str, buckets: int | None = None) -> None:
         expected = sorted((column.name, column.dataType.simpleString()) for column in table.schema)
         if sorted(rows.dtypes) != expected:
             raise SchemaMismatch(f"{table.name} takes {expected}, but the rows have {sorted(rows.dtypes)}")
         rows = table.project(rows)
-        if table.cluster_by:
-            buckets, first = task_count(self.spark), table.cluster_by[0]
-            draft_name = self._catalog.qualify(f"draft_{uuid.uuid4().hex}")
+        if buckets:
+            first, draft_name = table.cluster_by[0], self._catalog.qualify(f"draft_{uuid.uuid4().hex}")
             writer = rows.repartition(buckets, first).write.bucketBy(buckets, first).sortBy(*table.cluster_by)
             writer.saveAsTable(draft_name, format="parquet", path=folder)
             self._catalog.forget(draft_name)
