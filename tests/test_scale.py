@@ -110,6 +110,13 @@ def test_dashboard_counts_ten_billion_pairs_without_building_them(big):
     assert dashboard.message_feed(receipts, ledger).count() == 12
 
 
+def test_latest_deliveries_are_found_behind_any_number_of_orphans(spark):
+    rows = [{"audit_id": f"a{n}", "alert_key": f"k{n}", "delivery_ts": AS_OF - timedelta(n)} for n in range(100)]
+    receipts = frame(spark, tables.DELIVERY_AUDIT.columns, rows)
+    ledger = frame(spark, tables.ALERT_LEDGER.columns, [{"alert_key": f"k{n}", "daqi_band": n} for n in (1, 90, 95)])
+    assert [row.daqi_band for row in dashboard.audit_log(receipts, ledger, count=2).collect()] == [1, 90]
+
+
 def test_filters_and_projections_reach_the_scans(big, exports):
     kpis = final_plan(QUERIES["delivery_kpis"](big, exports["sample"]))
     assert "GreaterThanOrEqual(delivery_ts" in kpis

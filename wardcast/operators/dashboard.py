@@ -99,12 +99,20 @@ def audit_log(receipts: DataFrame, ledger: DataFrame, count: int = 200) -> DataF
 def _latest_pairs(receipts: DataFrame, ledger: DataFrame, shown: dict[str, Column], count: int) -> DataFrame:
     """The first `count` pairs by time, then `audit_id`, then the alert's `shown` columns.
 
-    Every matched receipt makes at least one pair, so the latest `count` of them are all that can appear, and with
-    each only the first `count` ledger rows of its key. That bound is also what makes the receipts safe to broadcast.
+    Only the latest `count` receipts that have an alert can appear, each with the first `count` ledger rows of its key.
+    They are nearly always among the latest few receipts of all, which one scan finds and another matches, without a
+    shuffle of either table. If too many of those are orphans, all receipts are matched first.
     """
     newest_first = [F.desc_nulls_last("delivery_ts"), F.asc("audit_id")]
     alert_order = [F.asc_nulls_last(name) for name in shown]
-    matched = lookup_join(receipts, ledger.select(KEY).distinct(), KEY, "left_semi")
-    latest = F.broadcast(cut_lineage(matched.orderBy(*newest_first).limit(count)))
-    alerts = best_per_key(ledger.join(latest, KEY, "left_semi").withColumns(shown), KEY, alert_order, count)
-    return alerts.join(latest, KEY).orderBy(*newest_first, *alert_order).limit(count)
+
+    def latest_with_alerts(candidates: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
+        latest = cut_lineage(candidates.orderBy(*newest_first).limit(limit))
+        alerts = ledger.join(F.broadcast(latest), KEY, "left_semi").withColumns(shown).select(*KEY, *shown)
+        return latest, cut_lineage(best_per_key(alerts, KEY, alert_order, count))
+
+    latest, alerts = latest_with_alerts(receipts, 2 * count)
+    if latest.join(alerts, KEY, "left_semi").count() < count:
+        matched = lookup_join(receipts, ledger.select(KEY).distinct(), KEY, "left_semi")
+        latest, alerts = latest_with_alerts(matched, count)
+    return alerts.join(F.broadcast(latest), KEY).orderBy(*newest_first, *alert_order).limit(count)

@@ -43,4 +43,6 @@ def breach_hit_rate(forecasts: DataFrame, series: DataFrame, scale: BandScale =
 
 
 def _with_outcomes(forecasts: DataFrame, series: DataFrame) -> DataFrame:
-    return forecasts.join(series.select("ward_id", "ds", "y").where(F.col("y").isNotNull()), ["ward_id", "ds"])
+    # The series reaches much further back than the forecasts; its earlier days needn't be shuffled.
+    outcomes = series.where(F.isnotnull("y") & (F.col("ds") >= forecasts.agg(F.min("ds")).scalar()))
+    return forecasts.hint("merge").join(outcomes.select("ward_id", "ds", "y"), ["ward_id", "ds"])

@@ -56,7 +56,7 @@ def worst_wards(series: DataFrame, today: date, days: int = 30, count: int = 10)
 def readings_profile(series: DataFrame) -> DataFrame:
     """Counts and summary statistics per ward, month and pollutant."""
     return (
-        by_pollutant(series)
+        by_pollutant(series.repartition("ward_id"))
         .groupBy("ward_id", _month(), "pollutant")
         .agg(F.count("*").alias("n_rows"), F.count_if(F.isnull("y")).alias("n_null"), *summary(F.col("y"), "value"))
     )
@@ -81,6 +81,7 @@ def readings_drift(series: DataFrame) -> DataFrame:
     is_current = F.col("age") == 0
     compared = (
         series.where(F.col("y").isNotNull())
+        .repartition("ward_id")
         .select("ward_id", "y", _month(), F.explode(F.lit([0, 1])).alias("age"))
         .withColumn("month_start", F.add_months("month_start", "age"))
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
-from datetime import datetime
+from datetime import datetime, time
 from functools import reduce
 from operator import and_
 
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardcast.functions.accuracy import FAILED_SCORE
-from wardcast.functions.clock import instant, utc_date
+from wardcast.functions.clock import at_utc_time, instant, utc_date
 from wardcast.functions.names import artifact_name, run_name
 from wardcast.functions.parsing import finite
 from wardcast.models import BASELINE
@@ -72,7 +72,8 @@ def run_scores(runs: DataFrame) -> DataFrame:
 def latest_bakeoff(runs: DataFrame) -> DataFrame:
     """The runs that count in the most recent bake-off."""
     entered = _bakeoff_runs(runs)
-    return _without_reruns(entered.where(F.col("run_day") == entered.agg(F.max("run_day")).scalar()))
+    last_midnight = entered.agg(at_utc_time(F.max("run_day"), time.min)).scalar()
+    return _without_reruns(entered.where(F.col("start_time") >= last_midnight))
 
 
 def family_leaderboard(runs: DataFrame) -> DataFrame:

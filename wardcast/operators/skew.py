@@ -11,13 +11,13 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wardcast.operators.keyed import last_per_key
 from wardcast.session import cut_lineage, side_by_side, task_count
 
-# An aggregate function (F.sum, F.min or F.max) and the value that it folds.
+# An aggregate function that can also merge its own results, like F.sum or F.max, and the value that it folds.
 Fold = tuple[Callable[[Column], Column], Column]
 # The number of salts for each hot key, by the key's hash.
 Salts = Mapping[int, int]
@@ -27,8 +27,6 @@ HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 100
 _SAMPLE_SHARE = 0.005
 
-_MERGE = {F.sum: lambda a, b: F.coalesce(a + b, a, b), F.min: F.least, F.max: F.greatest}
-
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", source: DataFrame | None = None
@@ -54,16 +52,23 @@ def with_earlier(
     """Add aggregates over all earlier rows of the same key, null for the first, without sorting a key in one task.
 
     `block` cuts a key's rows into stretches and must never fall as `order` rises. Each block is scanned by itself,
-    and then merged with the totals of the blocks before it.
+    led by one extra row that carries the totals of the blocks before it.
     """
-    rows = rows.withColumn("_block", F.struct(F.struct(*keys).alias("key"), block.alias("place")))
-    earlier_blocks = Window.partitionBy("_block.key").orderBy("_block.place").rowsBetween(Window.unboundedPreceding, -1)
-    earlier_rows = Window.partitionBy("_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-
-    totals = rows.groupBy("_block").agg(*[fold(value).alias(name) for name, (fold, value) in folds.items()])
-    carried = totals.withColumns({name: fold(F.col(name)).over(earlier_blocks) for name, (fold, _) in folds.items()})
-    merged = {name: _MERGE[fold](F.col(name), fold(value).over(earlier_rows)) for name, (fold, value) in folds.items()}
-    return rows.join(carried, "_block").withColumns(merged).drop("_block")
+
+    def folded_over(window: WindowSpec) -> dict[str, Column]:
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        return {name: fold(F.col(name)).over(earlier) for name, (fold, _) in folds.items()}
+
+    values = rows.withColumns({"_block": block, **{name: value for name, (_, value) in folds.items()}})
+    totals = values.groupBy(*keys, "_block").agg(*[fold(F.col(name)).alias(name) for name, (fold, _) in folds.items()])
+    carried = totals.withColumns(folded_over(Window.partitionBy(*keys).orderBy("_block")))
+    return (
+        values.withColumn("_is_row", F.lit(True))
+        .unionByName(carried.withColumn("_is_row", F.lit(False)), allowMissingColumns=True)
+        .withColumns(folded_over(Window.partitionBy(*keys, "_block").orderBy("_is_row", *order)))
+        .where("_is_row")
+        .drop("_block", "_is_row")
+    )
 
 
 def with_even_blocks(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
