@@ -61,6 +61,11 @@ def test_a_mistyped_landing_folder_is_an_error(warehouse, landing):
         bronze(warehouse, Landing(landing.folder + "s"))
 
 
+def test_a_quote_that_never_closes_swallows_nothing(warehouse, landing):
+    land(landing, "*.csv", 'ward_id,ward_name\nA,"open\nB,sound')
+    assert bronze(warehouse, Landing(landing.folder, multiline=True), "ward_id") == [("A",), ("B",)]
+
+
 def test_a_broken_line_harms_no_other(warehouse, landing):
     land(landing, "*.csv", b'ward_id,ward_name\nA,"open\nB,5" pipe\nC,\xff\xfe\nD,sound')
     assert bronze(warehouse, landing, "ward_id") == [("A",), ("B",), ("C",), ("D",)]

@@ -1 +1,4 @@
-"""Transformations from DataFrames to DataFrames. They write no table and never read the wall clock."""
+"""Transformations from DataFrames to DataFrames. They write no table and never read the wall clock.
+
+Most are lazy. Those that join through `skew` look for hot keys when they are called, and a few checkpoint a result.
+"""

@@ -36,12 +36,14 @@ def lookup_join(
     Finding the hot keys takes a pass over the key columns. If `rows` are dear to compute, name the `source` table
     that they derive from to look there instead. Without hot keys this is a plain join.
     """
-    return _join(rows, lookup, keys, how, _hot_keys(rows if source is None else source, keys), {})
+    return _join(rows, lookup, keys, how, _hot_keys(rows if source is None else source, keys, HOT_KEY_ROWS), {})
 
 
 def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join in which either side may have hot keys. One side's rows are spread, and the other's copied to them."""
-    hot_left, hot_right = side_by_side(left.sparkSession, [partial(_hot_keys, side, keys) for side in (left, right)])
+    # The sizes of the two sides multiply, so smaller keys count as hot.
+    searches = [partial(_hot_keys, side, keys, HOT_KEY_ROWS // 10) for side in (left, right)]
+    hot_left, hot_right = side_by_side(left.sparkSession, searches)
     only_right = {key_hash: salts for key_hash, salts in hot_right.items() if key_hash not in hot_left}
     return _join(left, right, keys, "inner", hot_left, only_right)
 
@@ -114,10 +116,10 @@ def as_of_join(
     return lookup_join(events, lookup, [key, event_time], "left")
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> Salts:
+def _hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int) -> Salts:
     """Share out the tasks among the largest keys. The sample decides only where rows are joined, never which."""
     sampled = rows.select(*keys).sample(_SAMPLE_SHARE, seed=0).groupBy(F.xxhash64(*keys)).count()
-    hottest = sampled.where(F.col("count") >= HOT_KEY_ROWS * _SAMPLE_SHARE).orderBy(F.desc("count"))
+    hottest = sampled.where(F.col("count") >= min_rows * _SAMPLE_SHARE).orderBy(F.desc("count"))
     sizes, tasks = dict(hottest.take(MAX_HOT_KEYS)), task_count(rows.sparkSession)
     return {key_hash: math.ceil(tasks * size / sum(sizes.values())) for key_hash, size in sizes.items()}
 

@@ -22,6 +22,7 @@ from wardcast.queries.subscribers import ACTIVE_SUBSCRIPTIONS_SQL
 from wardcast.session import scratch_folder
 from wardcast.sources import tables
 from wardcast.sources.export import Export
+from wardcast.sources.ledger import raise_alerts
 from wardcast.sources.transports import FolderTransport, read_envelopes
 
 _ALERT_FACTS = ("subscription_id", "ward_id", "forecast_date", "yhat_pm25", "daqi_band", "daqi_label")
@@ -54,8 +55,8 @@ def merge_alerts(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> D
     """Merge the alerts of the latest issue into the ledger, and return those that it didn't hold yet."""
     export = Export(spark, folder)
     banded = band_forecasts(alerts.latest_issue(export.forecasts()))
-    raised = alerts.distinct_alerts(banded, export.counted_subscriptions(), instant(as_of))
-    return export.sandbox(tables.ALERT_LEDGER).insert_missing(tables.ALERT_LEDGER, raised).drop("issued_on")
+    warehouse = export.sandbox(tables.ALERT_LEDGER)
+    return raise_alerts(warehouse, banded, export.counted_subscriptions(), instant(as_of)).drop("issued_on")
 
 
 # `merge_alerts` inserts any one of these rows for each key.

@@ -23,7 +23,7 @@ class Landing:
     """A landing folder, and what is known about how its files are written."""
 
     folder: str
-    # Quoted fields may hold line breaks. Leave it off for senders whose stray quote could swallow the lines after it.
+    # Quoted fields may hold line breaks. Leave it off for senders whose stray quotes could swallow the lines between.
     multiline: bool = False
     # Lines carry their own `line_id` and `landed_at`, as when an upstream system relays them.
     stamped_lines: bool = False

@@ -20,7 +20,7 @@ import threading
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from wardcast.operators.keyed import last_per_key
 from wardcast.session import task_count
@@ -99,10 +99,13 @@ class Warehouse:
         self._publish(table, draft, target)
         return self._scan(table, target)
 
-    def insert_missing(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add one row for each key that the table lacks, and return what was added. Stored rows never change."""
-        key = list(table.key)
-        stored_keys = self.read(table).select(key).distinct()
+    def insert_missing(self, table: Table, rows: DataFrame, among: Column | None = None) -> DataFrame:
+        """Add one row for each key that the table lacks, and return what was added. Stored rows never change.
+
+        If only some stored rows can share a key with `rows`, a filter for them as `among` spares reading the others.
+        """
+        key, stored = list(table.key), self.read(table)
+        stored_keys = (stored if among is None else stored.where(among)).select(key).distinct()
         return self.append(table, rows.join(stored_keys, key, "left_anti").dropDuplicates(key))
 
     def upsert(self, table: Table, rows: DataFrame) -> None:

@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardcast.functions.bands import PM25_SCALE, BandScale
 from wardcast.functions.clock import instant_or_now
-from wardcast.operators.alerts import distinct_alerts
 from wardcast.operators.banding import band_forecasts
+from wardcast.sources.ledger import raise_alerts
 from wardcast.sources.tables import ALERT_LEDGER
 from wardcast.sources.warehouse import Warehouse
 from wardcast.streaming.runner import start_stream
@@ -27,6 +27,6 @@ def stream_alerts(
     """Match a stream of forecasts to the table of active subscriptions, and insert the alerts that the ledger lacks."""
 
     def store(banded: DataFrame, _: str) -> None:
-        warehouse.insert_missing(ALERT_LEDGER, distinct_alerts(banded, active, instant_or_now(as_of)))
+        raise_alerts(warehouse, banded, active, instant_or_now(as_of))
 
     return start_stream(warehouse, ALERT_LEDGER, band_forecasts(forecasts, scale), store, every)
