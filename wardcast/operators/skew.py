@@ -88,9 +88,10 @@ def with_row_number(rows: DataFrame, name: str) -> DataFrame:
     Each task numbers its own rows, a checkpoint holds them still, and one count per task is collected for the offsets.
     """
     placed = cut_lineage(rows.withColumns({"_task": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
-    tasks = placed.groupBy("_task").agg(F.min("_id"), F.count("*")).collect()
-    offsets, next_number = np.zeros(placed.rdd.getNumPartitions(), np.int64), 1
-    for task, first_id, size in sorted(tasks):
+    tasks = sorted(placed.groupBy("_task").agg(F.min("_id"), F.count("*")).collect())
+    offsets = np.zeros(tasks[-1]["_task"] + 1 if tasks else 0, np.int64)
+    next_number = 1
+    for task, first_id, size in tasks:
         offsets[task] = next_number - first_id
         next_number += size
     return placed.withColumn(name, F.col("_id") + F.get(F.lit(offsets), "_task")).drop("_task", "_id")
