@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wardcast.functions.clock import is_recent, utc_time_text
 from wardcast.functions.messages import STANDARD_WORDING, Wording, message_text
 from wardcast.operators.keyed import best_per_key
-from wardcast.operators.receipts import KEY, is_delivered, receipts_per_minute
+from wardcast.operators.receipts import ALERT_KEY, is_delivered, receipts_per_minute
 from wardcast.operators.skew import lookup_join
 from wardcast.session import cut_lineage
 
@@ -25,7 +25,7 @@ def delivery_kpis(
     """One row of headline figures on recent deliveries."""
     per_key = (
         receipts.where(is_recent(F.col("delivery_ts"), span, as_of))
-        .groupBy(KEY)
+        .groupBy(ALERT_KEY)
         .agg(
             F.count("*").alias("n"),
             F.count_if(is_delivered()).alias("n_delivered"),
@@ -33,7 +33,7 @@ def delivery_kpis(
             F.sum("latency_ms").cast("double").alias("total_ms"),
         )
     )
-    return lookup_join(ledger, per_key, KEY).agg(
+    return lookup_join(ledger, per_key, ALERT_KEY).agg(
         F.zeroifnull(F.sum("n")).alias("n_dispatched"),
         F.count_distinct("resident_id").alias("n_residents"),
         F.count_distinct("ward_id").alias("n_wards"),
@@ -50,7 +50,7 @@ def delivery_throughput(receipts: DataFrame, as_of: datetime, span: timedelta =
 def alerts_by_ward(receipts: DataFrame, ledger: DataFrame) -> DataFrame:
     """Audited alerts, their residents and the worst band per ward, busiest first."""
     return (
-        lookup_join(ledger, receipts.groupBy(KEY).count(), KEY)
+        lookup_join(ledger, receipts.groupBy(ALERT_KEY).count(), ALERT_KEY)
         .groupBy("ward_id")
         .agg(
             F.sum("count").alias("n_alerts"),
@@ -63,7 +63,7 @@ def alerts_by_ward(receipts: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def alerts_by_threshold(receipts: DataFrame, ledger: DataFrame, active: DataFrame) -> DataFrame:
     """Distinct audited alerts by the threshold of their active subscription."""
-    audited = lookup_join(ledger, receipts.select(KEY).distinct(), KEY, "left_semi")
+    audited = lookup_join(ledger, receipts.select(ALERT_KEY).distinct(), ALERT_KEY, "left_semi")
     thresholds = active.select("subscription_id", F.col("daqi_threshold").alias("sensitivity_threshold")).distinct()
     return (
         lookup_join(audited, thresholds, ["subscription_id"], source=ledger)
@@ -108,11 +108,11 @@ def _latest_pairs(receipts: DataFrame, ledger: DataFrame, shown: dict[str, Colum
 
     def latest_with_alerts(candidates: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
         latest = cut_lineage(candidates.orderBy(*newest_first).limit(limit))
-        alerts = ledger.join(F.broadcast(latest), KEY, "left_semi").withColumns(shown).select(*KEY, *shown)
-        return latest, cut_lineage(best_per_key(alerts, KEY, alert_order, count))
+        alerts = ledger.join(F.broadcast(latest), ALERT_KEY, "left_semi").withColumns(shown).select(*ALERT_KEY, *shown)
+        return latest, cut_lineage(best_per_key(alerts, ALERT_KEY, alert_order, count))
 
     latest, alerts = latest_with_alerts(receipts, 2 * count)
-    if latest.join(alerts, KEY, "left_semi").count() < count:
-        matched = lookup_join(receipts, ledger.select(KEY).distinct(), KEY, "left_semi")
+    if latest.join(alerts, ALERT_KEY, "left_semi").count() < count:
+        matched = lookup_join(receipts, ledger.select(ALERT_KEY).distinct(), ALERT_KEY, "left_semi")
         latest, alerts = latest_with_alerts(matched, count)
-    return alerts.join(F.broadcast(latest), KEY).orderBy(*newest_first, *alert_order).limit(count)
+    return alerts.join(F.broadcast(latest), ALERT_KEY).orderBy(*newest_first, *alert_order).limit(count)

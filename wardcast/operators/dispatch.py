@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wardcast.functions.clock import instant, run_date
 from wardcast.functions.messages import STANDARD_WORDING, Wording, envelope, message
 from wardcast.operators.keyed import best_per_key
-from wardcast.operators.receipts import KEY, receipt_tallies
+from wardcast.operators.receipts import ALERT_KEY, receipt_tallies
 from wardcast.operators.skew import lookup_join, with_row_number
 
 BATCH_SIZE = 60
@@ -20,12 +20,12 @@ FIRST_BACKOFF = timedelta(minutes=5)
 
 def unaudited_alerts(ledger: DataFrame, receipts: DataFrame) -> DataFrame:
     """The ledger rows for which no receipt of any status has come."""
-    return lookup_join(ledger, receipts.select(KEY).distinct(), KEY, "left_anti")
+    return lookup_join(ledger, receipts.select(ALERT_KEY).distinct(), ALERT_KEY, "left_anti")
 
 
 def sample_alerts(alerts: DataFrame, size: int = BATCH_SIZE, seed: int = 42) -> DataFrame:
     """A uniform sample of distinct alerts, so that no ward always goes first. The seed alone decides which."""
-    distinct = alerts.groupBy(KEY).agg(F.min("ward_id").alias("ward_id"))
+    distinct = alerts.groupBy(ALERT_KEY).agg(F.min("ward_id").alias("ward_id"))
     return distinct.orderBy(F.xxhash64(F.lit(seed), "alert_key"), "alert_key").limit(size)
 
 
@@ -39,9 +39,9 @@ def dispatch_queue(
     """The state of each undelivered alert, and when it is due. The wait doubles with every failure."""
     failures, state = F.col("n_failures"), F.col("queue_state")
     undelivered = (
-        ledger.groupBy(KEY)
+        ledger.groupBy(ALERT_KEY)
         .agg(F.min("created_at").alias("created_at"))
-        .join(receipt_tallies(receipts), KEY, "left")
+        .join(receipt_tallies(receipts), ALERT_KEY, "left")
         .fillna(0, ["n_receipts", "n_deliveries", "n_failures"])
         .where(F.col("n_deliveries") == 0)
     )
@@ -62,13 +62,13 @@ def dispatch_queue(
 def due_alerts(ledger: DataFrame, receipts: DataFrame, as_of: datetime) -> DataFrame:
     """The ledger rows that `dispatch_queue` says to send or retry now, unless the day that they warn of has passed."""
     current = ledger.where(F.col("forecast_date") >= run_date(as_of))
-    return lookup_join(current, dispatch_queue(ledger, receipts, as_of).where("is_due"), KEY, "left_semi")
+    return lookup_join(current, dispatch_queue(ledger, receipts, as_of).where("is_due"), ALERT_KEY, "left_semi")
 
 
 def assign_batches(alerts: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
     """One row per alert key, with a `batch_no` counted from 1. Only the last batch may be smaller than `size`."""
     preference = [F.asc_nulls_last(name) for name in ("phone_e164", *alerts.drop("alert_key", "phone_e164").columns)]
-    numbered = with_row_number(best_per_key(alerts, KEY, preference), "number")
+    numbered = with_row_number(best_per_key(alerts, ALERT_KEY, preference), "number")
     return numbered.withColumn("batch_no", F.ceil(F.col("number") / size)).drop("number")
 
 

@@ -13,7 +13,7 @@ from wardcast.functions.clock import utc_date, whole_minute
 from wardcast.functions.statistics import quantiles
 from wardcast.operators.skew import lookup_join, pair_join
 
-KEY = ["alert_key"]
+ALERT_KEY = ["alert_key"]
 # What each side brings to a pair of a receipt and its alert.
 RECEIPT_FACTS = ("delivery_status", "delivery_ts", "latency_ms")
 ALERT_FACTS = ("resident_id", "ward_id", "daqi_band")
@@ -34,7 +34,7 @@ def receipt_tallies(receipts: DataFrame) -> DataFrame:
     delivered_at = F.when(is_delivered(), F.col("delivery_ts"))
     return (
         receipts.dropDuplicates(["audit_id"])
-        .groupBy(KEY)
+        .groupBy(ALERT_KEY)
         .agg(
             F.count("*").alias("n_receipts"),
             F.count_if(is_delivered()).alias("n_deliveries"),
@@ -55,8 +55,9 @@ def delivery_state(receipts: DataFrame) -> DataFrame:
 
 def ward_deliveries(receipts: DataFrame, ledger: DataFrame) -> DataFrame:
     """Every pair of a receipt and a ledger row with the same key."""
-    pairs = pair_join(receipts.select("audit_id", *KEY, *RECEIPT_FACTS), ledger.select(*KEY, *ALERT_FACTS), KEY)
-    return pairs.select("audit_id", *KEY, *ALERT_FACTS, *RECEIPT_FACTS)
+    alerts = ledger.select("alert_key", *ALERT_FACTS)
+    pairs = pair_join(receipts.select("audit_id", "alert_key", *RECEIPT_FACTS), alerts, ALERT_KEY)
+    return pairs.select("audit_id", "alert_key", *ALERT_FACTS, *RECEIPT_FACTS)
 
 
 def receipts_per_minute(receipts: DataFrame) -> DataFrame:
@@ -94,7 +95,7 @@ def audit_coverage(receipts: DataFrame, ledger: DataFrame) -> DataFrame:
     per_key = receipts.groupBy("delivery_status", _delivery_day(), "alert_key").count()
     known = ledger.select("alert_key", F.lit(True).alias("is_known")).distinct()
     return (
-        per_key.join(known, KEY, "left")
+        per_key.join(known, ALERT_KEY, "left")
         .groupBy("delivery_status", "delivery_day")
         .agg(
             F.sum("count").alias("n_rows"),
@@ -108,11 +109,11 @@ def delivery_funnel(ledger: DataFrame, receipts: DataFrame) -> DataFrame:
     """The alerts of each run day and ward by their best outcome: delivered, failed, pending or never heard of."""
     outcomes = ("n_unaudited", "n_pending", "n_failed", "n_delivered")
     outcome = F.when(is_delivered(), 3).when(is_failed(), 2).otherwise(1)
-    best = receipts.groupBy(KEY).agg(F.max(outcome).alias("outcome"))
+    best = receipts.groupBy(ALERT_KEY).agg(F.max(outcome).alias("outcome"))
     alerts = ledger.select(utc_date(F.col("created_at")).alias("run_day"), "ward_id", "alert_key").distinct()
     counts = [F.count_if(F.zeroifnull("outcome") == rank).alias(name) for rank, name in enumerate(outcomes)]
     return (
-        lookup_join(alerts, best, KEY, "left", source=ledger)
+        lookup_join(alerts, best, ALERT_KEY, "left", source=ledger)
         .groupBy("run_day", "ward_id")
         .agg(F.count("*").alias("n_alerts"), *reversed(counts))
     )
@@ -120,7 +121,8 @@ def delivery_funnel(ledger: DataFrame, receipts: DataFrame) -> DataFrame:
 
 def reconcile_ledger(ledger: DataFrame, receipts: DataFrame) -> DataFrame:
     """Repeated keys, alerts delivered twice and receipts without an alert, each with its number of rows."""
-    both = ledger.groupBy(KEY).agg(F.count("*").alias("n_rows")).join(receipt_tallies(receipts), KEY, "full")
+    recorded = ledger.groupBy(ALERT_KEY).agg(F.count("*").alias("n_rows"))
+    both = recorded.join(receipt_tallies(receipts), ALERT_KEY, "full")
     n_rows, n_deliveries = F.col("n_rows"), F.col("n_deliveries")
     problems = both.select(
         "alert_key",
@@ -128,7 +130,7 @@ def reconcile_ledger(ledger: DataFrame, receipts: DataFrame) -> DataFrame:
         F.when(n_rows.isNotNull() & (n_deliveries > 1), n_deliveries).alias("double_delivery"),
         F.when(n_rows.isNull(), F.col("n_receipts")).alias("orphan_receipt"),
     )
-    return problems.unpivot(KEY, None, "problem", "n").where(F.isnotnull("n")).select("problem", "alert_key", "n")
+    return problems.unpivot(ALERT_KEY, None, "problem", "n").where(F.isnotnull("n")).select("problem", "alert_key", "n")
 
 
 def duplicate_messages(ledger: DataFrame, receipts: DataFrame) -> DataFrame:
@@ -138,7 +140,7 @@ def duplicate_messages(ledger: DataFrame, receipts: DataFrame) -> DataFrame:
     causes = {"alert_key": "n_alerts", "subscription_id": "n_subscriptions", "daqi_band": "n_bands"}
     # One row for each distinct value of each cause, so that an alert's deliveries are added up only once.
     distinct_causes = (
-        lookup_join(ledger, delivered, KEY)
+        lookup_join(ledger, delivered, ALERT_KEY)
         .groupingSets([[*about, cause] for cause in causes], *about, *causes)
         .agg(F.max("n_deliveries").alias("n_deliveries"))
     )
@@ -158,8 +160,9 @@ def residents_reached(ledger: DataFrame, receipts: DataFrame) -> DataFrame:
     Each day is counted once into a HyperLogLog sketch, and a week is the union of seven sketches.
     """
     deliveries = receipts.where(is_delivered() & F.isnotnull("delivery_ts")).select("alert_key", _delivery_day())
+    recipients = ledger.select("alert_key", F.xxhash64("resident_id").alias("resident"))
     days = (
-        lookup_join(ledger.select("alert_key", F.xxhash64("resident_id").alias("resident")), deliveries.distinct(), KEY)
+        lookup_join(recipients, deliveries.distinct(), ALERT_KEY)
         .groupBy("delivery_day")
         .agg(F.hll_sketch_agg("resident", _SKETCH_BITS).alias("sketch"))
     )
