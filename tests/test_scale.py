@@ -66,6 +66,33 @@ def test_pair_join_spreads_the_hot_keys_of_either_side(big, hot, flipped):
     assert_same_rows(joined, sides[0].join(sides[1], "key"))
 
 
+def read_across_a_loss(rows: DataFrame) -> Counter:
+    """Read half the partitions, make Spark forget all shuffle output as if executors had died, and read the rest."""
+    context, partitioned = rows.sparkSession.sparkContext, rows.rdd
+    partitions = list(range(partitioned.getNumPartitions()))
+    before = context.runJob(partitioned, iter, partitions[::2])
+    outputs = context._jsc.sc().env().mapOutputTracker()
+    shuffles = outputs.shuffleStatuses().keysIterator()
+    while shuffles.hasNext():
+        status = outputs.shuffleStatuses().get(shuffles.next())
+        if status.isDefined():
+            status.get().removeOutputsOnHost(context._jsc.sc().env().blockManager().blockManagerId().host())
+            assert status.get().numAvailableMapOutputs() == 0
+    return Counter(before + context.runJob(partitioned, iter, partitions[1::2]))
+
+
+def test_salted_rows_are_neither_lost_nor_doubled_when_shuffles_are_recomputed(hot):
+    shuffled, lookup = hot.repartition("value"), hot.groupBy("key").count()
+    joined = skew.lookup_join(shuffled, lookup, ["key"], "left")
+    assert read_across_a_loss(joined) == Counter(hot.join(lookup, "key", "left").collect())
+
+
+def test_row_numbers_hold_still_when_shuffles_are_recomputed(hot):
+    numbered = skew.with_row_number(hot.repartition("value"), "number").repartition("number")
+    rows = list(read_across_a_loss(numbered).elements())
+    assert sorted(row.id for row in rows) == sorted(row.number - 1 for row in rows) == list(range(60_000))
+
+
 @pytest.mark.parametrize("even_blocks", [False, True])
 def test_blockwise_scan_equals_one_window_per_key(hot, even_blocks):
     by_id = hot.selectExpr("*", "id DIV 700 AS block")
