@@ -19,13 +19,16 @@ from wardcast.session import cut_lineage, side_by_side, task_count
 
 # An aggregate function that can also merge its own results, like F.sum or F.max, and the value that it folds.
 Fold = tuple[Callable[[Column], Column], Column]
-# The number of salts for each hot key, by the key's hash.
-Salts = Mapping[int, int]
+# For each hot key, by its hash: into how many parts its left rows and its right rows are dealt.
+Grids = Mapping[int, tuple[int, int]]
 
 # A key with about this many rows is spread, if it is among the largest few. The others each hold under 1% of the rows.
 HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 100
 _SAMPLE_SHARE = 0.005
+# A hot key is cut into cells of at least this many joined rows. Several cells per task even out hash collisions.
+_CELL_ROWS = 250
+_CELLS_PER_TASK = 4
 
 
 def lookup_join(
@@ -36,16 +39,17 @@ def lookup_join(
     Finding the hot keys takes a pass over the key columns. If `rows` are dear to compute, name the `source` table
     that they derive from to look there instead. Without hot keys this is a plain join.
     """
-    return _join(rows, lookup, keys, how, _hot_keys(rows if source is None else source, keys, HOT_KEY_ROWS), {})
+    sizes, tasks = _hot_keys(rows if source is None else source, keys, HOT_KEY_ROWS), task_count(rows.sparkSession)
+    return _join(rows, lookup, keys, how, {key: (_cell_count(size, tasks), 1) for key, size in sizes.items()})
 
 
 def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner join in which either side may have hot keys. One side's rows are spread, and the other's copied to them."""
+    """Inner join in which either side may have hot keys. Each part of a key's left rows meets each of its right."""
     # The sizes of the two sides multiply, so smaller keys count as hot.
     searches = [partial(_hot_keys, side, keys, HOT_KEY_ROWS // 10) for side in (left, right)]
-    hot_left, hot_right = side_by_side(left.sparkSession, searches)
-    only_right = {key_hash: salts for key_hash, salts in hot_right.items() if key_hash not in hot_left}
-    return _join(left, right, keys, "inner", hot_left, only_right)
+    (hot_left, hot_right), tasks = side_by_side(left.sparkSession, searches), task_count(left.sparkSession)
+    grids = {key: _grid(hot_left.get(key, 1), hot_right.get(key, 1), tasks) for key in hot_left | hot_right}
+    return _join(left, right, keys, "inner", grids)
 
 
 def with_earlier(
@@ -117,32 +121,51 @@ def as_of_join(
     return lookup_join(events, lookup, [key, event_time], "left")
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int) -> Salts:
-    """Share out the tasks among the largest keys. The sample decides only where rows are joined, never which."""
+def _hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int) -> dict[int, float]:
+    """The estimated rows of the largest keys, by hash. The sample decides only where rows are joined, never which."""
     sampled = rows.select(*keys).sample(_SAMPLE_SHARE, seed=0).groupBy(F.xxhash64(*keys)).count()
     hottest = sampled.where(F.col("count") >= min_rows * _SAMPLE_SHARE).orderBy(F.desc("count"))
-    sizes, tasks = dict(hottest.take(MAX_HOT_KEYS)), task_count(rows.sparkSession)
-    return {key_hash: math.ceil(tasks * size / sum(sizes.values())) for key_hash, size in sizes.items()}
+    return {key: count / _SAMPLE_SHARE for key, count in hottest.take(MAX_HOT_KEYS)}
 
 
-def _join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, hot_left: Salts, hot_right: Salts
-) -> DataFrame:
-    if not hot_left and not hot_right:
+def _cell_count(joined_rows: float, tasks: int) -> int:
+    return min(_CELLS_PER_TASK * tasks, math.ceil(joined_rows / _CELL_ROWS))
+
+
+def _grid(left_rows: float, right_rows: float, tasks: int) -> tuple[int, int]:
+    """Each side is copied once per part of the other, which costs least when all parts are of one size."""
+    cells = _cell_count(left_rows * right_rows, tasks)
+    smaller, larger = sorted([left_rows, right_rows])
+    few = max(1, math.isqrt(int(cells * smaller / larger)))
+    return (few, cells // few) if left_rows < right_rows else (cells // few, few)
+
+
+def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, grids: Grids) -> DataFrame:
+    if not grids:
         return left.join(right, list(keys), how)
-    left, right = _salted(left, keys, hot_left, hot_right), _salted(right, keys, hot_right, hot_left)
-    return left.join(right, [*keys, "_salt"], how).drop("_salt")
 
+    def parts(side: int) -> Column | None:
+        counts = np.array([grid[side] for grid in grids.values()], np.int32)
+        known = F.map_from_arrays(F.lit(np.fromiter(grids, np.int64)), F.lit(counts))
+        return F.coalesce(known[F.xxhash64(*keys)], F.lit(1)) if counts.max() > 1 else None
 
-def _salted(rows: DataFrame, keys: Sequence[str], spread: Salts, copied: Salts) -> DataFrame:
-    """Give a row of a `spread` key one of that key's salts, a row of a `copied` key all of them, and any other 0."""
+    left_parts, right_parts = parts(0), parts(1)
+    left = _copied(_dealt(left, "_left_part", left_parts), "_right_part", right_parts)
+    right = _copied(_dealt(right, "_right_part", right_parts), "_left_part", left_parts)
+    return left.join(right, [*keys, "_left_part", "_right_part"], how).drop("_left_part", "_right_part")
+
+
+def _dealt(rows: DataFrame, name: str, parts: Column | None) -> DataFrame:
+    """Deal each task's rows into parts in turn, which spreads even identical rows that lie together.
+
+    As in Spark's own round robin, they are sorted first, so a recomputed task routes them exactly as the lost one did.
+    """
+    if parts is None:
+        return rows.withColumn(name, F.lit(0))
+    content = F.xxhash64(*[F.to_json(column) if "map<" in kind else column for column, kind in rows.dtypes])
+    turn = F.monotonically_increasing_id() + F.spark_partition_id()
+    return rows.sortWithinPartitions(F.when(parts > 1, content)).withColumn(name, (turn % parts).cast("int"))
 
-    def count_in(salts: Salts) -> Column:
-        known = F.map_from_arrays(F.lit(np.fromiter(salts, np.int64)), F.lit(np.fromiter(salts.values(), np.int32)))
-        return F.coalesce(known[F.xxhash64(*keys)], F.lit(1))
 
-    # The task's number spreads even identical rows, and a recomputed task routes them exactly as the lost one did.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % count_in(spread) if spread else F.lit(0))
-    if not copied:
-        return salted
-    return salted.withColumn("_salt", F.explode(F.sequence("_salt", F.col("_salt") + count_in(copied) - 1)))
+def _copied(rows: DataFrame, name: str, parts: Column | None) -> DataFrame:
+    return rows.withColumn(name, F.lit(0) if parts is None else F.explode(F.sequence(F.lit(0), parts - 1)))

@@ -52,6 +52,13 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like `cut_lineage`, but as a Parquet table: for large results, which it compresses and reads by column."""
+    folder = scratch_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def held(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for a few actions. They keep their lineage, so what an executor loses is computed again."""
