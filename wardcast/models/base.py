@@ -8,6 +8,8 @@ from dataclasses import dataclass
 import numpy as np
 
 WEEK = 7
+# Two years. A longer gap comes from a mistyped date rather than from an outage.
+MAX_GAP_WEEKS = 104
 
 
 @dataclass(frozen=True)
@@ -33,25 +35,21 @@ class History:
             raise ValueError(f"needs {count} training values, has {len(self.observed)}")
         return self
 
-    def without_spikes(self) -> History:
-        """Treat lone sensor faults such as -999 as missing. A shift that lasts three days or more is kept."""
-        observed = self.observed
-        low, high = np.quantile(observed, [0.05, 0.95])
-        neighbours = np.lib.stride_tricks.sliding_window_view(np.pad(observed, 2, mode="reflect"), 5)
-        is_spike = np.abs(observed - np.sort(neighbours, axis=1)[:, 2]) > 3 * (high - low)
-        values = self.values.copy()
-        values[np.flatnonzero(~np.isnan(values))[is_spike]] = np.nan
-        return History(self.days, values)
-
-    def daily(self) -> np.ndarray:
-        """One value per day up to the last training day, for methods that need an unbroken series.
-
-        Whole weeks are cut out of every gap, which keeps weekdays aligned without inventing long stretches of data.
-        The remaining days are interpolated around the weekday means.
+    @property
+    def trailing_gap(self) -> int:
+        """The days from the last value to the last training day. A forecast has to cross them before its first step."""
+        return int(self.days[-1] - self.observed_days[-1])
+
+    def daily(self, max_gap_weeks: int = MAX_GAP_WEEKS) -> np.ndarray:
+        """One value per calendar day from the first value to the last, for methods that need an unbroken series.
+
+        Every value is kept, and missing days are interpolated around the weekday means. Only so many whole weeks of
+        one gap are filled in, or a single mistyped year would bury the series under centuries of invented days.
         """
-        observed, days = self.observed, self.observed_days
-        places = np.concatenate([[0], np.cumsum((np.diff(days) - 1) % WEEK + 1)])
-        grid = np.arange(places[-1] + (self.days[-1] - days[-1]) % WEEK + 1)
+        observed = self.observed
+        weeks, odd_days = np.divmod(np.diff(self.observed_days), WEEK)
+        places = np.append(0, np.cumsum(WEEK * np.minimum(weeks, max_gap_weeks) + odd_days))
+        grid = np.arange(places[-1] + 1)
         if len(grid) == len(observed):
             return observed
         weekdays = places % WEEK
