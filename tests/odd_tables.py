@@ -53,6 +53,13 @@ def write(folder: Path, with_rows: bool = True, seed: int = 7) -> None:
     for name, rows in tables.items():
         table = _typed(pa.Table.from_pylist(rows))
         pq.write_table(table if with_rows else table.slice(0, 0), folder / f"{name}.parquet")
+    # A made-up network that repeats the last week. A model is no data, so even the export without rows has it.
+    weights = [
+        {"layer_no": 1, "unit_no": unit, "input_no": source, "weight": float(source == unit)}
+        for unit in range(1, 8)
+        for source in range(8)
+    ]
+    pq.write_table(pa.Table.from_pylist(weights), folder / "pretrained_weights.parquet")
 
 
 def _typed(table: pa.Table) -> pa.Table:

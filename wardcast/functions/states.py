@@ -37,16 +37,22 @@ def repeat_cyclically(values: Column, horizon: Column) -> Column:
     return _per_step(horizon, lambda step: _in_turn(values, step))
 
 
-def autoregress(deviations: Column, weights: Column, horizon: Column, carry: Column | None = None) -> Column:
-    """Continue a series of deviations by lag weights. Anything before the series counts as 0; a null spreads."""
+def autoregress(
+    deviations: Column, weights: Column, horizon: Column, carry: Column | None = None, skip: Column | int = 0
+) -> Column:
+    """Continue a series of deviations by lag weights, and give the `horizon` steps that follow the first `skip`.
+
+    Anything before the series counts as 0; a null spreads.
+    """
 
     def extend(newest_first: Column, step: Column) -> Column:
         terms = F.transform(weights, lambda weight, lag: weight * newest_first[lag])
         start = F.lit(0.0) if carry is None else _or_last(carry, step)
-        return F.array_prepend(newest_first, F.aggregate(terms, start, lambda total, term: total + term))
+        needed = F.slice(newest_first, 1, F.greatest(F.size(weights), horizon))
+        return F.array_prepend(needed, F.aggregate(terms, start, lambda total, term: total + term))
 
     known = F.concat(F.reverse(deviations), F.array_repeat(F.lit(0.0), F.size(weights))).cast("array<double>")
-    return F.reverse(F.slice(F.aggregate(_per_step(horizon, lambda step: step), known, extend), 1, horizon))
+    return F.reverse(F.slice(F.aggregate(_per_step(horizon + skip, lambda step: step), known, extend), 1, horizon))
 
 
 def _replay_tail(state: Column, horizon: Column) -> Column:

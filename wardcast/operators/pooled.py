@@ -21,22 +21,17 @@ from wardcast.operators.forecasting import HORIZON_DAYS
 from wardcast.operators.series import WARD, in_date_order
 
 LAGS = 28
-# Deviations are cut off at about 4.5 times the usual value, so that a sensor fault can't steer the weights.
+# By default, a value enters as at most about 4.5 times the usual one, so that a sensor fault can't steer the weights.
+# Pass infinity as `max_deviation` to take every value as it is.
 MAX_DEVIATION = 1.5
-# This many days after a series ends, its last values are forgotten and the forecast is the weekday mean.
-MEMORY_DAYS = 56
 
-# Ready-made lag weights, from `learn_weights` on a year of synthetic daily PM2.5 in 600 wards.
-PRETRAINED_WEIGHTS = (
-    0.401, 0.086, 0.039, 0.036, 0.031, 0.021, 0.023, 0.022, 0.024, 0.028, 0.021, 0.019, 0.013, 0.014,
-    0.011, 0.017, 0.015, 0.014, 0.011, 0.011, 0.004, 0.011, 0.009, 0.012, 0.007, 0.003, 0.005, 0.005,
-)
 
-
-def learn_weights(series: DataFrame, keys: Sequence[str] = WARD, lags: int = LAGS) -> tuple[float, ...]:
+def learn_weights(
+    series: DataFrame, keys: Sequence[str] = WARD, lags: int = LAGS, max_deviation: float = MAX_DEVIATION
+) -> tuple[float, ...]:
     """Solve the Yule-Walker equations for the autocovariances pooled over all series."""
     in_order, x = Window.partitionBy(*keys).orderBy("ds"), F.col("deviation")
-    products = _deviations(series, keys).select(
+    products = _deviations(series, keys, max_deviation).select(
         *[(x * F.lag(x, lag).over(in_order)).alias(f"lag_{lag}") for lag in range(lags + 1)]
     )
     covariances = np.array(products.groupBy().sum().fillna(0).first())
@@ -47,11 +42,14 @@ def learn_weights(series: DataFrame, keys: Sequence[str] = WARD, lags: int = LAG
     return tuple(np.linalg.solve(toeplitz, covariances[1:]).round(10).tolist())
 
 
-def holdout_forecasts(series: DataFrame, days: int = BACKTEST_DAYS, keys: Sequence[str] = WARD) -> DataFrame:
+def holdout_forecasts(
+    series: DataFrame, days: int = BACKTEST_DAYS, keys: Sequence[str] = WARD, max_deviation: float = MAX_DEVIATION
+) -> DataFrame:
     """Learn from the training rows of all series, and put a `yhat` beside each held-out row."""
     split = with_cutoff(series, days)
     training = split.where(~F.col("is_test"))
-    outlooks = _outlooks(training, learn_weights(training, keys), keys)
+    weights = learn_weights(training, keys, max_deviation=max_deviation)
+    outlooks = _outlooks(_deviations(training, keys, max_deviation), weights, keys, F.date_add(F.max("cutoff"), 1), days)
     step = F.row_number().over(Window.partitionBy(*keys).orderBy("ds"))
     held_out = split.where("is_test").withColumn("step", step)
     return held_out.join(outlooks, list(keys), "left").select(*keys, "step", "ds", "y", _forecast().alias("yhat"))
@@ -60,20 +58,21 @@ def holdout_forecasts(series: DataFrame, days: int = BACKTEST_DAYS, keys: Sequen
 def forecast_with_weights(
     series: DataFrame,
     start: date,
-    weights: Sequence[float] = PRETRAINED_WEIGHTS,
+    weights: Sequence[float],
     horizon: int = HORIZON_DAYS,
     keys: Sequence[str] = WARD,
+    max_deviation: float = MAX_DEVIATION,
 ) -> DataFrame:
-    """Forecast the days from `start` without any training. `yhat` is null for a series without values."""
+    """Forecast the days from `start` with weights that were learned on any series. `yhat` is null without values."""
     days = (
-        _outlooks(series, weights, keys)
+        _outlooks(_deviations(series, keys, max_deviation), weights, keys, F.lit(start), horizon)
         .withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
-        .withColumn("ds", F.date_add(F.lit(start), F.col("step") - 1))
+        .withColumn("ds", F.date_add("start", F.col("step") - 1))
     )
     return days.select(*keys, "step", "ds", _forecast().alias("yhat"))
 
 
-def _deviations(series: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _deviations(series: DataFrame, keys: Sequence[str], limit: float) -> DataFrame:
     # The frame is ordered so that equal series add up in the same order and get exactly equal means.
     same_weekday = (
         Window.partitionBy(*keys, F.weekday("ds"))
@@ -81,29 +80,27 @@ def _deviations(series: DataFrame, keys: Sequence[str]) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
     scaled = F.asinh("y")
-    deviation = F.least(F.greatest(F.zeroifnull(scaled - F.col("usual")), F.lit(-MAX_DEVIATION)), F.lit(MAX_DEVIATION))
+    deviation = F.least(F.greatest(F.zeroifnull(scaled - F.col("usual")), F.lit(-limit)), F.lit(limit))
     with_usual = series.repartition(*keys).withColumn("usual", F.avg(scaled).over(same_weekday))
     return with_usual.withColumn("deviation", deviation)
 
 
-def _outlooks(series: DataFrame, weights: Sequence[float], keys: Sequence[str]) -> DataFrame:
-    """Per series: its `last_day`, the `usual` level of each weekday and the deviations expected `ahead`."""
+def _outlooks(
+    deviations: DataFrame, weights: Sequence[float], keys: Sequence[str], start: Column, horizon: int
+) -> DataFrame:
+    """Per series: the `usual` level of each weekday, and the deviations `ahead` from `start`, however far off that is."""
     any_weekday = (F.min("usual") + F.max("usual")) / 2
     usual = [F.coalesce(F.max(F.when(F.weekday("ds") == day, F.col("usual"))), any_weekday) for day in range(WEEK)]
-    summaries = (
-        _deviations(series, keys)
-        .groupBy(*keys)
-        .agg(
-            F.max("ds").alias("last_day"),
-            F.array(*usual).alias("usual"),
-            in_date_order("deviation")["deviation"].alias("past"),
-        )
+    summaries = deviations.groupBy(*keys).agg(
+        start.alias("start"),
+        F.max("ds").alias("last_day"),
+        F.array(*usual).alias("usual"),
+        in_date_order("deviation")["deviation"].alias("past"),
     )
-    recent = last_values(F.col("past"), len(weights))
-    ahead = autoregress(recent, F.lit([float(weight) for weight in weights]), F.lit(MEMORY_DAYS))
-    return summaries.select(*keys, "last_day", "usual", ahead.alias("ahead"))
+    recent, gap = last_values(F.col("past"), len(weights)), F.greatest(F.datediff("start", "last_day") - 1, F.lit(0))
+    ahead = autoregress(recent, F.lit([float(weight) for weight in weights]), F.lit(horizon), skip=gap)
+    return summaries.select(*keys, "start", "usual", ahead.alias("ahead"))
 
 
 def _forecast() -> Column:
-    deviation = F.get("ahead", F.greatest(F.datediff("ds", "last_day") - 1, F.lit(0)))
-    return F.sinh(F.get("usual", F.weekday("ds")) + F.zeroifnull(deviation))
+    return F.sinh(F.get("usual", F.weekday("ds")) + F.get("ahead", F.datediff("ds", "start")))

@@ -15,6 +15,7 @@ from wardcast.functions.states import last_values
 from wardcast.session import task_count
 
 WARD = ("ward_id",)
+WARD_AND_POLLUTANT = ("ward_id", "pollutant")
 # The column of the daily series that holds each pollutant.
 POLLUTANT_COLUMNS = {"pm25": "y", "no2": "no2", "o3": "o3"}
 
@@ -25,9 +26,9 @@ def daily_series(readings: DataFrame) -> DataFrame:
     return renamed.select("ward_id", "ds", "ward_name", *POLLUTANT_COLUMNS.values())
 
 
-def by_pollutant(series: DataFrame) -> DataFrame:
-    """Three series per ward, keyed by `ward_id` and `pollutant`."""
-    values = [F.col(column).alias(pollutant) for pollutant, column in POLLUTANT_COLUMNS.items()]
+def by_pollutant(series: DataFrame, pollutants: Sequence[str] = tuple(POLLUTANT_COLUMNS)) -> DataFrame:
+    """One series per ward and pollutant, keyed by `WARD_AND_POLLUTANT`."""
+    values = [F.col(POLLUTANT_COLUMNS[pollutant]).alias(pollutant) for pollutant in dict.fromkeys(pollutants)]
     return series.unpivot(["ward_id", "ds"], values, "pollutant", "y")
 
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from wardcast.functions.clock import run_date
 from wardcast.models import BASELINE_ONLY, STANDARD_FAMILIES, Roster
 from wardcast.models.simple import SIMPLE_FAMILIES
-from wardcast.operators import backtest, forecasting, pooled
-from wardcast.operators.series import by_pollutant
+from wardcast.operators import backtest, forecasting, pooled, pretrained
+from wardcast.operators.series import WARD_AND_POLLUTANT, by_pollutant
 from wardcast.plans import scoring
 from wardcast.queries import AS_OF, RUN_DATE_SQL
 from wardcast.queries.bands import overall_band_sql, percentage_error_sql
@@ -171,9 +171,10 @@ def forecast_global_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def forecast_zero_shot(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
-    """The next week of every ward and pollutant from the pooled model's ready-made weights, without training."""
-    series = by_pollutant(Export(spark, folder).series())
-    return pooled.forecast_with_weights(series, run_date(as_of), keys=["ward_id", "pollutant"])
+    """The next week of every ward and pollutant from the exported pretrained network, without any training."""
+    export = Export(spark, folder)
+    network = pretrained.load_network(export.pretrained_weights())
+    return pretrained.forecast_zero_shot(by_pollutant(export.series()), network, run_date(as_of), WARD_AND_POLLUTANT)
 
 
 def forecast_champions(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -50,6 +50,9 @@ class Export:
     def band_scales(self) -> DataFrame:
         return self._read("band_scales", "scale_name string, band int, upper_bound double")
 
+    def pretrained_weights(self) -> DataFrame:
+        return self._read("pretrained_weights", "layer_no bigint, unit_no bigint, input_no bigint, weight double")
+
     def runs(self) -> DataFrame:
         return self._stored(tables.MODEL_RUNS)
 
