@@ -66,6 +66,36 @@ def test_pair_join_spreads_the_hot_keys_of_either_side(big, hot, flipped):
     assert_same_rows(joined, sides[0].join(sides[1], "key"))
 
 
+@pytest.mark.parametrize("value", ["id", "0"], ids=["distinct", "identical"])
+def test_a_hot_key_that_lies_in_one_input_partition_is_spread(big, value):
+    def burst(size: int, name: str) -> DataFrame:
+        first_of_four = big.range(0, 4 * size, numPartitions=4).where(F.col("id") < size)
+        return first_of_four.selectExpr("INT(id < 0) AS key", f"{value} AS {name}")
+
+    big.conf.set("spark.sql.shuffle.partitions", 32)
+    pairs = skew.pair_join(burst(3000, "a"), burst(3000, "b"), ["key"])
+    looked_up = skew.lookup_join(burst(30_000, "a"), burst(1, "b"), ["key"])
+    for joined, total in ((pairs, 9_000_000), (looked_up, 30_000)):
+        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == total and max(sizes) < 0.2 * total
+
+
+def test_of_two_hot_sides_the_larger_is_hardly_copied():
+    assert skew._grid(3000, 300_000, tasks=32) == (1, 128)
+    assert skew._grid(300_000, 3000, tasks=32) == (128, 1)
+    assert skew._grid(3000, 300_000, tasks=20_000)[0] < 30
+    assert skew._grid(1000, 1, tasks=20_000) == (4, 1)
+
+
+def test_the_key_filter_keeps_every_match_and_shuffles_none_of_the_rows(big, hot, monkeypatch):
+    wanted = big.range(0, 3000, 3).selectExpr("id")
+    kept = skew.maybe_matching(hot, wanted, ["id"])
+    assert_same_rows(kept, hot.join(wanted, "id"))
+    assert set(re.findall(r"Exchange hashpartitioning\((\w+?)#", final_plan(kept))) == {"_groupingexpression"}
+    monkeypatch.setattr(skew, "_FILTER_WORDS", 64)
+    assert skew.maybe_matching(hot, wanted, ["id"]).join(wanted, "id").count() == 1000
+
+
 def read_across_a_loss(rows: DataFrame) -> Counter:
     """Read half the partitions, make Spark forget all shuffle output as if executors had died, and read the rest."""
     context, partitioned = rows.sparkSession.sparkContext, rows.rdd

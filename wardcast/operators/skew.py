@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Mapping, Sequence
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -29,6 +29,7 @@ _SAMPLE_SHARE = 0.005
 # A hot key is cut into cells of at least this many joined rows. Several cells per task even out hash collisions.
 _CELL_ROWS = 250
 _CELLS_PER_TASK = 4
+_FILTER_WORDS = 1 << 22
 
 
 def lookup_join(
@@ -52,6 +53,22 @@ def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     return _join(left, right, keys, "inner", grids)
 
 
+def maybe_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All `rows` whose key is in `others`, and a few more, found without shuffling `rows`.
+
+    Put before a join, this spares a long history the shuffle. The keys are folded into a Bloom filter of at most
+    `_FILTER_WORDS` longs, however many they are. It lets 1% of strangers through at 20 million keys, and more beyond.
+    """
+    digest = F.xxhash64(*keys)
+    word = F.pmod(digest, F.lit(_FILTER_WORDS))
+    # A shift uses only the lowest six bits of its distance.
+    distances = [F.shiftrightunsigned(digest, skipped).cast("int") for skipped in (40, 46, 52)]
+    bits = reduce(lambda a, b: a.bitwiseOR(b), [F.call_function("shiftleft", F.lit(1).cast("long"), d) for d in distances])
+    bloom = others.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.withColumn("_word", word).join(F.broadcast(bloom), "_word")
+    return probed.where(F.col("_bits").bitwiseAND(bits) == bits).drop("_word", "_bits")
+
+
 def with_earlier(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], block: Column, folds: Mapping[str, Fold]
 ) -> DataFrame:

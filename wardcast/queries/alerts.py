@@ -12,7 +12,6 @@ from wardcast.functions.messages import message_body
 from wardcast.operators import alerts, dispatch
 from wardcast.operators.banding import band_forecasts
 from wardcast.operators.forecasting import forecast_series
-from wardcast.operators.skew import lookup_join
 from wardcast.plans import delivery, maintenance, scoring
 from wardcast.queries import AS_OF, AS_OF_SQL, RUN_DATE_SQL
 from wardcast.queries.bands import FORECAST_BREACHES_SQL, banded_sql
@@ -45,7 +44,8 @@ def alert_fanout(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> D
     """The latest forecast breaches, each matched to the subscription rows whose threshold it meets."""
     export = Export(spark, folder)
     banded = band_forecasts(alerts.latest_issue(export.forecasts()))
-    return alerts.fan_out(banded, export.active_subscriptions(), instant(as_of)).drop("issued_on")
+    raised = alerts.fan_out(banded, export.active_subscriptions(), instant(as_of), source=export.subscriptions())
+    return raised.drop("issued_on")
 
 
 ALERT_FANOUT_SQL = f"SELECT * EXCLUDE (issued_on) FROM ({fan_out_sql(FORECAST_BREACHES_SQL)})"
@@ -67,7 +67,8 @@ def baseline_alerts(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -
     """From the raw feeds and the weekly baseline alone: which subscriptions must be warned in the next seven days?"""
     export, today = Export(spark, folder), run_date(as_of)
     forecasts = forecast_series(export.series(), today).withColumnRenamed("yhat", "yhat_pm25")
-    raised = alerts.distinct_alerts(band_forecasts(forecasts), export.counted_subscriptions(), instant(as_of))
+    banded, active = band_forecasts(forecasts), export.counted_subscriptions()
+    raised = alerts.distinct_alerts(banded, active, instant(as_of), source=export.subscriptions())
     return raised.select(*_ALERT_FACTS, "alert_key")
 
 
@@ -113,7 +114,8 @@ def score_and_alert(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -
         export.sandbox(tables.ALERT_LEDGER), export.series(), export.champions(), export.counted_subscriptions(), as_of
     )
     models = result.forecast.select("ward_id", F.col("ds").alias("forecast_date"), "model")
-    with_model = lookup_join(result.inserted, models, ["ward_id", "forecast_date"])
+    # Both sides are plain scans of distinct rows, so adaptive execution can split a populous ward by itself.
+    with_model = result.inserted.join(models, ["ward_id", "forecast_date"])
     return with_model.select("alert_key", *_ALERT_FACTS, "model", message_body().alias("body"), "created_at")
 
 
