@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import csv
 import gzip
+import io
 import os
+import random
 from pathlib import Path
 
 import pytest
@@ -13,7 +16,7 @@ from wardcast.operators import feed_files
 from wardcast.plans.ingest import ingest_feeds, load_feed, quarantine_rejects
 from wardcast.queries import AS_OF
 from wardcast.sources import tables
-from wardcast.sources.feeds import EXPECTED_COLUMNS, READINGS
+from wardcast.sources.feeds import READINGS
 from wardcast.sources.landing import Landing
 from wardcast.sources.warehouse import Warehouse
 from wardcast.streaming.feeds import stream_bronze
@@ -71,6 +74,33 @@ def test_a_broken_line_harms_no_other(warehouse, landing):
     assert bronze(warehouse, landing, "ward_id") == [("A",), ("B",), ("C",), ("D",)]
 
 
+def test_quotes_inside_unquoted_fields_open_nothing(warehouse, landing):
+    names = {f"W{n:02}": '5" mast' if n in (1, 98) else "plain" for n in range(100)}
+    land(landing, "*.csv", "\n".join(["ward_id,ward_name", *map(",".join, names.items()), 'X,"two\nlines"']))
+    assert dict(bronze(warehouse, landing, "ward_id", "ward_name")) == names | {"X": "two\nlines"}
+
+
+def test_any_valid_csv_is_read_as_written_across_splits(spark, tmp_path, landing):
+    chance, body, session = random.Random(0), io.StringIO(), spark.newSession()
+    rows = [tuple("".join(chance.choices('a,"\n', k=chance.randint(1, 5))) for _ in range(2)) for _ in range(1500)]
+    csv.writer(body).writerows([("ward_id", "ward_name"), *rows])
+    land(landing, "*.csv", body.getvalue())
+    session.conf.set("spark.sql.files.maxPartitionBytes", 2000)
+    assert bronze(Warehouse(session, str(tmp_path / "warehouse")), landing, "ward_id", "ward_name") == sorted(rows)
+
+
+def test_a_colon_in_a_file_name_stops_nothing(warehouse, landing):
+    land(landing, "notes 06:00.txt", "ward_id\nZ")
+    land(landing, "*_2026-01-15T06:00.csv", "ward_id\nA")
+    assert bronze(warehouse, landing, "ward_id", "source_file") == [("A", "air_quality_readings_2026-01-15T06:00.csv")]
+
+
+@pytest.mark.parametrize(("options", "kept"), [({}, 80), ({"stamped_lines": False}, 10)])
+def test_stamps_in_a_file_decide_the_first_arrival_unless_switched_off(warehouse, landing, options, kept):
+    land(landing, "*.csv", f"line_id,{HEADER}1,A,2026-01-10,80\n2,A,2026-01-10,10")
+    assert tuples(load_feed(warehouse, Landing(landing.folder, **options), AS_OF, READINGS), "pm25") == [(kept,)]
+
+
 @pytest.mark.parametrize("line_break", ["", "\r\n\n"])
 def test_a_file_split_over_many_tasks_is_read_whole(spark, tmp_path, landing, line_break):
     session = spark.newSession()
@@ -158,6 +188,8 @@ def test_quarantine_keeps_the_raw_fields(spark, warehouse):
 
 def test_a_landing_folder_can_be_validated(spark, landing):
     land(landing, "residents.csv", "resident_id,ward_id,phone\nR1,A\nR2,A,0456\n")
-    assert tuples(feed_files.validate_files(landing.read_files(spark), EXPECTED_COLUMNS)) == [
-        ("residents.csv", "residents", 2, 1, ["phone_e164", "preferred_language"], ["phone"])
+    land(landing, "notes 06:00.txt", "not a feed")
+    assert tuples(landing.validate(spark)) == [
+        ("notes 06:00.txt", None, None, None, None, None),
+        ("residents.csv", "residents", 2, 1, ["phone_e164", "preferred_language"], ["phone"]),
     ]

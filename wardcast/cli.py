@@ -6,7 +6,7 @@ import getpass
 import inspect
 import logging
 import os
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
@@ -14,7 +14,6 @@ from pyspark.sql import SparkSession
 
 from wardcast.functions.clock import run_date
 from wardcast.operators.backtest import BACKTEST_DAYS
-from wardcast.operators.feed_files import validate_files
 from wardcast.operators.forecasting import HORIZON_DAYS
 from wardcast.operators.run_log import RunTags
 from wardcast.plans import delivery, ingest, maintenance, scoring, training
@@ -22,7 +21,6 @@ from wardcast.plans.daily import daily_run
 from wardcast.queries.directory import QUERIES
 from wardcast.session import build_session
 from wardcast.sources import tables
-from wardcast.sources.feeds import EXPECTED_COLUMNS
 from wardcast.sources.landing import Landing
 from wardcast.sources.transports import WebhookTransport
 from wardcast.sources.warehouse import Warehouse
@@ -38,7 +36,8 @@ _OPTIONS = {
     "--database": {"help": "also list the tables in this catalog database"},
     "--as-of": {"type": datetime.fromisoformat, "help": "time of the run, UTC unless it names a zone (default: now)"},
     "--landing": {"required": True, "help": "folder of the CSV feeds"},
-    "--multiline": {"action": "store_true", "help": "quoted CSV fields may hold line breaks"},
+    "--multiline": {"action": BooleanOptionalAction, "default": True, "help": "quoted fields may hold line breaks"},
+    "--stamps": {"action": BooleanOptionalAction, "default": True, "help": "heed columns line_id and landed_at"},
     "--latest-consent": {"action": "store_true", "help": "let a later pause, revocation or move stop alerts"},
     "--backtest-days": {"type": int, "default": BACKTEST_DAYS, "help": "days held out in the bake-off"},
     "--horizon-days": {"type": int, "default": HORIZON_DAYS, "help": "days to forecast"},
@@ -73,7 +72,7 @@ def _parser() -> ArgumentParser:
         for flag in ("--warehouse", "--database", "--as-of", *flags):
             command.add_argument(flag, **_OPTIONS[flag])
 
-    ingesting = ("--landing", "--multiline", "--latest-consent")
+    ingesting = ("--landing", "--multiline", "--stamps", "--latest-consent")
     add("daily", _daily, *ingesting, "--backtest-days", "--horizon-days", "--frozen", "--live")
     add("ingest", _ingest, *ingesting)
     add("train", _train, "--backtest-days", "--horizon-days")
@@ -107,7 +106,7 @@ def _daily(warehouse: Warehouse, options: Namespace) -> None:
     sending = _sending(options)
     daily_run(
         warehouse.spark,
-        Landing(options.landing, options.multiline),
+        _landing(options),
         warehouse,
         options.as_of,
         sending.dry_run,
@@ -120,7 +119,7 @@ def _daily(warehouse: Warehouse, options: Namespace) -> None:
 
 def _ingest(warehouse: Warehouse, options: Namespace) -> None:
     """Load new CSV files and rebuild the daily series and the active subscriptions."""
-    ingest.ingest_feeds(warehouse, Landing(options.landing, options.multiline), options.as_of, options.latest_consent)
+    ingest.ingest_feeds(warehouse, _landing(options), options.as_of, options.latest_consent)
 
 
 def _train(warehouse: Warehouse, options: Namespace) -> None:
@@ -182,7 +181,7 @@ def _compact(warehouse: Warehouse, _: Namespace) -> None:
 
 def _validate(spark: SparkSession, options: Namespace) -> None:
     """Show files in a landing folder that belong to no feed, or whose columns or lines are faulty."""
-    findings = validate_files(Landing(options.landing).read_files(spark), EXPECTED_COLUMNS)
+    findings = Landing(options.landing).validate(spark)
     findings.where("feed IS NULL OR n_ragged + size(missing_columns) + size(extra_columns) > 0").show(truncate=False)
 
 
@@ -196,6 +195,10 @@ def _query(spark: SparkSession, options: Namespace) -> None:
         result.show()
 
 
+def _landing(options: Namespace) -> Landing:
+    return Landing(options.landing, options.multiline, options.stamps)
+
+
 def _sending(options: Namespace) -> delivery.Sending:
     if not options.live:
         return delivery.DRY_RUN

@@ -6,16 +6,20 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from wardcast.operators.feed_files import bind_fields, has_open_quote, headers_of_lines, rejoin_quoted_lines
-from wardcast.session import held, task_count
-from wardcast.sources.feeds import Feed
+from wardcast.functions.csv import ends_in_quotes
+from wardcast.operators.feed_files import bind_fields, headers_of_lines, rejoin_quoted_lines, validate_lines
+from wardcast.session import cut_lineage, held, task_count
+from wardcast.sources.feeds import EXPECTED_COLUMNS, Feed
 from wardcast.sources.folders import Folders
 
 _STAMPS = ("line_id", "landed_at")
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# Hadoop's usual local file system looks for a checksum file beside each file, and fails at that if the name has a ':'.
+_WITHOUT_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 
 @dataclass(frozen=True)
@@ -23,43 +27,63 @@ class Landing:
     """A landing folder, and what is known about how its files are written."""
 
     folder: str
-    # Quoted fields may hold line breaks. Leave it off for senders whose stray quotes could swallow the lines between.
-    multiline: bool = False
-    # Lines carry their own `line_id` and `landed_at`, as when an upstream system relays them.
-    stamped_lines: bool = False
+    # Quoted fields may hold line breaks. Switched off, every line is a record.
+    multiline: bool = True
+    # Columns named `line_id` and `landed_at` say in which order lines arrived, as when an upstream system relays them.
+    stamped_lines: bool = True
     # One `file_name` and `landed_at` per file. Without it, a file landed when it was last modified.
     manifest: DataFrame | None = None
     # A backlog is worked off in batches of about this size, oldest files first.
     bytes_per_batch: int = 1 << 40
 
-    def read_files(self, spark: SparkSession) -> DataFrame:
-        """The non-empty files as `file_name`, `landed_at` and `body`, for diagnosis. Each must fit in one row."""
-        whole = _with_origin(spark.read.text(self.folder, wholetext=True))
-        return whole.select(F.col("source_file").alias("file_name"), "landed_at", F.col("line").alias("body"))
+    def validate(self, spark: SparkSession) -> DataFrame:
+        """The findings of `validate_files` for every non-empty file. Those of no feed are listed but not read."""
+        names = self._load(spark, spark.read.format("binaryFile"), "*").select(_file_name().alias("source_file"))
+        lines = self._lines(spark, spark.read, f"{{{','.join(EXPECTED_COLUMNS)}}}*.csv")
+        with self._records(lines) as records:
+            return validate_lines(names, records, EXPECTED_COLUMNS)
 
     def stream_lines(self, spark: SparkSession, feed: Feed) -> DataFrame:
         """The lines of each of the feed's files, once, however old its modification time."""
-        if not Folders(spark, self.folder).exists(self.folder):
-            raise FileNotFoundError(f"There is no landing folder {self.folder}")
         # Left unset, Spark looks up each file of a batch in a task of its own, which takes longer than reading them.
         if spark.conf.get(_LISTING_TASKS, None) is None:
             spark.conf.set(_LISTING_TASKS, task_count(spark))
         reader = spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=self.bytes_per_batch)
-        # Without `recursiveFileLookup`, one name with a glob character, like 'a [1].csv', makes Spark read all other
-        # files of its batch twice. The pattern still keeps subfolders out.
-        pattern = f"{self.folder}/{feed.file_prefix}*.csv"
-        return _with_origin(reader.text(pattern, lineSep="\n", recursiveFileLookup=True))
+        return self._lines(spark, reader, f"{feed.file_prefix}*.csv")
 
     @contextmanager
     def unpack(self, batch: DataFrame, feed: Feed) -> Iterator[tuple[DataFrame, DataFrame]]:
         """Split a batch of `stream_lines` into the files' headers and the raw rows, reading the files once."""
-        position = F.struct("split_start", F.monotonically_increasing_id().alias("row"))
-        with held(batch.withColumn("position", position).drop("split_start")) as lines:
-            if self.multiline and lines.where(has_open_quote()).count():
-                lines = rejoin_quoted_lines(lines)
+        with self._records(batch) as lines:
             with held(self._dated(headers_of_lines(lines)).withColumn("feed", F.lit(feed.file_prefix))) as headers:
                 yield headers, self._raw_rows(lines, headers, feed)
 
+    def _lines(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader, pattern: str) -> DataFrame:
+        return self._load(spark, reader.format("text").option("lineSep", "\n"), pattern).select(
+            _file_name().alias("source_file"),
+            F.col("_metadata.file_modification_time").alias("landed_at"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.col("value").alias("line"),
+        )
+
+    def _load(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader, pattern: str) -> DataFrame:
+        """The files directly in the folder whose names match. A pattern in the path would fail at any name with ':'."""
+        folders = Folders(spark, self.folder)
+        if not folders.exists(self.folder):
+            raise FileNotFoundError(f"There is no landing folder {self.folder}")
+        # Without `recursiveFileLookup`, one name with a glob character, like 'a [1].csv', makes Spark read all other
+        # files of its batch twice. Files in subfolders are therefore listed, but they are never opened.
+        files = reader.load(self.folder, pathGlobFilter=pattern, recursiveFileLookup=True, **_WITHOUT_CHECKSUMS)
+        depth = len([part for part in folders.root.split("/") if part]) + 1
+        return files.where(F.regexp_count("_metadata.file_path", F.lit("[^/]+")) == depth)
+
+    @contextmanager
+    def _records(self, lines: DataFrame) -> Iterator[DataFrame]:
+        position = F.struct("split_start", F.monotonically_increasing_id().alias("row"))
+        with held(lines.withColumn("position", position).drop("split_start")) as placed:
+            is_broken = self.multiline and placed.where(ends_in_quotes(F.col("line"))).count()
+            yield cut_lineage(rejoin_quoted_lines(placed)) if is_broken else placed
+
     def _dated(self, headers: DataFrame) -> DataFrame:
         if self.manifest is None:
             return headers
@@ -71,11 +95,11 @@ class Landing:
         names, landed_at = feed.fields, F.col("landed_at")
         line_id = _place_in_file(F.col("position")) if feed.holds_changes else F.lit(None)
         if self.stamped_lines:
-            names, line_id = names + _STAMPS, F.col("fields.line_id")
+            names, line_id = names + _STAMPS, F.coalesce(F.col("fields.line_id").try_cast("bigint"), line_id)
             landed_at = F.coalesce(F.col("fields.landed_at").try_cast("timestamp"), landed_at)
         return bind_fields(lines, headers, names).select(
             *[f"fields.{name}" for name in feed.fields],
-            line_id.try_cast("bigint").alias("line_id"),
+            line_id.cast("bigint").alias("line_id"),
             "source_file",
             landed_at.alias("landed_at"),
         )
@@ -86,13 +110,7 @@ def _place_in_file(position: Column) -> Column:
     return F.shiftleft(F.shiftright(position["split_start"], 10), 31) + position["row"] % (1 << 31)
 
 
-def _with_origin(text: DataFrame) -> DataFrame:
+def _file_name() -> Column:
     # Spark reports file names percent-encoded, but leaves '+' as it is.
     encoded = F.col("_metadata.file_name")
-    name = F.when(encoded.contains("%"), F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))).otherwise(encoded)
-    return text.select(
-        name.alias("source_file"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line"),
-    )
+    return F.when(encoded.contains("%"), F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))).otherwise(encoded)
