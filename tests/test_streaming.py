@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_same_rows, run_sql, stopped_at
+from wardcast import cli
 from wardcast.queries import alerts as alert_queries
 from wardcast.queries.bands import BAND_FORECASTS_SQL
 from wardcast.queries.deliveries import DELIVERY_STATE_SQL, RECEIPTS_PER_MINUTE_SQL, WARD_DELIVERIES_SQL
@@ -79,6 +80,17 @@ def test_delivery_throughput(warehouse, source, sql):
     assert_same_rows(warehouse.read(tables.RECEIPTS_PER_MINUTE), sql(RECEIPTS_PER_MINUTE_SQL))
 
 
+def test_compaction_between_two_runs_of_a_stream_changes_no_count(spark, exports, sql):
+    export = Export(spark, exports["odd"])
+    warehouse = export.sandbox()
+    for half in ("hash(audit_id) < 0", "hash(audit_id) >= 0"):
+        warehouse.append(tables.DELIVERY_AUDIT, export.receipts().where(half))
+    for _ in range(2):
+        deliveries.stream_delivery_throughput(warehouse, warehouse.read_stream(tables.DELIVERY_AUDIT)).awaitTermination()
+        cli.main(["compact", "--warehouse", warehouse.root])
+    assert_same_rows(warehouse.read(tables.RECEIPTS_PER_MINUTE), sql(RECEIPTS_PER_MINUTE_SQL))
+
+
 def test_delivery_state(warehouse, source, sql):
     play(tables.DELIVERY_STATE, partial(deliveries.stream_delivery_state, warehouse), source("delivery_receipts"))
     assert_same_rows(warehouse.read(tables.DELIVERY_STATE), sql(DELIVERY_STATE_SQL))

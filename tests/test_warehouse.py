@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, stopped_at, tuples
+from wardcast.plans.maintenance import compact
 from wardcast.session import scratch_folder
 from wardcast.sources.tables import Table
 from wardcast.sources.warehouse import SchemaMismatch, Warehouse
@@ -92,15 +93,21 @@ def test_only_missing_keys_are_inserted(warehouse, rows):
 def test_upserts_commute_and_compaction_changes_nothing(warehouse, rows):
     newer, older = rows(("a", 5), (None, 2)), rows(("a", 1), ("b", 1), (None, 1))
     for load in (newer, older, newer):
-        warehouse.upsert(CURRENT, load)
-    assert tuples(warehouse.read(CURRENT)) == tuples(warehouse.compact(CURRENT)) == [(None, 2), ("a", 5), ("b", 1)]
+        warehouse.append(CURRENT, load)
+    assert tuples(warehouse.read(CURRENT)) == tuples(compact(warehouse, CURRENT)) == [(None, 2), ("a", 5), ("b", 1)]
 
 
-def test_compaction_remembers_named_loads(warehouse, rows):
-    warehouse.append(LOG, rows(("a", 1)), "monday")
-    warehouse.compact(LOG)
-    warehouse.append(LOG, rows(("a", 1)), "monday")
-    assert tuples(warehouse.read(LOG)) == [("a", 1)]
+def test_a_table_that_streams_can_read_is_not_compacted(warehouse):
+    with pytest.raises(ValueError, match="supersedes no rows"):
+        compact(warehouse, LOG)
+
+
+def test_a_job_removes_its_own_old_versions_but_none_that_it_found(spark, warehouse, rows):
+    Warehouse(spark, warehouse.root).replace(SNAPSHOT, rows(("found", 0)))
+    for n in range(5):
+        warehouse.replace(SNAPSHOT, rows(("own", n)))
+    assert [folder.rpartition("/")[2] for folder in warehouse.superseded_folders(SNAPSHOT)] == ["v1", "v5"]
+    assert tuples(warehouse.read(SNAPSHOT)) == [("own", 4)]
 
 
 @pytest.mark.parametrize("write", [Warehouse.replace, Warehouse.append])

@@ -174,9 +174,9 @@ def _redact(warehouse: Warehouse, _: Namespace) -> None:
 
 
 def _compact(warehouse: Warehouse, _: Namespace) -> None:
-    """Rewrite the tables that have grown by many small loads. Stop the streams first."""
+    """Rewrite the upserted tables without their superseded rows. Stop the streams that write them first."""
     for table in tables.COMPACTABLE:
-        warehouse.compact(table)
+        maintenance.compact(warehouse, table)
 
 
 def _validate(spark: SparkSession, options: Namespace) -> None:

@@ -1,4 +1,4 @@
-"""Occasional jobs: freezing champions, archiving runs and publishing the ledger for its audiences."""
+"""Occasional jobs: freezing champions, archiving runs, compacting and publishing the ledger for its audiences."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from wardcast.functions.clock import months_before
 from wardcast.operators.alerts import redact_contacts
 from wardcast.session import side_by_side
 from wardcast.sources import tables
+from wardcast.sources.tables import Table
 from wardcast.sources.warehouse import Warehouse
 
 
@@ -32,6 +33,13 @@ def archive_runs(warehouse: Warehouse, as_of: datetime, months: int = 6) -> None
         warehouse.replace(tables.MODEL_RUNS, log.where(~is_old))
 
 
+def compact(warehouse: Warehouse, table: Table) -> DataFrame:
+    """Rewrite an upserted table without its superseded rows."""
+    if not table.newest_by:
+        raise ValueError(f"{table.name} supersedes no rows, and a stream that reads it would take rewritten ones as new")
+    return warehouse.replace(table, warehouse.read(table))
+
+
 def publish_for_audiences(warehouse: Warehouse, ledger: DataFrame) -> list[DataFrame]:
     """Replace the alert service's and the analysts' copy of the ledger. Separate tables can be granted separately."""
     copies = [

@@ -6,13 +6,14 @@ from pyspark.sql import SparkSession
 
 
 class Folders:
-    """The file system that holds `root`. It offers no way to delete."""
+    """The file system that holds `root`. It can delete only what it has itself published."""
 
     def __init__(self, spark: SparkSession, root: str):
         context = spark.sparkContext
         self._path = context._jvm.org.apache.hadoop.fs.Path
         self._files = self._path(root).getFileSystem(context._jsc.hadoopConfiguration())
         self.root: str = self._files.makeQualified(self._path(root)).toString()
+        self._published: set[str] = set()
 
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
@@ -31,6 +32,14 @@ class Folders:
         """Give a finished folder its final name."""
         if self.exists(target) or not self._files.rename(self._path(draft), self._path(target)):
             raise OSError(f"Could not publish {draft} as {target}; is another job writing to the same table?")
+        self._published.add(target)
+
+    def withdraw(self, target: str) -> None:
+        """Delete a folder that this object has published."""
+        if target not in self._published:
+            raise ValueError(f"{target} was not written by this job")
+        self._published.remove(target)
+        self._files.delete(self._path(target), True)
 
     def read_text(self, path: str) -> str:
         stream = self._files.open(self._path(path))

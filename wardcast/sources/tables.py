@@ -28,9 +28,9 @@ class Table:
     partition_by: tuple[str, ...] = ()
     # Buckets the table by the first column, and sorts each bucket by all. Only for tables that aren't incremental.
     cluster_by: tuple[str, ...] = ()
-    # Identifies a row for `insert_missing` and `upsert`.
+    # Identifies a row for `insert_missing` and `newest_by`.
     key: tuple[str, ...] = ()
-    # Of the upserted rows with one key, the table shows the highest by these columns.
+    # Makes every append an upsert: of the rows with one key, the table shows the highest by these columns.
     newest_by: tuple[str, ...] = ()
 
     @cached_property
@@ -280,24 +280,8 @@ PAIRING_HISTORY = replace(
     partition_by=("is_receipt",),
 )
 
-# The tables that grow load by load and that no stream of the service reads, so that they can be rewritten.
-COMPACTABLE = (
-    SILVER_READINGS,
-    SILVER_RESIDENTS,
-    SILVER_SUBSCRIPTIONS,
-    RULE_COUNTS,
-    CURRENT_RESIDENTS,
-    CURRENT_SUBSCRIPTIONS,
-    MODEL_RUNS,
-    MODEL_VERSIONS,
-    BANDED_FORECASTS,
-    ALERT_LEDGER,
-    DELIVERY_AUDIT,
-    DELIVERY_STATE,
-    RECEIPTS_PER_MINUTE,
-    WARD_DELIVERIES,
-    PAIRING_HISTORY,
-)
+# The tables in which later rows supersede earlier ones. No stream can read them, so they alone may be rewritten.
+COMPACTABLE = (CURRENT_RESIDENTS, CURRENT_SUBSCRIPTIONS, DELIVERY_STATE, RECEIPTS_PER_MINUTE)
 
 # The datasets of the operations dashboard
 

@@ -5,9 +5,9 @@ Every write goes to a hidden draft folder, which is renamed when it is complete:
     <root>/<table>/v<n>/            one version; `replace` adds the next, and the highest is the table
     <root>/<table>/v<n>/load=<id>/  one `append` to an incremental table
 
-Readers therefore see a write entirely or not at all, and a DataFrame keeps showing the state it was read in. Nothing
-is ever deleted. Like streaming checkpoints, this needs a file system with atomic renames, and one job at a time
-writing to a table.
+Readers therefore see a write entirely or not at all. Like streaming checkpoints, this needs a file system with atomic
+renames, and one job at a time writing to a table. A job removes the versions that it has itself written and outdated,
+but never what it found there: `superseded_folders` lists that for the owner of the warehouse.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ import logging
 import re
 import threading
 import uuid
-from collections.abc import Iterable
+from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -32,6 +32,8 @@ _log = logging.getLogger(__name__)
 
 _DESCRIPTION = "_table.json"
 _UNNAMED = "unnamed"
+# The current version, and the one before it for readers that are still at work.
+KEPT_VERSIONS = 2
 
 
 class SchemaMismatch(ValueError):
@@ -50,6 +52,7 @@ class Warehouse:
         self._catalog = Catalog(spark, database or private, f"{self.root}/_catalog")
         self._lists_all_tables = database is not None
         self._lock = threading.RLock()
+        self._own_versions: dict[str, list[str]] = defaultdict(list)
 
     def checkpoint_folder(self, stream: str) -> str:
         """Where a stream that writes to this warehouse keeps its progress."""
@@ -91,9 +94,11 @@ class Warehouse:
         """Add `rows`, and return what was added, as stored. A named load is added once, however often it is offered."""
         if not table.incremental:
             raise ValueError(f"{table.name} can only be replaced")
-        if load is not None and self._has_load(table, load):
-            return table.project(rows).limit(0)
+        if load is not None and (not re.fullmatch(r"[\w.-]+", load) or load.startswith(_UNNAMED)):
+            raise ValueError(f"{load!r} is no load name: use letters, digits, '_', '.' and '-', but not {_UNNAMED!r}")
         target = f"{self.ensure(table)}/{LOAD_COLUMN}={load or f'{_UNNAMED}-{uuid.uuid4().hex}'}"
+        if self._folders.exists(target):
+            return table.project(rows).limit(0)
         draft = self._draft_folder(table)
         self._write(table, rows, draft)
         self._publish(table, draft, target)
@@ -108,21 +113,6 @@ class Warehouse:
         stored_keys = (stored if among is None else stored.where(among)).select(key).distinct()
         return self.append(table, rows.join(stored_keys, key, "left_anti").dropDuplicates(key))
 
-    def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Insert new keys and supersede older rows, at a cost that depends on `rows` and not on the table."""
-        if not table.newest_by:
-            raise ValueError(f"{table.name} has no order in which rows supersede each other")
-        self.append(table, rows)
-
-    def compact(self, table: Table) -> DataFrame:
-        """Rewrite a table that has grown by many small loads or superseded rows. Not for one that a stream reads."""
-        loads = [name.partition("=")[2] for name in self._folders.names(self.ensure(table)) if "=" in name]
-        if len(loads) > 1:
-            named = [load for load in loads if not load.startswith(_UNNAMED)]
-            rows = self.read(table).hint("rebalance", *table.partition_by)
-            self._add_version(table, rows, self.describe(table)["compacted_loads"] + named)
-        return self.read(table)
-
     def _versions(self, table: Table) -> list[int]:
         names = self._folders.names(f"{self.root}/{table.name}")
         return sorted(int(name[1:]) for name in names if re.fullmatch(r"v\d+", name))
@@ -130,19 +120,13 @@ class Warehouse:
     def _folder(self, table: Table, version: int) -> str:
         return f"{self.root}/{table.name}/v{version}"
 
-    def _has_load(self, table: Table, load: str) -> bool:
-        if not re.fullmatch(r"[\w.-]+", load) or load.startswith(_UNNAMED):
-            raise ValueError(f"{load!r} is no load name: use letters, digits, '_', '.' and '-', but not {_UNNAMED!r}")
-        has_folder = self._folders.exists(f"{self.ensure(table)}/{LOAD_COLUMN}={load}")
-        return has_folder or load in self.describe(table)["compacted_loads"]
-
     def _draft_folder(self, table: Table) -> str:
         return f"{self.root}/{table.name}/_drafts/{uuid.uuid4().hex}"
 
     def _scan(self, table: Table, folder: str) -> DataFrame:
         return table.project(self.spark.read.schema(table.columns).parquet(folder))
 
-    def _add_version(self, table: Table, rows: DataFrame | None, compacted_loads: Iterable[str] = ()) -> str:
+    def _add_version(self, table: Table, rows: DataFrame | None) -> str:
         draft, buckets = self._draft_folder(table), task_count(self.spark) if table.cluster_by else None
         if rows is not None:
             self._write(table, rows, f"{draft}/{LOAD_COLUMN}={_UNNAMED}" if table.incremental else draft, buckets)
@@ -151,11 +135,14 @@ class Warehouse:
             "properties": dict(table.properties),
             "schema": table.schema.jsonValue(),
             "buckets": buckets,
-            "compacted_loads": list(compacted_loads),
         }
         self._folders.write_text(f"{draft}/{_DESCRIPTION}", json.dumps(description))
         target = self._folder(table, max(self._versions(table), default=0) + 1)
         self._publish(table, draft, target)
+        own = self._own_versions[table.name]
+        own.append(target)
+        if len(own) > KEPT_VERSIONS:
+            self._folders.withdraw(own.pop(0))
         return target
 
     def _write(self, table: Table, rows: DataFrame, folder: str, buckets: int | None = None) -> None:
