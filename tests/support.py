@@ -13,6 +13,7 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -98,6 +99,22 @@ def stopped_at(table: Table, after_write: bool) -> Iterator[None]:
         yield
 
 
+def rows_moved(spark: SparkSession, action: Callable[[], object]) -> tuple[int, int]:
+    """How many rows the stages of an action read from storage, and how many they shuffle."""
+    context = spark.sparkContext
+
+    def next_stage() -> int:
+        return context.parallelize([0], 1).map(lambda _: TaskContext.get().stageId()).first()
+
+    first = next_stage() + 1
+    action()
+    numbers = range(first, next_stage())
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = [store.lastStageAttempt(number) for number in numbers if tracker.getStageInfo(number)]
+    return sum(stage.inputRecords() for stage in stages), sum(stage.shuffleWriteRecords() for stage in stages)
+
+
 def _order(value: object) -> tuple:
     if value is None:
         return (0,)

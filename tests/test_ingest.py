@@ -141,9 +141,9 @@ def test_later_files_only_add_columns_to_the_stored_schema(warehouse, landing):
     assert columns == [(1, "ward_id"), (2, "pm25_ugm3"), (3, "site"), (4, "note")]
 
 
-@pytest.mark.parametrize("small_batch", [100, 0])
-def test_first_arrival_stays_and_a_late_new_day_is_added(warehouse, landing, monkeypatch, small_batch):
-    monkeypatch.setattr("wardcast.streaming.feeds._SMALL_BATCH_LINES", small_batch)
+@pytest.mark.parametrize("filter_words", [1 << 22, 1])
+def test_first_arrival_stays_and_a_late_new_day_is_added(warehouse, landing, monkeypatch, filter_words):
+    monkeypatch.setattr("wardcast.operators.skew._FILTER_WORDS", filter_words)
     land(landing, "*_b.csv", HEADER + "A,2026-01-10,9\nA,2026-01-10,\nA,2026-01-10,8", at="2026-01-11")
     land(landing, "*_a.csv", HEADER + "A,2026-01-10,1", at="2026-01-12")
     load_feed(warehouse, landing, AS_OF, READINGS)

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, panel, tuples, utc
+from tests.support import assert_same_rows, frame, panel, rows_moved, tuples, utc
 from wardcast.models import STANDARD_FAMILIES
 from wardcast.operators import dashboard, skew
 from wardcast.operators.backtest import bakeoff
@@ -18,6 +18,10 @@ from wardcast.operators.keyed import best_per_key
 from wardcast.queries import AS_OF
 from wardcast.queries.directory import QUERIES
 from wardcast.sources import tables
+from wardcast.sources.feeds import READINGS
+from wardcast.sources.warehouse import Warehouse
+from wardcast.streaming.deliveries import stream_ward_deliveries
+from wardcast.streaming.feeds import new_ward_days
 
 
 def final_plan(rows: DataFrame) -> str:
@@ -186,3 +190,34 @@ def test_bakeoff_on_the_stored_series_does_not_shuffle_it(spark, warehouse):
     series = panel(spark, {"A": range(40)}).selectExpr("*", "'' AS ward_name", "y AS no2", "y AS o3")
     plan = final_plan(bakeoff(warehouse.replace(tables.DAILY_SERIES, series), STANDARD_FAMILIES))
     assert "Exchange hashpartitioning" not in plan
+
+
+def test_one_very_late_line_reads_only_its_own_day(spark, warehouse):
+    days = [date(2025, 1, 1) + timedelta(day) for day in range(20)]
+    stored = [{"ward_id": f"W{ward}", "reading_date": day} for ward in range(100) for day in days]
+    warehouse.append(READINGS.silver, frame(spark, READINGS.silver.columns, stored))
+    lines = [{"ward_id": "W1", "reading_date": day} for day in ("2025-01-02", "2025-01-21")]
+    batch = READINGS.parse(frame(spark, READINGS.bronze.columns, lines))
+    read, shuffled = rows_moved(spark, lambda: new_ward_days(warehouse, batch).collect())
+    assert read == 100 and shuffled < 20
+    assert tuples(new_ward_days(warehouse, batch), "reading_date") == [(date(2025, 1, 21),)]
+
+
+def test_ten_times_the_history_does_not_raise_what_a_batch_of_receipts_shuffles(big, tmp_path):
+    receipts = big.range(100).selectExpr("STRING(id) AS audit_id", "STRING(id) AS alert_key")
+    receipts.write.parquet(str(tmp_path / "receipts"))
+    (tmp_path / "alerts").mkdir()
+    streams = [
+        big.readStream.schema(table.columns).parquet(str(tmp_path / name))
+        for table, name in ((tables.DELIVERY_AUDIT, "receipts"), (tables.ALERT_LEDGER, "alerts"))
+    ]
+
+    def shuffled_beside(history: int) -> int:
+        warehouse = Warehouse(big, str(tmp_path / str(history)))
+        waiting = [{"alert_key": str(key), "is_receipt": False} for key in range(history)]
+        warehouse.append(tables.PAIRING_HISTORY, frame(big, tables.PAIRING_HISTORY.columns, waiting))
+        _, shuffled = rows_moved(big, lambda: stream_ward_deliveries(warehouse, *streams).awaitTermination())
+        assert warehouse.read(tables.WARD_DELIVERIES).count() == 100
+        return shuffled
+
+    assert shuffled_beside(50_000) <= shuffled_beside(5000) + 10 < 1000

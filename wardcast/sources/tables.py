@@ -76,6 +76,7 @@ SILVER_READINGS = Table(
     landed_at timestamp, source_file string, ingested_at timestamp""",
     _SILVER,
     incremental=True,
+    partition_by=("reading_date",),
     key=("ward_id", "reading_date"),
 )
 SILVER_RESIDENTS = Table(

@@ -21,6 +21,7 @@ import uuid
 from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from wardcast.operators.keyed import last_per_key
 from wardcast.session import task_count
@@ -83,7 +84,10 @@ class Warehouse:
         """The rows of an incremental table, as they are appended."""
         if not table.incremental or table.newest_by:
             raise ValueError(f"{table.name} is not append-only")
-        return table.project(self.spark.readStream.schema(table.stored_columns).parquet(self.ensure(table)))
+        # Spark puts partition columns last once it finds them, so a stream on a still empty table has to expect that.
+        stored, partitions = StructType.fromDDL(table.stored_columns), [LOAD_COLUMN, *table.partition_by]
+        in_order = [field for field in stored if field.name not in partitions] + [stored[name] for name in partitions]
+        return table.project(self.spark.readStream.schema(StructType(in_order)).parquet(self.ensure(table)))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as stored. They may be derived from the table itself."""
@@ -155,8 +159,11 @@ class Warehouse:
             writer = rows.repartition(buckets, first).write.bucketBy(buckets, first).sortBy(*table.cluster_by)
             writer.saveAsTable(draft_name, format="parquet", path=folder)
             self._catalog.forget(draft_name)
+        elif table.partition_by:
+            # Otherwise every task would write a file for every partition. Large partitions are split again.
+            rows.hint("rebalance", *table.partition_by).write.parquet(folder, partitionBy=list(table.partition_by))
         else:
-            rows.write.parquet(folder, partitionBy=list(table.partition_by))
+            rows.write.parquet(folder)
 
     def _publish(self, table: Table, draft: str, target: str) -> None:
         self._folders.publish(draft, target)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardcast.operators.receipts import ALERT_FACTS, RECEIPT_FACTS, delivery_state, receipts_per_minute, ward_deliveries
+from wardcast.operators.skew import maybe_matching
 from wardcast.session import held
 from wardcast.sources import tables
 from wardcast.sources.warehouse import Warehouse
@@ -35,15 +36,15 @@ def stream_ward_deliveries(
 
     A row waits for partners for ever, so a stream-stream join would have to hold both whole histories as state, with
     all rows of a hot key in one partition. Here they wait in a table, and each batch makes the pairs in which it has
-    a part by batch joins, which adaptive execution can balance. The price is a scan of that table per batch.
+    a part. The table is filtered by the batch's keys where it lies, so a batch shuffles only itself and its partners.
     """
     arrivals = receipts.select("audit_id", "alert_key", *RECEIPT_FACTS, F.lit(True).alias("is_receipt")).unionByName(
         alerts.select("alert_key", *ALERT_FACTS, F.lit(False).alias("is_receipt")), allowMissingColumns=True
     )
 
     def store(batch: DataFrame, load: str) -> None:
-        earlier, is_receipt = warehouse.read(tables.PAIRING_HISTORY), F.col("is_receipt")
-        with held(batch) as new:
+        history, is_receipt = warehouse.read(tables.PAIRING_HISTORY), F.col("is_receipt")
+        with held(batch) as new, held(maybe_matching(history, new, ["alert_key"])) as earlier:
             of_new_receipts = ward_deliveries(new.where(is_receipt), earlier.unionByName(new).where(~is_receipt))
             of_earlier_receipts = ward_deliveries(earlier.where(is_receipt), new.where(~is_receipt))
             # The pairs go first: once the batch is in the history, a replay would take it for an earlier one.
