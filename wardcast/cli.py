@@ -129,7 +129,7 @@ def _train(warehouse: Warehouse, options: Namespace) -> None:
 
 def _score(warehouse: Warehouse, options: Namespace) -> None:
     """Forecast with the champions, record new alerts and compose their messages."""
-    series, active = warehouse.read(tables.DAILY_SERIES), warehouse.read(tables.ACTIVE_SUBSCRIPTIONS)
+    series, active = warehouse.read(tables.DAILY_SERIES), scoring.stored_recipients(warehouse)
     champions = scoring.stored_champions(warehouse, options.frozen)
     scoring.score_and_alert(
         warehouse, series, champions, active, options.as_of, _sending(options), horizon=options.horizon_days
@@ -137,7 +137,7 @@ def _score(warehouse: Warehouse, options: Namespace) -> None:
 
 
 def _dispatch(warehouse: Warehouse, options: Namespace) -> None:
-    """Send the alerts that have no receipt or are due for a retry."""
+    """Send the alerts that were never sent or are due for a retry."""
     delivery.dispatch_due(warehouse, options.as_of, _sending(options))
 
 
@@ -154,7 +154,7 @@ def _dashboard(warehouse: Warehouse, options: Namespace) -> None:
 
 def _backfill(warehouse: Warehouse, options: Namespace) -> None:
     """Record the baseline alerts of missed daily runs, without sending them."""
-    readings, active = warehouse.read(tables.SILVER_READINGS), warehouse.read(tables.ACTIVE_SUBSCRIPTIONS)
+    readings, active = warehouse.read(tables.SILVER_READINGS), scoring.stored_recipients(warehouse)
     scoring.backfill_alerts(warehouse, readings, active, options.first_run, run_date(options.as_of))
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.functions.clock import instant, run_date
@@ -59,17 +59,28 @@ def dispatch_queue(
     )
 
 
-def due_alerts(ledger: DataFrame, receipts: DataFrame, as_of: datetime) -> DataFrame:
-    """The ledger rows that `dispatch_queue` says to send or retry now, unless the day that they warn of has passed."""
-    current = ledger.where(F.col("forecast_date") >= run_date(as_of))
-    return lookup_join(current, dispatch_queue(ledger, receipts, as_of).where("is_due"), ALERT_KEY, "left_semi")
+def unsent_alerts(alerts: DataFrame, log: DataFrame) -> DataFrame:
+    """One row for each alert that the dispatch `log` doesn't show as sent."""
+    return one_row_per_alert(alerts).join(_last_sent(log), ALERT_KEY, "left_anti")
 
 
-def assign_batches(alerts: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
-    """One row per alert key, with a `batch_no` counted from 1. Only the last batch may be smaller than `size`."""
+def due_alerts(ledger: DataFrame, receipts: DataFrame, log: DataFrame, as_of: datetime) -> DataFrame:
+    """One row for each alert that `dispatch_queue` says is due and that hasn't been sent since, unless its day is past."""
+    due = dispatch_queue(ledger, receipts, as_of).where("is_due").join(_last_sent(log), ALERT_KEY, "left")
+    is_retry = (F.col("queue_state") == "retry") & (F.col("last_sent_at") < F.col("due_at"))
+    current = one_row_per_alert(ledger.where(F.col("forecast_date") >= run_date(as_of)))
+    return current.join(due.where(F.isnull("last_sent_at") | is_retry), ALERT_KEY, "left_semi")
+
+
+def one_row_per_alert(alerts: DataFrame) -> DataFrame:
+    """Of the ledger rows that share a key, always the same one, with a phone if any has one."""
     preference = [F.asc_nulls_last(name) for name in ("phone_e164", *alerts.drop("alert_key", "phone_e164").columns)]
-    numbered = with_row_number(best_per_key(alerts, ALERT_KEY, preference), "number")
-    return numbered.withColumn("batch_no", F.ceil(F.col("number") / size)).drop("number")
+    return best_per_key(alerts, ALERT_KEY, preference)
+
+
+def assign_batches(alerts: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
+    """Add a `batch_no` counted from 1. Only the last batch may be smaller than `size`."""
+    return with_row_number(alerts, "number").withColumn("batch_no", F.ceil(F.col("number") / size)).drop("number")
 
 
 def compose_envelopes(alerts: DataFrame, size: int = BATCH_SIZE, wording: Wording = STANDARD_WORDING) -> DataFrame:
@@ -82,3 +93,19 @@ def compose_envelopes(alerts: DataFrame, size: int = BATCH_SIZE, wording: Wordin
             envelope(F.sort_array(F.collect_list(message(wording)))).alias("envelope"),
         )
     )
+
+
+def logged_messages(answers: DataFrame, dispatched_at: Column) -> DataFrame:
+    """One row of the dispatch log per message, from envelopes with their `response_status` and `error`."""
+    payloads = F.from_json("envelope", "alerts array<string>")["alerts"]
+    return answers.withColumn("payload", F.explode(payloads)).drop("envelope").withColumns(
+        {
+            "alert_key": F.get_json_object("payload", "$.alert_key"),
+            "dispatched_at": dispatched_at,
+            "is_sent": F.isnull("error"),
+        }
+    )
+
+
+def _last_sent(log: DataFrame) -> DataFrame:
+    return log.where("is_sent").groupBy(ALERT_KEY).agg(F.max("dispatched_at").alias("last_sent_at"))

@@ -38,6 +38,15 @@ def counted_subscriptions(subscriptions: DataFrame, residents: DataFrame) -> Dat
     return _contact_sheet(lookup_join(active_only(subscriptions), contacts, _LINK), "copies")
 
 
+def at_latest_contact(active: DataFrame, residents: DataFrame) -> DataFrame:
+    """The active rows whose phone and language are those of the latest register line of their resident and ward."""
+    latest = last_per_key(residents, _LINK, ARRIVAL_ORDER).select(
+        *_LINK, F.array("phone_e164", "preferred_language").alias("latest")
+    )
+    is_latest = F.array("phone_e164_raw", "preferred_language") == F.col("latest")
+    return lookup_join(active, latest, _LINK).where(is_latest).select(active.columns)
+
+
 def current_residents(residents: DataFrame) -> DataFrame:
     """Each resident's latest line."""
     return last_per_key(residents, ["resident_id"], ARRIVAL_ORDER)

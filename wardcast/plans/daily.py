@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardcast.plans.delivery import Sending
 from wardcast.plans.ingest import ingest_feeds
-from wardcast.plans.scoring import score_and_alert, stored_champions
+from wardcast.plans.scoring import score_and_alert, stored_champions, stored_recipients
 from wardcast.plans.training import STANDARD_BAKEOFF, Bakeoff, train_and_compare
 from wardcast.sources import tables
 from wardcast.sources.landing import Landing
@@ -38,7 +38,7 @@ def daily_run(
     warehouse = output if isinstance(output, Warehouse) else Warehouse(spark, output)
 
     ingest_feeds(warehouse, landing, as_of, latest_consent)
-    series, active = warehouse.read(tables.DAILY_SERIES), warehouse.read(tables.ACTIVE_SUBSCRIPTIONS)
+    series, active = warehouse.read(tables.DAILY_SERIES), stored_recipients(warehouse)
     train_and_compare(warehouse, series, as_of, setup)
     champions = stored_champions(warehouse, frozen_champions)
     scored = score_and_alert(warehouse, series, champions, active, as_of, sending, setup.families, setup.horizon_days)

@@ -230,6 +230,14 @@ OUTBOX = Table(
     "The JSON envelopes that the last dispatch composed.",
     "batch_no bigint, batch_size int, envelope string",
 )
+DISPATCH_LOG = Table(
+    "dispatch_log",
+    "Every message that was handed to the webhook, with the answer. Rows are inserted, never changed.",
+    """alert_key string, dispatched_at timestamp, response_status int, batch_no bigint, batch_size int, payload string,
+    is_sent boolean, error string""",
+    _GOLD,
+    incremental=True,
+)
 SERVICE_ALERTS = Table(
     "alerts_for_alert_service",
     "The ledger with phone numbers in plain text. For the alert service only.",
