@@ -13,6 +13,7 @@ import pytest
 from tests.support import assert_same_rows, prefetched, run_sql, tuples
 from wardcast.operators import skew
 from wardcast.queries import AS_OF, alerts, deliveries, forecasts, runs, series, utc_date_sql
+from wardcast.queries.bands import overall_band_sql
 from wardcast.queries.directory import QUERIES
 
 EXPORTS = ("sample", "odd", "empty")
@@ -133,6 +134,39 @@ def test_bakeoff_scores_five_families_and_crowns_the_best(result, sql):
     assert sorted((row["ward_id"], row["model"]) for row in rows if row["is_champion"]) == sorted(best.items())
 
 
+@on_every_export
+def test_each_pollutant_gets_one_champion_and_pm25_the_usual_scores(result):
+    compared = ("ward_id", "model", "smape_backtest", "mae_backtest", "error", "is_champion")
+    scores, usual = result("train_all_pollutants"), tuples(result("train_and_compare"), *compared)
+    assert [row[1:] for row in tuples(scores, "pollutant", *compared) if row[0] == "pm25"] == usual
+    assert len(set(tuples(scores, "run_id"))) == scores.num_rows == 3 * len(usual)
+    best = {}
+    for ward, pollutant, *_, is_champion in tuples(scores, "ward_id", "pollutant", "smape_backtest", "model", "is_champion"):
+        assert is_champion == ((ward, pollutant) not in best)
+        best[ward, pollutant] = True
+
+
+@on_every_export
+def test_all_pollutants_are_banded_together_and_alerted_on(result, sql):
+    days = result("score_all_pollutants")
+    forecasts = "SELECT ward_id, ds, yhat_pm25, yhat_no2, yhat_o3 FROM days"
+    bands = ("ward_id", "ds", "daqi_band", "daqi_label", "driver")
+    banded = sql(overall_band_sql(forecasts, "yhat_pm25", "yhat_no2", "yhat_o3"), days=days)
+    assert tuples(days, *bands) == tuples(banded, *bands)
+
+    for name in ("pm25", "no2", "o3"):
+        baseline = tuples(result("forecast_all_pollutants"), "ward_id", "ds", f"yhat_{name}")
+        for (*day, model), expected in zip(tuples(days, "ward_id", "ds", f"yhat_{name}", f"model_{name}"), baseline, strict=True):
+            assert tuple(day) == expected if model == "seasonal_naive" else abs(day[2]) < INF
+
+    counts = f"""
+        SELECT ward_id, forecast_date, count(DISTINCT alert_key),
+            count(DISTINCT alert_key) FILTER (alert_key NOT IN (SELECT alert_key FROM alert_ledger))
+        FROM ({alerts.fan_out_sql("SELECT *, ds AS issued_on FROM days")}) GROUP BY ALL"""
+    alerted = [day for day in tuples(days, "ward_id", "ds", "n_alerts", "n_new") if day[2] or day[3]]
+    assert alerted == tuples(sql(counts, days=days))
+
+
 @on_every_export
 def test_logged_runs_carry_the_backtest(result, sql):
     expected = sql(f"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -12,14 +13,15 @@ from wardcast.functions.names import CHAMPION_ALIAS, model_uri, registered_name
 from wardcast.functions.parsing import finite
 from wardcast.operators.keyed import first_per_key, last_per_key
 from wardcast.operators.run_log import BAKEOFF
+from wardcast.operators.series import WARD
 from wardcast.operators.skew import lookup_join, with_earlier
 
 _VERSIONS_PER_BLOCK = 4096
 
 
-def pick_champions(scores: DataFrame) -> DataFrame:
-    """Each ward's row with the lowest sMAPE, ties going to the first model name, even if every fit failed."""
-    return first_per_key(scores, ["ward_id"], ["smape_backtest", "model"])
+def pick_champions(scores: DataFrame, keys: Sequence[str] = WARD) -> DataFrame:
+    """Each series' row with the lowest sMAPE, ties going to the first model name, even if every fit failed."""
+    return first_per_key(scores, keys, ["smape_backtest", "model"])
 
 
 def mark_champions(scores: DataFrame, champions: DataFrame) -> DataFrame:
@@ -28,17 +30,17 @@ def mark_champions(scores: DataFrame, champions: DataFrame) -> DataFrame:
     return scores.join(winners, "run_id", "left").fillna(False, ["is_champion"])
 
 
-def next_versions(champions: DataFrame, registry: DataFrame, as_of: datetime) -> DataFrame:
+def next_versions(champions: DataFrame, registry: DataFrame, as_of: datetime, keys: Sequence[str] = WARD) -> DataFrame:
     """A new version for each champion with a real score, unless this very run has registered it already."""
     now = instant(as_of)
-    registered = registry.where(F.col("created_at") == now).select("ward_id", "run_id").distinct()
-    highest = registry.groupBy("ward_id").agg(F.max("version").alias("highest"))
+    registered = registry.where(F.col("created_at") == now).select(*keys, "run_id").distinct()
+    highest = registry.groupBy(*keys).agg(F.max("version").alias("highest"))
     return (
         champions.where(finite(F.col("smape_backtest")).isNotNull())
-        .join(highest, "ward_id", "left")
-        .join(registered, ["ward_id", "run_id"], "left_anti")
+        .join(highest, list(keys), "left")
+        .join(registered, [*keys, "run_id"], "left_anti")
         .select(
-            "ward_id",
+            *keys,
             (F.zeroifnull("highest") + 1).alias("version"),
             "run_id",
             F.col("model").alias("model_family"),
@@ -48,13 +50,14 @@ def next_versions(champions: DataFrame, registry: DataFrame, as_of: datetime) ->
     )
 
 
-def with_names_and_alias(registry: DataFrame) -> DataFrame:
-    """Add each version's name, URI and alias. The alias is derived, so a ward can never have none or two."""
-    highest = registry.groupBy("ward_id").agg(F.max("version").alias("highest"))
-    return lookup_join(registry, highest, ["ward_id"]).select(
+def with_names_and_alias(registry: DataFrame, keys: Sequence[str] = WARD) -> DataFrame:
+    """Add each version's name, URI and alias. The alias is derived, so a series can never have none or two."""
+    highest = registry.groupBy(*keys).agg(F.max("version").alias("highest"))
+    series = F.concat_ws("_", *keys)
+    return lookup_join(registry, highest, keys).select(
         *registry.columns,
-        registered_name(F.col("ward_id")).alias("model_name"),
-        model_uri(F.col("run_id"), F.col("ward_id"), F.col("model_family")).alias("model_uri"),
+        registered_name(series).alias("model_name"),
+        model_uri(F.col("run_id"), series, F.col("model_family")).alias("model_uri"),
         F.when(F.col("version") == F.col("highest"), CHAMPION_ALIAS).alias("model_alias"),
     )
 

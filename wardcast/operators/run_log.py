@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime, time
 from functools import reduce
@@ -17,6 +17,7 @@ from wardcast.functions.names import artifact_name, run_name
 from wardcast.functions.parsing import finite
 from wardcast.models import BASELINE
 from wardcast.operators.keyed import last_per_key
+from wardcast.operators.series import WARD
 from wardcast.operators.skew import with_earlier, with_even_blocks
 
 BAKEOFF = "bakeoff"
@@ -32,16 +33,18 @@ class RunTags:
     run_purpose: str = BAKEOFF
 
 
-def run_records(fits: DataFrame, as_of: datetime, tags: RunTags, horizon_days: int, backtest_days: int) -> DataFrame:
+def run_records(
+    fits: DataFrame, as_of: datetime, tags: RunTags, horizon_days: int, backtest_days: int, keys: Sequence[str] = WARD
+) -> DataFrame:
     """One log record for each row of a bake-off.
 
     `run_id` is a hash of the record, so a restarted job recognises the fits that it has already logged.
     """
-    ward, model, succeeded = F.col("ward_id"), F.col("model"), F.col("error").isNull()
+    series, model, succeeded = F.concat_ws("_", *keys), F.col("model"), F.col("error").isNull()
     settings = {**asdict(tags), "horizon_days": horizon_days, "backtest_days": backtest_days}
     records = fits.select(
         instant(as_of).alias("start_time"),
-        ward,
+        *keys,
         model,
         *[F.lit(value).alias(name) for name, value in settings.items()],
         F.col("n_train").cast("int"),
@@ -50,17 +53,17 @@ def run_records(fits: DataFrame, as_of: datetime, tags: RunTags, horizon_days: i
         "error",
         F.when(succeeded, F.col("model_state")).alias("model_state"),
         F.when(succeeded, F.col("model_details")).alias("model_details"),
-        run_name(ward, model).alias("run_name"),
-        F.when(succeeded, artifact_name(ward, model)).alias("artifact_name"),
+        run_name(series, model).alias("run_name"),
+        F.when(succeeded, artifact_name(series, model)).alias("artifact_name"),
     )
-    identity = F.struct(F.unix_micros("start_time"), ward, model, *settings, "n_train", F.round("smape", 3))
+    identity = F.struct(F.unix_micros("start_time"), *keys, model, *settings, "n_train", F.round("smape", 3))
     return records.withColumn("run_id", F.md5(F.to_json(identity)))
 
 
-def run_scores(runs: DataFrame) -> DataFrame:
+def run_scores(runs: DataFrame, keys: Sequence[str] = WARD) -> DataFrame:
     """Logged runs as comparable scores: infinite where the fit failed or its sMAPE is no number."""
     return runs.select(
-        "ward_id",
+        *keys,
         "model",
         F.when(_is_scored(), F.col("smape")).otherwise(FAILED_SCORE).alias("smape_backtest"),
         F.when(_is_scored(), F.col("mae")).otherwise(FAILED_SCORE).alias("mae_backtest"),

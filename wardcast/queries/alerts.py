@@ -12,13 +12,13 @@ from wardcast.functions.messages import message_body
 from wardcast.operators import alerts, dispatch
 from wardcast.operators.banding import band_forecasts
 from wardcast.operators.forecasting import forecast_series
-from wardcast.plans import delivery, maintenance, scoring
+from wardcast.plans import delivery, maintenance, scoring, training
 from wardcast.queries import AS_OF, AS_OF_SQL, RUN_DATE_SQL
 from wardcast.queries.bands import FORECAST_BREACHES_SQL, banded_sql
 from wardcast.queries.feeds import CLEAN_READINGS_SQL
 from wardcast.queries.forecasts import FORECAST_SEASONAL_NAIVE_SQL, in_turn_sql, tail_sql
 from wardcast.queries.subscribers import ACTIVE_SUBSCRIPTIONS_SQL
-from wardcast.session import scratch_folder
+from wardcast.session import cut_lineage, scratch_folder
 from wardcast.sources import tables
 from wardcast.sources.export import Export
 from wardcast.sources.ledger import raise_alerts
@@ -119,6 +119,16 @@ def score_and_alert(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -
     return with_model.select("alert_key", *_ALERT_FACTS, "model", message_body().alias("body"), "created_at")
 
 
+def score_all_pollutants(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Pick and refit champions for all three pollutants, and count the alerts of the overall band. Nothing is sent."""
+    export = Export(spark, folder)
+    warehouse, series = export.sandbox(tables.ALERT_LEDGER), cut_lineage(export.series().drop("ward_name"))
+    training.train_all_pollutants(warehouse, series, as_of)
+    champions, active = warehouse.read(tables.POLLUTANT_MODELS.champions), export.counted_subscriptions()
+    result = scoring.score_all_pollutants(warehouse, series, champions, export.pollutant_scales(), active, as_of)
+    return result.summary().drop("issued_on")
+
+
 def alert_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """The text message and JSON payload of each alert that the last run emitted."""
     return alerts.alert_payloads(alerts.last_run_alerts(Export(spark, folder).ledger()))

@@ -14,7 +14,7 @@ from wardcast.operators import backtest, forecasting, pooled, pretrained
 from wardcast.operators.series import WARD_AND_POLLUTANT, by_pollutant
 from wardcast.plans import scoring
 from wardcast.queries import AS_OF, RUN_DATE_SQL
-from wardcast.queries.bands import overall_band_sql, percentage_error_sql
+from wardcast.queries.bands import banded_sql, overall_band_sql, percentage_error_sql
 from wardcast.queries.series import DAILY_SERIES_SQL
 from wardcast.session import cut_lineage
 from wardcast.sources.export import Export
@@ -233,3 +233,27 @@ SELECT run_id, step, ward_id, model, CASE model
 END AS yhat
 FROM (SELECT *, CAST(unnest(range(1, 8)) AS INT) AS step FROM states) LEFT JOIN continued USING (run_id, step)
 WHERE model IN ('seasonal_naive', 'additive', 'auto_arima', 'auto_ets', 'lag_mlp')"""
+
+
+def score_from_registry(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Publish a banded week from the stored state of each ward's registered champion, without refitting."""
+    export = Export(spark, folder)
+    return scoring.score_from_registry(export.sandbox(), export.versions(), export.runs(), run_date(as_of))
+
+
+_REGISTERED_STEPS_SQL = f"""(
+SELECT champion.ward_id, {RUN_DATE_SQL} + step - 1 AS ds, version, run_id, run.model, yhat AS yhat_pm25, CASE
+    WHEN run.start_time IS NULL THEN 'no_run'
+    WHEN model_state IS NULL THEN 'no_state'
+    WHEN predicted.model IS NULL THEN 'unknown_family'
+    WHEN yhat IS NULL THEN 'no_value'
+END AS problem
+FROM (
+    SELECT ward_id, max(version) AS version, arg_max(run_id, version) AS run_id, CAST(unnest(range(1, 8)) AS INT) AS step
+    FROM model_versions
+    GROUP BY ward_id
+) champion
+LEFT JOIN model_runs run USING (run_id)
+LEFT JOIN ({PREDICT_FROM_STATE_SQL}) predicted USING (run_id, step))"""
+
+SCORE_FROM_REGISTRY_SQL = f"SELECT * EXCLUDE (problem), problem FROM ({banded_sql(_REGISTERED_STEPS_SQL)})"

@@ -194,6 +194,28 @@ MODEL_VERSIONS = Table(
     "ward_id string, version bigint, run_id string, model_family string, smape_backtest double, created_at timestamp",
     incremental=True,
 )
+
+
+def _per_pollutant(table: Table) -> Table:
+    name, comment = f"{table.name}_by_pollutant", f"{table.comment} Kept per pollutant."
+    return replace(table, name=name, comment=comment, columns=f"pollutant string, {table.columns}")
+
+
+@dataclass(frozen=True)
+class ModelTables:
+    """Where a bake-off keeps its results, for series that are told apart by `keys`."""
+
+    keys: tuple[str, ...]
+    scores: Table
+    champions: Table
+    runs: Table
+    versions: Table
+
+
+PM25_MODELS = ModelTables(("ward_id",), BAKEOFF_SCORES, CHAMPIONS, MODEL_RUNS, MODEL_VERSIONS)
+POLLUTANT_MODELS = ModelTables(
+    ("ward_id", "pollutant"), *map(_per_pollutant, (BAKEOFF_SCORES, CHAMPIONS, MODEL_RUNS, MODEL_VERSIONS))
+)
 UNUSABLE_STATES = Table(
     "unusable_model_states",
     "Runs whose stored state belongs to no family that can predict from it.",
@@ -215,6 +237,20 @@ LATEST_FORECAST = Table(
     f"{BANDED_FORECASTS.columns}, champion string",
     _GOLD,
 )
+OVERALL_FORECAST = Table(
+    "gold_ward_forecast_overall",
+    "The latest forecast of all three pollutants, with the overall band and the pollutant behind it.",
+    """ward_id string, issued_on date, ds date, model_pm25 string, model_no2 string, model_o3 string, yhat_pm25 double,
+    yhat_no2 double, yhat_o3 double, daqi_band int, daqi_label string, driver string""",
+    _GOLD,
+)
+REGISTRY_FORECAST = Table(
+    "gold_ward_forecast_registered",
+    "The latest banded forecast from each ward's registered model, or the problem that kept it from giving one.",
+    """ward_id string, ds date, version bigint, run_id string, model string, yhat_pm25 double, daqi_band int,
+    daqi_label string, problem string""",
+    _GOLD,
+)
 ALERT_LEDGER = Table(
     "gold_alerts",
     "Every alert ever raised. Rows are inserted, never changed.",
