@@ -55,6 +55,11 @@ def test_statistics_equal_plain_counts_and_never_reach_across_texts(spark):
     assert [(counts["n_distinct_words"], counts["n_top_word"]) for counts in found[len(ODD_TEXTS) :][:2]] == [(1, 4), (2, 1)]
 
 
+def test_variety_does_not_fall_with_length(spark):
+    short, long = applied(spark, text_statistics, "string", [prose(0, 300), prose(0, 30_000)])
+    assert long["n_distinct_words"] / 100 == pytest.approx(short["n_distinct_words"], rel=0.05)
+
+
 def test_examples_are_bounded_and_leave_out_unusable_labels(spark, labelled):
     odd = [(1, 1), (1, 1), (2, 0), (2, 1), (3, None), (4, 0), (5, 7), (None, 1), (999, 0)]
     examples, is_good = labelled_examples(labelled[0].union(labelled[0]), frame(spark, LABELS, odd))

@@ -123,26 +123,34 @@ def _grow(examples: pd.DataFrame, is_bad: np.ndarray) -> list[Condition]:
 
 
 def _best_split(values: pd.Series, is_bad: np.ndarray, above: bool) -> tuple[float, float, Condition] | None:
-    """The threshold with the highest FOIL gain, after that gain and the gap around it in standard deviations."""
-    levels, level_of = np.unique(values, return_inverse=True)
-    covered, caught = np.cumsum(np.bincount(level_of))[:-1], np.cumsum(np.bincount(level_of, is_bad))[:-1]
-    if above:
-        covered, caught = len(is_bad) - covered, is_bad.sum() - caught
-    gains = caught * np.log2(np.maximum(caught, 1) / covered / is_bad.mean())
+    """The threshold with the highest FOIL gain, after that gain and the gap around it in standard deviations.
+
+    The gain is counted a second time as if all examples near the threshold lay on its wrong side. That favours
+    thresholds which will still hold on other documents.
+    """
+    sign = 1 if above else -1
+    signed = sign * values.to_numpy()
+    levels, bad, good = np.unique(signed), np.sort(signed[is_bad]), np.sort(signed[~is_bad])
+    thresholds = (levels[:-1] + levels[1:]) / 2
+
+    def gain(margin: float) -> np.ndarray:
+        caught = len(bad) - np.searchsorted(bad, thresholds + margin, side="right")
+        wronged = len(good) - np.searchsorted(good, thresholds - margin, side="left")
+        return (caught * np.log2(caught.clip(1) / (caught.clip(1) + wronged) / is_bad.mean())).clip(0)
+
+    gains = gain(0) + gain(good.std())
     if gains.max(initial=0) < 1e-9:
         return None
-    low, high = levels[gains.argmax() :][:2].tolist()
-    middle = min((low + high) / 2, np.nextafter(high, low).item())
-    return gains.max(), (high - low) / values.std(), Condition(values.name, above, middle)
+    best = gains.argmax()
+    return gains[best], np.diff(levels)[best] / signed.std(), Condition(values.name, above, sign * thresholds[best].item())
 
 
 def _prune(conditions: Sequence[Condition], examples: pd.DataFrame, is_bad: np.ndarray) -> Rule:
-    """The shortest beginning of the rule with the best smoothed precision on examples that it was not grown on."""
+    """The shortest beginning of the rule that judges the most examples rightly, of those that it was not grown on."""
 
-    def precision(rule: Rule) -> float:
-        caught = is_bad[rule.covers(examples).to_numpy()]
-        return (caught.sum() + 1) / (len(caught) + 2)
+    def worth(rule: Rule) -> int:
+        return np.where(is_bad, 1, -1)[rule.covers(examples).to_numpy()].sum()
 
-    best = max((Rule(conditions[:size]) for size in range(1, len(conditions) + 1)), key=precision)
+    best = max((Rule(conditions[:size]) for size in range(1, len(conditions) + 1)), key=worth)
     # A later threshold on the same side of a feature is tighter, and makes the earlier one redundant.
     return Rule(tuple({(condition.feature, condition.above): condition for condition in best.conditions}.values()))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from wardcast.llm.batches import of_texts, utf8_bytes
 
 REPEAT_WINDOW_WORDS = 3
+VARIETY_STRETCH_WORDS = 100
 SYMBOLS = "#*$%&|<>"
 
 # The characters behind each count.
@@ -55,6 +56,7 @@ def text_statistics(text: Column | str) -> Column:
     - `word_chars`: code points in words. Symbols, other punctuation, capitals and digits are those of ASCII.
     - `n_lines`: lines with a word. `n_dup_lines`: those of them that equal an earlier line.
     - `n_repeat_words`: words in a three-word window that occurs twice or more, its first occurrence included.
+    - `n_distinct_words`: counted anew in every stretch of 100 words, or a long text would seem poor in words.
     - `n_top_word`: occurrences of the most frequent word.
     """
     return of_texts(_count, ", ".join(f"{name} long" for name in COUNTS), text)
@@ -98,10 +100,12 @@ def _count_words(texts: pa.Array) -> dict[str, np.ndarray]:
     for step in range(REPEAT_WINDOW_WORDS):
         is_repeat[starts + step] = True
 
-    distinct_owners, top = _owners_of_distinct(owners, words), np.zeros(len(texts), np.int64)
-    np.maximum.at(top, distinct_owners, np.bincount(words))
+    totals, top = np.bincount(owners, minlength=len(texts)), np.zeros(len(texts), np.int64)
+    np.maximum.at(top, _owners_of_distinct(owners, words), np.bincount(words))
+    stretches = (np.arange(len(words)) - (np.cumsum(totals) - totals)[owners]) // VARIETY_STRETCH_WORDS
+    distinct_owners = _owners_of_distinct(owners, _pair_numbers(words, stretches))
     return {
-        "n_words": np.bincount(owners, minlength=len(texts)),
+        "n_words": totals,
         "n_repeat_words": np.bincount(owners[is_repeat], minlength=len(texts)),
         "n_distinct_words": np.bincount(distinct_owners, minlength=len(texts)),
         "n_top_word": top,
