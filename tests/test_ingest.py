@@ -13,7 +13,7 @@ import pytest
 
 from tests.support import frame, stopped_at, tuples, utc
 from wardcast.operators import feed_files
-from wardcast.plans.ingest import ingest_feeds, load_feed, quarantine_rejects
+from wardcast.plans.ingest import ingest_feeds, load_feed, quarantine_rejects, watching
 from wardcast.queries import AS_OF
 from wardcast.sources import tables
 from wardcast.sources.feeds import READINGS
@@ -31,9 +31,10 @@ def landing(tmp_path) -> Landing:
 
 
 def land(landing: Landing, name: str, body: str | bytes, at: str = "2026-01-15") -> None:
-    path = Path(landing.folder, name.replace("*", "air_quality_readings"))
-    path.write_bytes(body if isinstance(body, bytes) else body.encode())
-    os.utime(path, (utc(at).timestamp(),) * 2)
+    draft = Path(landing.folder, ".draft")
+    draft.write_bytes(body if isinstance(body, bytes) else body.encode())
+    os.utime(draft, (utc(at).timestamp(),) * 2)
+    draft.rename(Path(landing.folder, name.replace("*", "air_quality_readings")))
 
 
 def bronze(warehouse: Warehouse, landing: Landing, *columns: str) -> list[tuple]:
@@ -179,6 +180,26 @@ def test_latest_consent_lets_a_revocation_stop_alerts(warehouse, landing):
     assert warehouse.describe(tables.DAILY_SERIES)["properties"] == {"quality": "gold", "forecasting.target": "pm25"}
 
 
+def test_files_that_land_under_a_running_job_reach_the_gold_tables_once(warehouse, landing):
+    def gold_after(streams) -> list[list[tuple]]:
+        for stream in streams:
+            # The first call may be answered by a look at the folder that began before the last file landed.
+            stream.processAllAvailable()
+            stream.processAllAvailable()
+        return [tuples(warehouse.read(table), "ward_id") for table in (tables.DAILY_SERIES, tables.ACTIVE_SUBSCRIPTIONS)]
+
+    with watching(warehouse, landing, "200 milliseconds") as streams:
+        land(landing, "*_1.csv", HEADER + "A,2026-01-10,1")
+        land(landing, "residents.csv", "resident_id,ward_id\nR,A")
+        assert gold_after(streams) == [[("A",)], []]
+    assert not any(stream.isActive for stream in streams)
+    land(landing, "subscriptions.csv", "resident_id,ward_id,opt_in_status\nR,A,ACTIVE")
+    with watching(warehouse, landing, "200 milliseconds") as streams:
+        land(landing, "*_2.csv", HEADER + "B,2026-01-10,1")
+        assert gold_after(streams) == [[("A",), ("B",)], [("A",)]]
+    assert warehouse.read(READINGS.bronze).count() == 2
+
+
 def test_quarantine_keeps_the_raw_fields(spark, warehouse):
     raw = frame(spark, READINGS.bronze.columns, [{"ward_id": "A", "reading_date": "31/12/2025", "pm25_ugm3": "n/a"}])
     (line,) = quarantine_rejects(warehouse, {READINGS: raw}).collect()

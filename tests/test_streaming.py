@@ -88,7 +88,8 @@ def test_compaction_between_two_runs_of_a_stream_changes_no_count(spark, exports
     for _ in range(2):
         deliveries.stream_delivery_throughput(warehouse, warehouse.read_stream(tables.DELIVERY_AUDIT)).awaitTermination()
         cli.main(["compact", "--warehouse", warehouse.root])
-    assert_same_rows(warehouse.read(tables.RECEIPTS_PER_MINUTE), sql(RECEIPTS_PER_MINUTE_SQL))
+    expected = sql(RECEIPTS_PER_MINUTE_SQL, delivery_receipts=warehouse.read(tables.DELIVERY_AUDIT).toArrow())
+    assert_same_rows(warehouse.read(tables.RECEIPTS_PER_MINUTE), expected)
 
 
 def test_delivery_state(warehouse, source, sql):

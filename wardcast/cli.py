@@ -1,4 +1,4 @@
-"""Run the service's jobs on a warehouse, or one query on an export."""
+"""Run the service's jobs on a warehouse, or one query on it or on an export."""
 
 from __future__ import annotations
 
@@ -10,17 +10,21 @@ from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from wardcast.functions.bands import PM25_SCALE
 from wardcast.functions.clock import run_date
 from wardcast.operators.backtest import BACKTEST_DAYS
+from wardcast.operators.banding import load_scales
+from wardcast.operators.cleaning import POLLUTANTS
 from wardcast.operators.forecasting import HORIZON_DAYS
 from wardcast.operators.run_log import RunTags
-from wardcast.plans import delivery, ingest, maintenance, scoring, training
+from wardcast.plans import delivery, ingest, maintenance, reports, scoring, training
 from wardcast.plans.daily import daily_run
 from wardcast.queries.directory import QUERIES
 from wardcast.session import build_session
 from wardcast.sources import tables
+from wardcast.sources.folders import Folders
 from wardcast.sources.landing import Landing
 from wardcast.sources.transports import WebhookTransport
 from wardcast.sources.warehouse import Warehouse
@@ -39,6 +43,9 @@ _OPTIONS = {
     "--multiline": {"action": BooleanOptionalAction, "default": True, "help": "quoted fields may hold line breaks"},
     "--stamps": {"action": BooleanOptionalAction, "default": True, "help": "heed columns line_id and landed_at"},
     "--latest-consent": {"action": "store_true", "help": "let a later pause, revocation or move stop alerts"},
+    "--every": {"nargs": "?", "const": ingest.WATCH_INTERVAL, "help": "keep looking for files (default: each minute)"},
+    "--pollutants": {"nargs": "+", "choices": POLLUTANTS, "default": POLLUTANTS, "help": "the pollutants to model"},
+    "--scales": {"required": True, "help": "Parquet table of band scales, with those named no2 and o3"},
     "--backtest-days": {"type": int, "default": BACKTEST_DAYS, "help": "days held out in the bake-off"},
     "--horizon-days": {"type": int, "default": HORIZON_DAYS, "help": "days to forecast"},
     "--frozen": {"action": "store_true", "help": "score with the frozen champions"},
@@ -74,9 +81,12 @@ def _parser() -> ArgumentParser:
 
     ingesting = ("--landing", "--multiline", "--stamps", "--latest-consent")
     add("daily", _daily, *ingesting, "--backtest-days", "--horizon-days", "--frozen", "--live")
-    add("ingest", _ingest, *ingesting)
+    add("ingest", _ingest, *ingesting, "--every")
     add("train", _train, "--backtest-days", "--horizon-days")
     add("score", _score, "--horizon-days", "--frozen", "--live")
+    add("train-all", _train_all, "--pollutants", "--backtest-days", "--horizon-days")
+    add("score-all", _score_all, "--scales", "--horizon-days", "--live")
+    add("score-registered", _score_registered, "--horizon-days")
     add("dispatch", _dispatch, "--live")
     add("receipts", _receipts, "--receipts", "--load")
     add("dashboard", _dashboard)
@@ -93,11 +103,16 @@ def _parser() -> ArgumentParser:
     names = commands.add_parser("query", help=_query.__doc__).add_subparsers(dest="name", required=True, metavar="NAME")
     for name, query in QUERIES.items():
         command = names.add_parser(name, help=query.__doc__, description=query.__doc__)
-        command.set_defaults(job=_query)
-        command.add_argument("export", help="folder of the exported tables")
+        command.set_defaults(job=_query, live_tables=None, as_of=None, tag=None)
+        source = command.add_mutually_exclusive_group(required=True)
+        source.add_argument("export", nargs="?", help="folder of the exported tables")
+        if name in reports.REPORTS:
+            source.add_argument("--warehouse", dest="live_tables", help="report on the tables under this root folder")
+        if name == "search_runs":
+            command.add_argument("--tag", nargs=2, action="append", metavar=("NAME", "VALUE"), help="a tag to match")
         command.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
         if "as_of" in inspect.signature(query).parameters:
-            command.add_argument("--as-of", type=datetime.fromisoformat, help="the moment that the export shows")
+            command.add_argument("--as-of", **_OPTIONS["--as-of"])
     return parser
 
 
@@ -119,7 +134,11 @@ def _daily(warehouse: Warehouse, options: Namespace) -> None:
 
 def _ingest(warehouse: Warehouse, options: Namespace) -> None:
     """Load new CSV files and rebuild the daily series and the active subscriptions."""
-    ingest.ingest_feeds(warehouse, _landing(options), options.as_of, options.latest_consent)
+    if options.every:
+        with ingest.watching(warehouse, _landing(options), options.every, options.latest_consent):
+            warehouse.spark.streams.awaitAnyTermination()
+    else:
+        ingest.ingest_feeds(warehouse, _landing(options), options.as_of, options.latest_consent)
 
 
 def _train(warehouse: Warehouse, options: Namespace) -> None:
@@ -136,6 +155,31 @@ def _score(warehouse: Warehouse, options: Namespace) -> None:
     )
 
 
+def _train_all(warehouse: Warehouse, options: Namespace) -> None:
+    """Like train, with a champion per ward and pollutant."""
+    series = warehouse.read(tables.DAILY_SERIES)
+    training.train_all_pollutants(warehouse, series, options.as_of, _bakeoff(options), options.pollutants)
+
+
+def _score_all(warehouse: Warehouse, options: Namespace) -> None:
+    """Like score, with the champions of train-all, alerting on the worst of the three pollutants."""
+    series, champions = warehouse.read(tables.DAILY_SERIES), warehouse.read(tables.POLLUTANT_MODELS.champions)
+    scales = {"pm25": PM25_SCALE, **load_scales(warehouse.spark.read.parquet(options.scales), ["no2", "o3"])}
+    if not all(scales.values()):
+        raise SystemExit(f"{options.scales} lacks a scale for no2 or o3, which would put every day in the worst band")
+    active, sending = scoring.stored_recipients(warehouse), _sending(options)
+    scoring.score_all_pollutants(
+        warehouse, series, champions, scales, active, options.as_of, sending, horizon=options.horizon_days
+    )
+
+
+def _score_registered(warehouse: Warehouse, options: Namespace) -> None:
+    """Forecast from the stored states of the registered champions, without refitting or alerting."""
+    versions, runs = warehouse.read(tables.MODEL_VERSIONS), warehouse.read(tables.MODEL_RUNS)
+    logged = runs.unionByName(warehouse.read(tables.ARCHIVED_RUNS).join(runs, "run_id", "left_anti"))
+    scoring.score_from_registry(warehouse, versions, logged, run_date(options.as_of), options.horizon_days)
+
+
 def _dispatch(warehouse: Warehouse, options: Namespace) -> None:
     """Send the alerts that were never sent or are due for a retry."""
     delivery.dispatch_due(warehouse, options.as_of, _sending(options))
@@ -186,15 +230,25 @@ def _validate(spark: SparkSession, options: Namespace) -> None:
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
-    """Run one report or job on an export, leaving the export unchanged."""
-    clock = {"as_of": options.as_of} if getattr(options, "as_of", None) else {}
-    result = QUERIES[options.name](spark, options.export, **clock)
+    """Run one report or job on an export, which stays unchanged, or a report on a warehouse, which stores it."""
+    result = _query_result(spark, options)
     if options.output:
         result.write.parquet(options.output)
     else:
         result.show()
 
 
+def _query_result(spark: SparkSession, options: Namespace) -> DataFrame:
+    settings = {"as_of": options.as_of or datetime.now(UTC), "searches": {"tags": dict(options.tag or [])}}
+    if options.live_tables:
+        if not Folders(spark, options.live_tables).exists(options.live_tables):
+            raise SystemExit(f"There is no warehouse at {options.live_tables}")
+        return reports.publish_report(Warehouse(spark, options.live_tables), options.name, **settings)
+    query = QUERIES[options.name]
+    taken = inspect.signature(query).parameters
+    return query(spark, options.export, **{name: value for name, value in settings.items() if name in taken})
+
+
 def _landing(options: Namespace) -> Landing:
     return Landing(options.landing, options.multiline, options.stamps)
 

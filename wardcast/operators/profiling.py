@@ -131,10 +131,11 @@ def late_uploads(lines: DataFrame, usual_delay_days: int = 1) -> DataFrame:
     return calendar.join(uploads, "landing_day", "left").fillna(0, ["n_files", "n_lines", "n_late"])
 
 
-def discarded_corrections(lines: DataFrame) -> DataFrame:
-    """Each value of a parsed line that differs from the one kept for its ward and day."""
-    resent = first_per_key(lines, READING_KEY, ARRIVAL_ORDER, F.count("*").alias("n_lines")).where("n_lines > 1")
-    kept = resent.select(*READING_KEY, F.struct(*POLLUTANTS).alias("kept"))
+def discarded_corrections(lines: DataFrame, readings: DataFrame | None = None) -> DataFrame:
+    """Each value of a parsed line that differs from the one kept for its ward and day, by default its first arrival."""
+    if readings is None:
+        readings = first_per_key(lines, READING_KEY, ARRIVAL_ORDER, F.count("*").alias("n_lines")).where("n_lines > 1")
+    kept = readings.select(*READING_KEY, F.struct(*POLLUTANTS).alias("kept"))
     offers = [
         F.struct(
             F.lit(name).alias("pollutant"), F.col("kept")[name].alias("kept_value"), F.col(name).alias("offered_value")
