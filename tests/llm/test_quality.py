@@ -76,6 +76,16 @@ def test_classifier_tells_unseen_junk_from_prose_and_scores_any_text(spark, labe
     assert all(0 <= score <= 1 for score in scores) and scores[0] == scores[1]
 
 
+def test_classifier_learns_words_that_no_statistic_shows(spark):
+    def marked(seeds: range) -> list[str]:
+        return [prose(seed) + (" study proof" if seed % 4 else " cheap pills") for seed in seeds]
+
+    labels = frame(spark, LABELS, [(seed, int(seed % 4 > 0)) for seed in range(600)])
+    classifier, unseen = fit_classifier(documents(spark, marked(range(600))), labels), range(1000, 1100)
+    verdicts = applied(spark, classifier.accepts, "string", marked(unseen))
+    assert sum(verdict == (seed % 4 > 0) for seed, verdict in zip(unseen, verdicts)) >= 97
+
+
 def test_threshold_is_a_quantile_of_all_documents_and_not_of_the_sample(spark, labelled):
     rows = documents(spark, mixed_texts(range(240)) + [prose(seed) for seed in range(240, 1000)])
     classifier = fit_classifier(rows, labelled[1], reject_share=0.4, max_examples=100)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.llm.text_statistics import features, text_statistics
+from wardcast.operators.keyed import first_per_key
 
 # The most labelled documents that a model is fitted on.
 MAX_EXAMPLES = 20_000
@@ -20,16 +21,16 @@ def is_held_out(doc_id: Column) -> Column:
 
 
 def labelled_examples(
-    documents: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES
+    documents: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, **more: Column
 ) -> tuple[pd.DataFrame, np.ndarray]:
-    """The features of at most `max_examples` documents, and whether `labels` (doc_id, quality) calls each good.
+    """`features_of` at most `max_examples` documents, and whether `labels` (doc_id, quality) calls each good.
 
     Only the qualities 0 and 1 count. Labels of unknown or null ids, and those that contradict each other, are ignored.
     """
     known = labels.where(F.col("quality").isin(0, 1)).join(documents.select("doc_id"), "doc_id", "left_semi")
     agreed = known.groupBy("doc_id").agg(F.avg("quality").alias("quality")).where(F.col("quality").isin(0, 1))
     quality = bounded_sample(agreed, max_examples).set_index("doc_id")["quality"]
-    examples = features_of(documents, quality.index.to_numpy())
+    examples = features_of(documents, quality.index.to_numpy(), **more)
     return examples, quality.loc[examples.index].to_numpy() == 1
 
 
@@ -38,10 +39,16 @@ def bounded_sample(rows: DataFrame, size: int) -> pd.DataFrame:
     return rows.orderBy(F.xxhash64(*rows.columns)).limit(size).toArrow().to_pandas()
 
 
-def features_of(documents: DataFrame, ids: np.ndarray) -> pd.DataFrame:
-    """The features of the documents with these few ids, indexed and sorted by id. Rows that share an id are averaged."""
+def features_of(documents: DataFrame, ids: np.ndarray, **more: Column) -> pd.DataFrame:
+    """The statistical features, and any `more`, of the documents with these few ids, indexed and sorted by id.
+
+    Of rows that share an id, a hash of the text picks one.
+    """
     wanted = documents.sparkSession.createDataFrame(pa.table({"doc_id": np.unique(ids)}))
-    chosen = documents.join(F.broadcast(wanted), "doc_id", "left_semi")
-    counted = chosen.select("doc_id", text_statistics("text").alias("statistics"))
-    means = [F.avg(value).alias(name) for name, value in features(F.col("statistics")).items()]
-    return counted.groupBy("doc_id").agg(*means).toArrow().to_pandas().set_index("doc_id").sort_index()
+    chosen = documents.join(F.broadcast(wanted), "doc_id", "left_semi").select("doc_id", "text")
+    named = {**features(F.col("statistics")), **more}
+    described = chosen.withColumn("statistics", text_statistics("text")).select(
+        "doc_id", F.xxhash64("text").alias("digest"), *[value.alias(name) for name, value in named.items()]
+    )
+    examples = first_per_key(described, ["doc_id"], ["digest"]).drop("digest")
+    return examples.toArrow().to_pandas().set_index("doc_id").sort_index()

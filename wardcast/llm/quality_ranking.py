@@ -1,29 +1,34 @@
 """A quality classifier learned from preferences between documents, by the Bradley-Terry model.
 
-A document's strength is a weighted sum of its features, and one document is preferred to another with the logistic
-function of the difference of their strengths. Preferences fix no zero, so the line between good and bad is drawn
-afterwards, at a quantile of the strengths of the whole corpus. Nothing but the text enters a score.
+A document's strength is a weighted sum of its statistics and its words, and one document is preferred to another with
+the logistic function of the difference of their strengths. Preferences fix no zero, so the line between good and bad is
+drawn afterwards, at a quantile of the strengths of the whole corpus. Nothing but the text enters a score.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.llm.examples import MAX_EXAMPLES, bounded_sample, features_of, labelled_examples
 from wardcast.llm.expressions import let
-from wardcast.llm.text_statistics import features, text_statistics
+from wardcast.llm.text_statistics import FEATURES, features, text_statistics
+from wardcast.llm.word_features import BUCKETS, WordMatrix, weighted_words, word_buckets
 
 _KNOT_QUANTILES = (0.0, 0.02, 0.1, 0.5, 0.9, 0.98, 1.0)
 _OPPONENTS = 4
-_RIDGE = 1e-4
+_RIDGE = 1e-5
+_WORD_LEEWAY = 4
+_GRADIENT_TOLERANCE = 1e-6
+_REMEMBERED_STEPS = 10
 _BINS_PER_UNIT = 256
 
 
@@ -37,10 +42,11 @@ class Ramp(NamedTuple):
 
 @dataclass(frozen=True)
 class Ranker:
-    """The fitted weight of each ramp."""
+    """The fitted weight of each ramp and of each bucket of words."""
 
     ramps: Sequence[Ramp]
     weights: Sequence[float]
+    word_weights: np.ndarray
 
     def strength(self, text: Column | str) -> Column:
         """A text's strength. The difference between two is the log-odds that the first is preferred."""
@@ -51,7 +57,7 @@ class Ranker:
                 total += weight * F.least(F.greatest((values[feature] - low) / (high - low), F.lit(0.0)), F.lit(1.0))
             return total
 
-        return let(text_statistics(text), weighted_sum)
+        return let(text_statistics(text), weighted_sum) + weighted_words(text, self.word_weights)
 
 
 @dataclass(frozen=True)
@@ -88,10 +94,11 @@ def fit_ranker(documents: DataFrame, preferences: DataFrame, max_pairs: int = MA
     Pairs with a null or unknown id are ignored. Without any pair, all texts are equally strong.
     """
     pairs = bounded_sample(preferences.select("winner_id", "loser_id").dropna(), max_pairs)
-    examples = features_of(documents, pairs.to_numpy().ravel())
+    examples = features_of(documents, pairs.to_numpy().ravel(), words=word_buckets("text"))
     winners, losers = (examples.index.get_indexer(pairs[side]) for side in pairs)
     is_known = (winners >= 0) & (losers >= 0)
-    return _fit(examples, winners[is_known], losers[is_known])
+    ranker, _ = _fit(examples, winners[is_known], losers[is_known])
+    return ranker
 
 
 def fit_classifier(
@@ -103,11 +110,11 @@ def fit_classifier(
     agrees best with the labels. Labels of one kind only, or none, state no preference: every text then scores alike,
     and is accepted.
     """
-    examples, is_good = labelled_examples(documents, labels, max_examples)
-    ranker = _fit(examples, *_pair_up(is_good))
+    examples, is_good = labelled_examples(documents, labels, max_examples, words=word_buckets("text"))
+    ranker, strengths = _fit(examples, *_pair_up(is_good))
     quantiles = strength_quantiles(documents, ranker)
     if reject_share is None:
-        reject_share = _best_share(quantiles, _design(examples, ranker.ramps) @ ranker.weights, is_good)
+        reject_share = _best_share(quantiles, strengths, is_good)
     return QualityClassifier(ranker, quantiles.at(reject_share), reject_share)
 
 
@@ -128,28 +135,56 @@ def _pair_up(is_good: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return winners, losers
 
 
-def _fit(examples: pd.DataFrame, winners: np.ndarray, losers: np.ndarray) -> Ranker:
-    """Minimise the mean logistic loss of the feature differences, with a ridge penalty, by damped Newton steps."""
+def _fit(examples: pd.DataFrame, winners: np.ndarray, losers: np.ndarray) -> tuple[Ranker, np.ndarray]:
+    """Minimise the mean logistic loss of the feature differences, with a ridge penalty. Also gives the strengths."""
     if not len(winners):
-        return Ranker((), ())
-    knots = {name: np.unique(np.quantile(values, _KNOT_QUANTILES)).tolist() for name, values in examples.items()}
+        return Ranker((), (), np.zeros(BUCKETS)), np.zeros(len(examples))
+    knots = {name: np.unique(np.quantile(examples[name], _KNOT_QUANTILES)).tolist() for name in FEATURES}
     ramps = tuple(Ramp(name, *ends) for name, points in knots.items() for ends in pairwise(points))
-    design = _design(examples, ramps)
-    differences = design[winners] - design[losers]
-
-    def loss(weights: np.ndarray) -> float:
-        return np.logaddexp(0, -differences @ weights).mean() + _RIDGE / 2 * weights @ weights
-
-    weights, gain = np.zeros(len(ramps)), np.inf
-    while gain > 1e-10:
-        upset = np.exp(-np.logaddexp(0, differences @ weights))
-        gradient = _RIDGE * weights - upset @ differences / len(upset)
-        curvature = (differences.T * (upset * (1 - upset))) @ differences / len(upset) + _RIDGE * np.eye(len(ramps))
-        step, before = np.linalg.solve(curvature, gradient), loss(weights)
-        while (gain := before - loss(weights - step)) < 0:
+    design, words = _design(examples, ramps), WordMatrix(pa.array(examples["words"], pa.list_(pa.int64())))
+    leeway = _leeway(words, winners, losers, len(examples))
+
+    def strengths(weights: np.ndarray) -> np.ndarray:
+        return design @ weights[: len(ramps)] + words.times(leeway * weights[len(ramps) :])
+
+    def loss_and_gradient(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        leads = np.subtract(*strengths(weights)[[winners, losers]])
+        upsets = np.exp(-np.logaddexp(0, leads)) / len(leads)
+        pull = np.bincount(losers, upsets, len(examples)) - np.bincount(winners, upsets, len(examples))
+        loss = np.logaddexp(0, -leads).mean() + _RIDGE / 2 * weights @ weights
+        return loss, np.append(pull @ design, leeway * words.transposed_times(pull)) + _RIDGE * weights
+
+    weights = _minimise(loss_and_gradient, np.zeros(len(ramps) + BUCKETS))
+    return Ranker(ramps, tuple(weights[: len(ramps)].tolist()), leeway * weights[len(ramps) :]), strengths(weights)
+
+
+def _leeway(words: WordMatrix, winners: np.ndarray, losers: np.ndarray, size: int) -> np.ndarray:
+    """How much more one side uses each word than the other, as a smoothed log ratio (Wang and Manning, 2012).
+
+    Scaling the words by it lets a few telling ones outweigh thousands that differ only by chance.
+    """
+    sides = [np.bincount(side, minlength=size) / len(side) for side in (winners, losers)]
+    smoothing = 1 / min(map(np.count_nonzero, sides))
+    return _WORD_LEEWAY * np.abs(np.subtract(*[np.log(words.transposed_times(side) + smoothing) for side in sides]))
+
+
+def _minimise(function: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray) -> np.ndarray:
+    """Limited-memory BFGS (Nocedal, 1980) for a strictly convex function that returns its value and gradient."""
+    (value, gradient), history = function(point), []
+    while np.linalg.norm(gradient) > _GRADIENT_TOLERANCE:
+        step, shares = -gradient, []
+        for moved, turned in reversed(history):
+            shares.append(moved @ step / (moved @ turned))
+            step -= shares[-1] * turned
+        for moved, turned in history[-1:]:
+            step *= moved @ turned / (turned @ turned)
+        for moved, turned in history:
+            step += moved * (shares.pop() - turned @ step / (moved @ turned))
+        while (trial := function(point + step))[0] > value + 1e-4 * gradient @ step:
             step /= 2
-        weights -= step
-    return Ranker(ramps, tuple(weights.tolist()))
+        history = [*history, (step, trial[1] - gradient)][-_REMEMBERED_STEPS:]
+        point, (value, gradient) = point + step, trial
+    return point
 
 
 def _design(examples: pd.DataFrame, ramps: Sequence[Ramp]) -> np.ndarray:
