@@ -84,6 +84,15 @@ def test_a_hot_key_that_lies_in_one_input_partition_is_spread(big, value):
         assert sum(sizes) == total and max(sizes) < 0.2 * total
 
 
+@pytest.mark.parametrize("limit", [1000, 10])
+def test_a_counted_lookup_is_broadcast_only_while_it_is_small(hot, monkeypatch, limit):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", limit)
+    lookup = hot.groupBy("key").count()
+    joined = skew.counted_lookup_join(hot, lookup, ["key"], "left")
+    assert ("BroadcastHashJoin" in final_plan(joined)) == (limit == 1000)
+    assert_same_rows(joined, hot.join(lookup, "key", "left"))
+
+
 def test_of_two_hot_sides_the_larger_is_hardly_copied():
     assert skew._grid(3000, 300_000, tasks=32) == (1, 128)
     assert skew._grid(300_000, 3000, tasks=32) == (128, 1)

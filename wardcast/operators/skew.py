@@ -30,6 +30,7 @@ _SAMPLE_SHARE = 0.005
 _CELL_ROWS = 250
 _CELLS_PER_TASK = 4
 _FILTER_WORDS = 1 << 22
+MAX_BROADCAST_ROWS = 500_000
 
 
 def lookup_join(
@@ -44,6 +45,17 @@ def lookup_join(
     return _join(rows, lookup, keys, how, {key: (_cell_count(size, tasks), 1) for key, size in sizes.items()})
 
 
+def counted_lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """`lookup_join` for wide `rows` and a narrow `lookup`, which is counted first and broadcast if it is small.
+
+    Adaptive execution would broadcast it too, but only after shuffling `rows` in vain.
+    """
+    lookup = cut_lineage(lookup)
+    if lookup.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return lookup_join(rows, lookup, keys, how)
+
+
 def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join in which either side may have hot keys. Each part of a key's left rows meets each of its right."""
     # The sizes of the two sides multiply, so smaller keys count as hot.
