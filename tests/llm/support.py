@@ -34,9 +34,11 @@ def prose(seed: int, words: int = 120, words_per_line: int = 15) -> str:
     chance, syllables = random.Random(seed), "ba ko ri mu sen ta lo vi dar en ush pe".split()
 
     def word() -> str:
-        return "".join(chance.choices(syllables, k=chance.randint(1, 4))) + chance.choices(["", ",", "."], [12, 1, 1])[0]
+        letters = "".join(chance.choices(syllables, k=chance.randint(1, 4)))
+        return letters + chance.choices(["", ",", "."], [12, 1, 1])[0]
 
-    return "\n".join(" ".join(word() for _ in range(words_per_line)).capitalize() for _ in range(words // words_per_line))
+    lines = (" ".join(word() for _ in range(words_per_line)) for _ in range(words // words_per_line))
+    return "\n".join(map(str.capitalize, lines))
 
 
 def documents(spark: SparkSession, texts: Iterable[str | None], ids: Iterable[int | None] | None = None) -> DataFrame:

@@ -23,7 +23,7 @@ def test_an_entire_text_matches_whatever_its_case_layout_holder_and_spelling(spa
         f"MIT License\n\nCopyright (c) 2031 Example Ltd\n{catalog.MIT_TEXT}",
         "© Ann Example\r\n" + catalog.MIT_TEXT.upper().replace("SUBLICENSE", "SUB-LICENCE").replace('"', "”"),
         textwrap.indent(textwrap.fill(catalog.MIT_TEXT.replace(" and ", " & "), 31), " * "),
-        "Copyright 2030-2031, Example\nAll rights reserved.\n" + bsd.replace("1. ", "* ").replace("HOLDER OR", "OWNER OR"),
+        "Copyright 2031, Example\nAll rights reserved.\n" + bsd.replace("1. ", "* ").replace("HOLDER OR", "OWNER OR"),
         catalog.BSD_TEMPLATE.format(third_clause=""),
         textwrap.indent(catalog.APACHE_HEADER.replace("http:", "https:"), "# "),
     ]
@@ -32,7 +32,8 @@ def test_an_entire_text_matches_whatever_its_case_layout_holder_and_spelling(spa
 
 
 def test_changed_terms_mentions_and_odd_texts_match_nothing(spark):
-    texts = [catalog.MIT_TEXT.replace("free of charge", "for a fee"), "It is not released under the MIT License.", *ODD_TEXTS]
+    changed = catalog.MIT_TEXT.replace("free of charge", "for a fee")
+    texts = [changed, "It is not released under the MIT License.", *ODD_TEXTS]
     assert scanned(spark, texts) == [([], None, None)] * len(texts)
 
 

@@ -41,7 +41,7 @@ def plain_spans(text: str | None) -> list[tuple[str, int, int]]:
 
 
 def test_primary_spans_equal_those_of_the_plain_patterns_on_jumbled_texts(spark):
-    parts = ["a@b.c", "x_y", "@", ".", " ", "-", "+", "(", ")", "1", "255", "256", "10.0.0.1", "0000000000012", "😀", "é"]
+    parts = ["a@b.c", "x_y", *"@. -+()", "1", "255", "256", "10.0.0.1", "0000000000012", "😀", "é"]
     parts += ["4111 1111 1111 1111", "+44 20 7946 0958", "\n", "\ufeff", "99999999999.1.1.1", "٣"]
     chance = random.Random(0)
     texts = ODD_TEXTS + ["".join(chance.choices(parts, k=chance.randint(1, 25))) for _ in range(1500)]

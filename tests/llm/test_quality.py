@@ -28,7 +28,8 @@ def plain_counts(text: str | None) -> tuple[int, ...]:
     windows = [tuple(words[start : start + 3]) for start in range(len(words) - 2)]
     seen = Counter(windows)
     repeats = {start + step for start, window in enumerate(windows) if seen[window] > 1 for step in range(3)}
-    return len(words), len("".join(words)), len(re.findall("[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeats)
+    symbols = re.findall("[#*$%&|<>]", text)
+    return len(words), len("".join(words)), len(symbols), len(lines) - len(set(lines)), len(repeats)
 
 
 def mixed_texts(seeds: range) -> list[str]:
@@ -52,7 +53,8 @@ def test_statistics_equal_plain_counts_and_never_reach_across_texts(spark):
     texts = [*ODD_TEXTS, "a a a a", "a b", "c", "a b", "c a b c", prose(0, 450_000), *ODD_TEXTS]
     found = documents(spark, texts).coalesce(1).select(text_statistics("text")).toArrow().column(0).to_pylist()
     assert [tuple(counts[name] for name in BASE_COUNTS) for counts in found] == [plain_counts(text) for text in texts]
-    assert [(counts["n_distinct_words"], counts["n_top_word"]) for counts in found[len(ODD_TEXTS) :][:2]] == [(1, 4), (2, 1)]
+    variety = [(counts["n_distinct_words"], counts["n_top_word"]) for counts in found[len(ODD_TEXTS) :]]
+    assert variety[:2] == [(1, 4), (2, 1)]
 
 
 def test_variety_does_not_fall_with_length(spark):
@@ -155,7 +157,7 @@ def test_scores_are_accurate_on_held_out_labels_and_never_depend_on_them(spark,
     assert tuples(queries.quality_scores(spark, str(tmp_path))) == found
 
 
-def test_verdicts_hold_the_plain_counts_and_are_accurate_on_held_out_labels(spark, sample, sample_texts, held_out_labels):
+def test_verdicts_hold_the_plain_counts_and_agree_with_held_out_labels(spark, sample, sample_texts, held_out_labels):
     right = []
     for doc_id, *counts, base_failed, kept, _ in tuples(queries.quality_verdicts(spark, sample)):
         assert tuple(counts) == plain_counts(sample_texts[doc_id])

@@ -60,7 +60,8 @@ def test_unigram_paths_are_as_likely_as_those_of_the_library(model_path):
     library = sentencepiece.SentencePieceProcessor(model_proto=model)
     texts = jumbled_texts(library)
     # The same pieces in another order are a tie.
-    for ours, theirs in zip(PieceTransducer(model).encode(pa.array(texts)).to_pylist(), library.encode(texts), strict=True):
+    paths = PieceTransducer(model).encode(pa.array(texts)).to_pylist()
+    for ours, theirs in zip(paths, library.encode(texts), strict=True):
         assert sorted(ours) == sorted(theirs) and library.decode(ours) == library.decode(theirs)
 
 

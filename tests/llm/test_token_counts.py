@@ -35,7 +35,8 @@ def test_inserts_deletes_and_revisions_add_up_in_any_order(warehouse, counts):
     commit(warehouse, inserted(first), "crawl")
     commit(warehouse, revised(counts(("web", "en", "v1", 10)), counts(("web", "en", "v1", 12))), "edit")
     commit(warehouse, revised(counts(("web", "en", "v1", 5)), counts(("web", "de", "v2", 4))), "relabel")
-    assert tuples(totals(warehouse)) == [("web", None, "v1", 1, 0), ("web", "de", "v2", 1, 4), ("web", "en", "v1", 1, 12)]
+    expected = [("web", None, "v1", 1, 0), ("web", "de", "v2", 1, 4), ("web", "en", "v1", 1, 12)]
+    assert tuples(totals(warehouse)) == expected
 
 
 @pytest.mark.parametrize("after_write", [False, True])
@@ -52,6 +53,7 @@ def test_a_stream_of_changes_keeps_the_totals_across_restarts(spark, warehouse,
     feed = str(tmp_path / "feed")
     for changes in (inserted(counts(*[("web", "en", "v1", 10)] * 3)), deleted(counts(("web", "en", "v1", 10)))):
         changes.write.parquet(feed, mode="append")
-        writer = spark.readStream.schema(changes.schema).parquet(feed).writeStream.foreachBatch(partial(commit, warehouse))
+        stream = spark.readStream.schema(changes.schema).parquet(feed)
+        writer = stream.writeStream.foreachBatch(partial(commit, warehouse))
         writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "progress")).awaitTermination()
     assert tuples(totals(warehouse)) == [("web", "en", "v1", 2, 20)]

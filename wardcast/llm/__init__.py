@@ -6,5 +6,5 @@ Operators take a DataFrame with a `doc_id` and a `text`, unless they say otherwi
 - An empty table gives an empty result with the usual columns.
 - Other columns never affect a result. Where they are passed on, one that is named like a result column is replaced.
 
-Each operator states what it does with ties, null ids and repeated rows. Nothing else in the library imports this package.
+Each operator states what it does with ties, null ids and repeated rows. The rest of the library never imports this.
 """

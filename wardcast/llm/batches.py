@@ -34,7 +34,7 @@ def of_texts(function: Callable[[pa.Array], pa.Array], returns: str, text: Colum
 def convert_column(
     rows: DataFrame, column: str, start: Callable[[], Callable[[pa.Array], Sequence[pa.Array]]], returns: str
 ) -> DataFrame:
-    """Replace a column of texts or lists by the columns that a function makes of it. Each task calls `start` for one."""
+    """Replace a column of texts or lists by the columns that a function makes of it. Each task `start`s its own."""
     made = StructType.fromDDL(returns)
     rows = rows.drop(*set(made.names) - {column})
     schema = StructType([*rows.drop(column).schema, *made])
@@ -61,7 +61,7 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def list_values(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all lists in one array, with -1 for null, and the offsets at which the lists start and the last ends."""
+    """The ids of all lists in one array, -1 for null, and the offsets at which the lists start and the last ends."""
     return lists.flatten().fill_null(-1).to_numpy(), np.append(0, np.cumsum(_sizes(lists)))
 
 

@@ -62,7 +62,7 @@ def _unsettled(links: DataFrame) -> DataFrame:
 
 
 def _contracted(links: DataFrame) -> DataFrame:
-    """Contract links where they lie. A node is left with one parent per chunk, so a hub can't flood the next shuffle."""
+    """Contract links where they lie. A node keeps one parent per chunk, so a hub can't flood the next shuffle."""
 
     def stars(ends: np.ndarray) -> pa.RecordBatch:
         nodes, places = np.unique(ends, return_inverse=True)

@@ -21,4 +21,5 @@ def embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def training_labels(spark: SparkSession, folder: str) -> DataFrame:
     """The labels (doc_id, quality) that models may learn from: all but the held-out third."""
-    return spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality").where(~is_held_out(F.col("doc_id")))
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality")
+    return labels.where(~is_held_out(F.col("doc_id")))

@@ -154,7 +154,9 @@ LICENSES = (
     License("ISC", "permissive", ("ISC License",), (ISC_TEMPLATE.format(condition=ISC_CONDITION),)),
     License("0BSD", "permissive", ("BSD Zero Clause License",), (ISC_TEMPLATE.format(condition=""),)),
     License("BSD-2-Clause", "permissive", ("BSD 2-Clause License",), (BSD_TEMPLATE.format(third_clause=""),)),
-    License("BSD-3-Clause", "permissive", ("BSD 3-Clause License",), (BSD_TEMPLATE.format(third_clause=BSD_THIRD_CLAUSE),)),
+    License(
+        "BSD-3-Clause", "permissive", ("BSD 3-Clause License",), (BSD_TEMPLATE.format(third_clause=BSD_THIRD_CLAUSE),)
+    ),
     License("Zlib", "permissive", ("zlib License",), (ZLIB_TEXT,)),
     License(
         "Apache-2.0",

@@ -35,7 +35,8 @@ EQUIVALENT_SPELLINGS = {
 
 _MARGIN = r"[^\p{L}\p{N}\n]{0,40}"
 # A copyright line, with the formula that often follows it and there says nothing about the licence.
-_COPYRIGHT_LINE = rf"(?:copyright:? *(?:\(c\)|[©<\[]|[0-9]{{4}})|\(c\) *[0-9]{{4}}|©).*(?:\n{_MARGIN}all rights reserved)?"
+_COPYRIGHT_MARK = r"copyright:? *(?:\(c\)|[©<\[]|[0-9]{4})|\(c\) *[0-9]{4}|©"
+_COPYRIGHT_LINE = rf"(?:{_COPYRIGHT_MARK}).*(?:\n{_MARGIN}all rights reserved)?"
 _LIST_NUMBER = r"(?:[0-9]{1,2}[.)]|[a-z]\)) +(?=\p{L})"
 
 
@@ -63,7 +64,7 @@ def scan_licenses(documents: DataFrame, licenses: Sequence[License] = LICENSES)
 
 
 def canonical_text(text: Column | str) -> Column:
-    """A text's letters, digits and line breaks in lower case and one spelling, less copyright lines and list numbers."""
+    """Letters, digits and line breaks, in lower case and one spelling, without copyright lines and list numbers."""
     lowered = F.lower(or_empty(text))
     plain = F.regexp_replace(lowered, rf"(?md)^{_MARGIN}(?:{_COPYRIGHT_LINE}|{_LIST_NUMBER})", "")
     for spelling, canonical in EQUIVALENT_SPELLINGS.items():

@@ -74,7 +74,7 @@ def pack_documents(
     """One row per piece: (doc_id, start, length, doc_tokens, sequence_id, offset, tokens).
 
     A document is its ids followed by `end_id`, so a null or empty text is one token. It first fills as many sequences
-    of its own as it can, and the rest goes to `balance`. A pool's sequences hold less than `capacity` of padding in all.
+    of its own as it can, and the rest goes to `balance`. A whole pool needs less than `capacity` of padding.
     `tokens` holds a piece's ids as little-endian 32-bit numbers. Sequence ids are unique but have gaps.
 
     Every row is a document, whether its id is null or repeated. Rows are sorted within each task, so that one which is

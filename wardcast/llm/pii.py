@@ -124,7 +124,9 @@ RECOGNIZERS = (
     # North American phone numbers. Without brackets they need a supporting word, as social security numbers do.
     Recognizer("phone", r"(?:\+1 ?)?\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4}\b", 0.5, _PHONE_WORDS, secondary=True),
     Recognizer("phone", r"\b[2-9][0-9]{2}([ .-])[0-9]{3}\1[0-9]{4}\b", 0.3, _PHONE_WORDS, secondary=True),
-    Recognizer("ssn", r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b", 0.3, ("ssn", "social security"), is_social_security_number, True),
+    Recognizer(
+        "ssn", r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b", 0.3, ("ssn", "social security"), is_social_security_number, True
+    ),
 )
 
 
@@ -224,4 +226,5 @@ def _code_points(text: Column | str) -> Column:
 
 def _excerpt(points: Column, start: Column, end: Column) -> Column:
     # The decoder swallows one byte-order mark, which must not be a character of the text.
-    return F.decode(F.concat(F.lit(b"\x00\x00\xfe\xff"), F.substring(points, 4 * start + 1, 4 * (end - start))), "UTF-32")
+    marked = F.concat(F.lit(b"\x00\x00\xfe\xff"), F.substring(points, 4 * start + 1, 4 * (end - start)))
+    return F.decode(marked, "UTF-32")

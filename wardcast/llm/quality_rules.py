@@ -89,7 +89,10 @@ def first_match(rules: Sequence[Rule], statistics: Column) -> Column:
 
 
 def apply_rules(
-    documents: DataFrame, rules: Sequence[Rule], min_words: int = MIN_WORDS, max_repeat_percent: int = MAX_REPEAT_PERCENT
+    documents: DataFrame,
+    rules: Sequence[Rule],
+    min_words: int = MIN_WORDS,
+    max_repeat_percent: int = MAX_REPEAT_PERCENT,
 ) -> DataFrame:
     """One row per row of `documents`: `doc_id`, the text's statistics, `base_failed`, `failed_rule` and `kept`.
 
@@ -142,7 +145,8 @@ def _best_split(values: pd.Series, is_bad: np.ndarray, above: bool) -> tuple[flo
     if gains.max(initial=0) < 1e-9:
         return None
     best = gains.argmax()
-    return gains[best], np.diff(levels)[best] / signed.std(), Condition(values.name, above, sign * thresholds[best].item())
+    condition = Condition(values.name, above, sign * thresholds[best].item())
+    return gains[best], np.diff(levels)[best] / signed.std(), condition
 
 
 def _prune(conditions: Sequence[Condition], examples: pd.DataFrame, is_bad: np.ndarray) -> Rule:

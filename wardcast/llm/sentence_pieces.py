@@ -45,9 +45,12 @@ def round_trip(documents: DataFrame, model_path: str | Path) -> DataFrame:
         decoded = model.decode(ids)
         return [ids, decoded, pc.equal(decoded, texts.fill_null(""))]
 
-    return _converted(documents, "text", model_path, there_and_back, "ids array<int>, decoded string, is_lossless boolean")
+    returns = "ids array<int>, decoded string, is_lossless boolean"
+    return _converted(documents, "text", model_path, there_and_back, returns)
 
 
-def _converted(rows: DataFrame, column: str, model_path: str | Path, conversion: _Conversion, returns: str) -> DataFrame:
+def _converted(
+    rows: DataFrame, column: str, model_path: str | Path, conversion: _Conversion, returns: str
+) -> DataFrame:
     model = rows.sparkSession.sparkContext.broadcast(Path(model_path).read_bytes())
     return convert_column(rows, column, lambda: partial(conversion, PieceTransducer(model.value)), returns)

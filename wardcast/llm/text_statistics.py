@@ -64,7 +64,7 @@ def text_statistics(text: Column | str) -> Column:
 
 def features(statistics: Column) -> dict[str, Column]:
     """The `FEATURES` of a struct of counts. They are never null: a share of nothing is zero."""
-    ratios = {name: statistics[part] / F.greatest(statistics[whole], F.lit(1)) for name, (part, whole) in _RATIOS.items()}
+    ratios = {name: statistics[part] / F.greatest(statistics[of], F.lit(1)) for name, (part, of) in _RATIOS.items()}
     return {"n_words": statistics["n_words"].cast("double"), **ratios}
 
 

@@ -42,7 +42,7 @@ def count_tokens(documents: DataFrame, tokenizer: ByteLevelTokenizer) -> DataFra
 
 
 def inserted(counts: DataFrame) -> DataFrame:
-    """The changes that add these rows of `count_tokens`. A null count is 0, and a null source or language is a group."""
+    """The changes that add rows of `count_tokens`. A null count is 0, and a null source or language is a group."""
     return _signed(counts, 1)
 
 
