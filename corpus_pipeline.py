@@ -26,7 +26,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the three-line passages that occur earlier. Every row stays; those left empty are copies to the next stage."""
+    """Cut the three-line passages that occur earlier. Every row stays; emptied ones are copies to the next stage."""
     return _with_text(remove_repeated_lines(docs.select(*corpus.DOCUMENT_COLUMNS)), F.col("text"))
 
 
