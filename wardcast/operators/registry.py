@@ -15,6 +15,7 @@ from wardcast.operators.keyed import first_per_key, last_per_key
 from wardcast.operators.run_log import BAKEOFF
 from wardcast.operators.series import WARD
 from wardcast.operators.skew import lookup_join, with_earlier
+from wardcast.session import cut_lineage
 
 _VERSIONS_PER_BLOCK = 4096
 
@@ -87,29 +88,22 @@ def champion_reigns(registry: DataFrame) -> DataFrame:
     """Each run of neighbouring versions in which one family held a ward's title."""
     version, family, previous = F.col("version"), F.col("model_family"), F.col("previous")
     block = F.floor(version / _VERSIONS_PER_BLOCK)
-    linked = with_earlier(registry, ["ward_id"], [version], block, {"previous": (F.max, F.struct(version, family))})
-    takes_over = previous.isNull() | ~previous["model_family"].eqNullSafe(family)
-
-    # Seen backwards, the versions of one reign are those that share the next takeover.
-    takeover = F.when(takes_over, F.struct(version, "created_at"))
-    succeeded = with_earlier(linked, ["ward_id"], [version.desc()], -block, {"successor": (F.min, takeover)})
-    return (
-        succeeded.groupBy("ward_id", "model_family", "successor")
-        .agg(
-            F.min(version).alias("first_version"),
-            F.max(version).alias("last_version"),
-            F.count("*").alias("n_versions"),
-            F.min_by("created_at", version).alias("started_at"),
-        )
-        .select(
-            "ward_id",
-            "first_version",
-            "last_version",
-            "model_family",
-            "n_versions",
-            "started_at",
-            F.col("successor.created_at").alias("ended_at"),
-        )
+    folds = {"previous": (F.max, F.struct(version, family)), "n_before": (F.sum, F.lit(1))}
+    linked = with_earlier(registry, WARD, [version], block, folds).fillna(0, ["n_before"])
+    takeovers = cut_lineage(linked.where(previous.isNull() | ~previous["model_family"].eqNullSafe(family)))
+
+    # A reign ends with the next takeover, or else with the ward's last version.
+    takeover = F.struct(version, "created_at", "n_before", previous["version"].alias("last_before"))
+    succeeded = with_earlier(takeovers, WARD, [version.desc()], -block, {"successor": (F.min, takeover)})
+    totals = registry.groupBy("ward_id").agg(F.max(version).alias("highest"), F.count("*").alias("n_all"))
+    return lookup_join(succeeded, totals, WARD, source=takeovers).select(
+        "ward_id",
+        version.alias("first_version"),
+        F.coalesce("successor.last_before", "highest").alias("last_version"),
+        "model_family",
+        (F.coalesce("successor.n_before", "n_all") - F.col("n_before")).alias("n_versions"),
+        F.col("created_at").alias("started_at"),
+        F.col("successor.created_at").alias("ended_at"),
     )
 
 
