@@ -77,7 +77,8 @@ def test_borrowed_models_beat_the_baseline_on_a_pollutant_they_never_saw(spark,
 
 def test_a_pretrained_network_sees_calendar_days_with_weekdays_in_place(spark):
     repeats_last_week = [np.vstack([np.zeros(7), np.eye(7)])]
-    wards = {"fresh": range(21), "silent": range(7), "gap": [None] * 14 + [1, None, 3], "flat": [4] * 21, "none": [None]}
+    wards = {"fresh": range(21), "silent": range(7), "gap": [None] * 14 + [1, None, 3], "flat": [4] * 21}
+    wards["none"] = [None]
     forecast = tuples(pretrained.forecast_zero_shot(panel(spark, wards), repeats_last_week, FIRST_DAY + timedelta(21)))
     assert {ward: [yhat for name, *_, yhat in forecast if name == ward] for ward in wards} == {
         "fresh": pytest.approx(range(14, 21)),

@@ -186,7 +186,8 @@ def test_files_that_land_under_a_running_job_reach_the_gold_tables_once(warehous
             # The first call may be answered by a look at the folder that began before the last file landed.
             stream.processAllAvailable()
             stream.processAllAvailable()
-        return [tuples(warehouse.read(table), "ward_id") for table in (tables.DAILY_SERIES, tables.ACTIVE_SUBSCRIPTIONS)]
+        gold = tables.DAILY_SERIES, tables.ACTIVE_SUBSCRIPTIONS
+        return [tuples(warehouse.read(table), "ward_id") for table in gold]
 
     with watching(warehouse, landing, "200 milliseconds") as streams:
         land(landing, "*_1.csv", HEADER + "A,2026-01-10,1")

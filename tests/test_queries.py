@@ -141,7 +141,8 @@ def test_each_pollutant_gets_one_champion_and_pm25_the_usual_scores(result):
     assert [row[1:] for row in tuples(scores, "pollutant", *compared) if row[0] == "pm25"] == usual
     assert len(set(tuples(scores, "run_id"))) == scores.num_rows == 3 * len(usual)
     best = {}
-    for ward, pollutant, *_, is_champion in tuples(scores, "ward_id", "pollutant", "smape_backtest", "model", "is_champion"):
+    ranked = tuples(scores, "ward_id", "pollutant", "smape_backtest", "model", "is_champion")
+    for ward, pollutant, *_, is_champion in ranked:
         assert is_champion == ((ward, pollutant) not in best)
         best[ward, pollutant] = True
 
@@ -156,7 +157,8 @@ def test_all_pollutants_are_banded_together_and_alerted_on(result, sql):
 
     for name in ("pm25", "no2", "o3"):
         baseline = tuples(result("forecast_all_pollutants"), "ward_id", "ds", f"yhat_{name}")
-        for (*day, model), expected in zip(tuples(days, "ward_id", "ds", f"yhat_{name}", f"model_{name}"), baseline, strict=True):
+        forecast = tuples(days, "ward_id", "ds", f"yhat_{name}", f"model_{name}")
+        for (*day, model), expected in zip(forecast, baseline, strict=True):
             assert tuple(day) == expected if model == "seasonal_naive" else abs(day[2]) < INF
 
     counts = f"""

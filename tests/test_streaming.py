@@ -86,7 +86,8 @@ def test_compaction_between_two_runs_of_a_stream_changes_no_count(spark, exports
     for half in ("hash(audit_id) < 0", "hash(audit_id) >= 0"):
         warehouse.append(tables.DELIVERY_AUDIT, export.receipts().where(half))
     for _ in range(2):
-        deliveries.stream_delivery_throughput(warehouse, warehouse.read_stream(tables.DELIVERY_AUDIT)).awaitTermination()
+        receipts = warehouse.read_stream(tables.DELIVERY_AUDIT)
+        deliveries.stream_delivery_throughput(warehouse, receipts).awaitTermination()
         cli.main(["compact", "--warehouse", warehouse.root])
     expected = sql(RECEIPTS_PER_MINUTE_SQL, delivery_receipts=warehouse.read(tables.DELIVERY_AUDIT).toArrow())
     assert_same_rows(warehouse.read(tables.RECEIPTS_PER_MINUTE), expected)

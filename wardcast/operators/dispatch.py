@@ -65,7 +65,7 @@ def unsent_alerts(alerts: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def due_alerts(ledger: DataFrame, receipts: DataFrame, log: DataFrame, as_of: datetime) -> DataFrame:
-    """One row for each alert that `dispatch_queue` says is due and that hasn't been sent since, unless its day is past."""
+    """One row for each alert that is due by `dispatch_queue` and hasn't been sent since, unless its day has passed."""
     due = dispatch_queue(ledger, receipts, as_of).where("is_due").join(_last_sent(log), ALERT_KEY, "left")
     is_retry = (F.col("queue_state") == "retry") & (F.col("last_sent_at") < F.col("due_at"))
     current = one_row_per_alert(ledger.where(F.col("forecast_date") >= run_date(as_of)))

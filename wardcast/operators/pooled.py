@@ -49,7 +49,8 @@ def holdout_forecasts(
     split = with_cutoff(series, days)
     training = split.where(~F.col("is_test"))
     weights = learn_weights(training, keys, max_deviation=max_deviation)
-    outlooks = _outlooks(_deviations(training, keys, max_deviation), weights, keys, F.date_add(F.max("cutoff"), 1), days)
+    start = F.date_add(F.max("cutoff"), 1)
+    outlooks = _outlooks(_deviations(training, keys, max_deviation), weights, keys, start, days)
     step = F.row_number().over(Window.partitionBy(*keys).orderBy("ds"))
     held_out = split.where("is_test").withColumn("step", step)
     return held_out.join(outlooks, list(keys), "left").select(*keys, "step", "ds", "y", _forecast().alias("yhat"))
@@ -88,7 +89,7 @@ def _deviations(series: DataFrame, keys: Sequence[str], limit: float) -> DataFra
 def _outlooks(
     deviations: DataFrame, weights: Sequence[float], keys: Sequence[str], start: Column, horizon: int
 ) -> DataFrame:
-    """Per series: the `usual` level of each weekday, and the deviations `ahead` from `start`, however far off that is."""
+    """Per series: the `usual` level of each weekday, and the deviations `ahead` from `start`, however far off."""
     any_weekday = (F.min("usual") + F.max("usual")) / 2
     usual = [F.coalesce(F.max(F.when(F.weekday("ds") == day, F.col("usual"))), any_weekday) for day in range(WEEK)]
     summaries = deviations.groupBy(*keys).agg(

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Mapping, Sequence
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -75,7 +75,8 @@ def maybe_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> D
     word = F.pmod(digest, F.lit(_FILTER_WORDS))
     # A shift uses only the lowest six bits of its distance.
     distances = [F.shiftrightunsigned(digest, skipped).cast("int") for skipped in (40, 46, 52)]
-    bits = reduce(lambda a, b: a.bitwiseOR(b), [F.call_function("shiftleft", F.lit(1).cast("long"), d) for d in distances])
+    first, second, third = (F.call_function("shiftleft", F.lit(1).cast("long"), distance) for distance in distances)
+    bits = first.bitwiseOR(second).bitwiseOR(third)
     bloom = others.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     probed = rows.withColumn("_word", word).join(F.broadcast(bloom), "_word")
     return probed.where(F.col("_bits").bitwiseAND(bits) == bits).drop("_word", "_bits")

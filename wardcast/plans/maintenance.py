@@ -36,7 +36,7 @@ def archive_runs(warehouse: Warehouse, as_of: datetime, months: int = 6) -> None
 def compact(warehouse: Warehouse, table: Table) -> DataFrame:
     """Rewrite an upserted table without its superseded rows."""
     if not table.newest_by:
-        raise ValueError(f"{table.name} supersedes no rows, and a stream that reads it would take rewritten ones as new")
+        raise ValueError(f"{table.name} supersedes no rows, and its streams would take rewritten ones as new")
     return warehouse.replace(table, warehouse.read(table))
 
 

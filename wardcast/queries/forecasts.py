@@ -249,7 +249,8 @@ SELECT champion.ward_id, {RUN_DATE_SQL} + step - 1 AS ds, version, run_id, run.m
     WHEN yhat IS NULL THEN 'no_value'
 END AS problem
 FROM (
-    SELECT ward_id, max(version) AS version, arg_max(run_id, version) AS run_id, CAST(unnest(range(1, 8)) AS INT) AS step
+    SELECT ward_id, max(version) AS version, arg_max(run_id, version) AS run_id,
+        CAST(unnest(range(1, 8)) AS INT) AS step
     FROM model_versions
     GROUP BY ward_id
 ) champion
