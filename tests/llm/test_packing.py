@@ -22,7 +22,8 @@ def balanced(lengths, capacity, cost=AttentionCost()) -> list[list[int]]:
 def assert_packed(pieces: pa.Table, ids: dict[int, list[int]], capacity: int = 1024) -> int:
     """Every id lies in one piece, and no sequence has a gap or is too long. Returns the padding."""
     reached, filled = defaultdict(int), defaultdict(int)
-    for doc_id, start, length, checksum, total in tuples(pieces, "doc_id", "start", "length", "ids_crc32", "doc_tokens"):
+    by_document = tuples(pieces, "doc_id", "start", "length", "ids_crc32", "doc_tokens")
+    for doc_id, start, length, checksum, total in by_document:
         whole = [*ids[doc_id], 0]
         assert (start, total) == (reached[doc_id], len(whole)) and length > 0
         assert checksum == zlib.crc32(np.array(whole[start : start + length], "<u4").tobytes())
@@ -74,6 +75,12 @@ def test_null_ids_repeated_rows_the_order_of_rows_and_no_rows(spark, tokenizer):
     assert pack_documents(documents(spark, []), tokenizer).collect() == []
 
 
+def test_sequence_ids_stay_unique_when_one_task_takes_over_several_partitions(spark, tokenizer):
+    pieces = pack_documents(documents(spark, map(prose, range(20))).repartition(4), tokenizer).coalesce(1)
+    places = tuples(pieces, "sequence_id", "offset")
+    assert len(set(places)) == len(places)
+
+
 def test_query_packs_every_id_once_with_little_padding_and_no_shuffle(spark, sample, sample_texts, library_ids):
     pieces = queries.packed_pieces(spark, sample)
     assert assert_packed(pieces.toArrow(), {doc_id: library_ids(text) for doc_id, text in sample_texts.items()}) < 1024

@@ -13,12 +13,11 @@ import heapq
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import islice, pairwise
+from itertools import groupby, islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +32,7 @@ POOL_DOCUMENTS = 4096
 # How ids are laid out in a `tokens` column.
 ID_TYPE = np.dtype("<u4")
 _PIECE_COLUMNS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
-_SEQUENCES_PER_TASK = 1 << 32
+_SEQUENCES_PER_PARTITION = 1 << 32
 _IDS_PER_BATCH = 1 << 20
 
 
@@ -85,14 +84,16 @@ def pack_documents(
     layout = pa.schema([*[(name, pa.int64()) for name in _PIECE_COLUMNS], ("tokens", pa.binary())])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sequences = _sequences(_tokenized(batches, tokenizer.encoder(), end_id), capacity, cost, pool_documents)
-        rows = _piece_rows(sequences, TaskContext.get().partitionId() * _SEQUENCES_PER_TASK)
-        while some := list(islice(rows, math.ceil(_IDS_PER_BATCH / capacity))):
-            yield pa.record_batch(list(zip(*some)), layout)
+        for partition, own in groupby(filter(len, batches), lambda batch: batch["partition"][0].as_py()):
+            sequences = _sequences(_tokenized(own, tokenizer.encoder(), end_id), capacity, cost, pool_documents)
+            rows = _piece_rows(sequences, partition * _SEQUENCES_PER_PARTITION)
+            while some := list(islice(rows, math.ceil(_IDS_PER_BATCH / capacity))):
+                yield pa.record_batch(list(zip(*some)), layout)
 
     texts = documents.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
+    in_order = texts.sortWithinPartitions("doc_id", "text").withColumn("partition", F.spark_partition_id())
     columns = ", ".join(f"{name} long" for name in _PIECE_COLUMNS)
-    return texts.sortWithinPartitions("doc_id", "text").mapInArrow(pack, f"{columns}, tokens binary")
+    return in_order.mapInArrow(pack, f"{columns}, tokens binary")
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = CAPACITY, pad_id: int = END_ID) -> DataFrame:
