@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import pyarrow.compute as pc
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clutter
@@ -42,10 +44,13 @@ def test_each_stage_does_its_work_on_what_the_one_before_kept(spark, sample, lib
 def test_odd_rows_pass_through_all_stages(spark, sample):
     texts = [*ODD_TEXTS, *[prose(1, 60_000) + " ann@example.org"] * 2, prose(2)]
     ids = [*range(-len(ODD_TEXTS), 0), -100, -100, None]
-    good, cut, distinct, redacted, pieces = stage_results(spark, documents(spark, texts, ids), sample)
+    # One text is corrupted on purpose with bytes that aren't UTF-8.
+    corrupted = F.when(F.col("text") == "one", F.lit(b"one \xff\xc3 1").cast("string")).otherwise(F.col("text"))
+    rows = documents(spark, texts, ids).withColumn("text", corrupted)
+    good, cut, distinct, redacted, pieces = stage_results(spark, rows, sample)
     # One of the four texts without words stays, and one of the repeated rows.
     assert [len(result) for result in (good, cut, distinct)] == [len(texts), len(texts), len(texts) - 4]
-    assert dict(tuples(redacted, "doc_id", "text"))[-100].endswith(" <EMAIL>")
+    assert redacted.filter(pc.field("doc_id") == -100)["text"][0].as_py().endswith(" <EMAIL>")
     assert set(pieces["doc_id"].to_pylist()) == set(distinct["doc_id"].to_pylist())
 
 

@@ -3,6 +3,7 @@
 Operators take a DataFrame with a `doc_id` and a `text`, unless they say otherwise, and share these rules:
 
 - A null text counts as an empty one, and texts of any length are processed whole.
+- Bytes that aren't UTF-8 count as U+FFFD.
 - An empty table gives an empty result with the usual columns.
 - Other columns never affect a result. Where they are passed on, one that is named like a result column is replaced.
 

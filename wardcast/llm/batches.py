@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from wardcast.llm.expressions import or_empty
 
@@ -37,6 +37,8 @@ def convert_column(
     """Replace a column of texts or lists by the columns that a function makes of it. Each task `start`s its own."""
     made = StructType.fromDDL(returns)
     rows = rows.drop(*set(made.names) - {column})
+    if not isinstance(rows.schema[column].dataType, ArrayType):
+        rows = rows.withColumn(column, or_empty(column))
     schema = StructType([*rows.drop(column).schema, *made])
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 
 def or_empty(text: Column | str) -> Column:
-    return F.coalesce(text, F.lit(""))
+    """A text that can cross to Python: never null, and with U+FFFD for bytes that aren't UTF-8."""
+    return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

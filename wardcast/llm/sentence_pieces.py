@@ -43,7 +43,7 @@ def round_trip(documents: DataFrame, model_path: str | Path) -> DataFrame:
     def there_and_back(model: PieceTransducer, texts: pa.Array) -> list[pa.Array]:
         ids = model.encode(texts)
         decoded = model.decode(ids)
-        return [ids, decoded, pc.equal(decoded, texts.fill_null(""))]
+        return [ids, decoded, pc.equal(decoded, texts)]
 
     returns = "ids array<int>, decoded string, is_lossless boolean"
     return _converted(documents, "text", model_path, there_and_back, returns)

@@ -35,7 +35,7 @@ def count_tokens(documents: DataFrame, tokenizer: ByteLevelTokenizer) -> DataFra
 
     def counter() -> Callable[[pa.Array], list[pa.Array]]:
         encode = tokenizer.encoder()
-        return lambda texts: [pc.list_value_length(encode(texts.fill_null(""))).cast(pa.int64())]
+        return lambda texts: [pc.list_value_length(encode(texts)).cast(pa.int64())]
 
     counted = convert_column(documents.select("doc_id", "source", "lang", "text"), "text", counter, "n_tokens long")
     return counted.withColumn("tokenizer", F.lit(tokenizer.version))
