@@ -95,6 +95,7 @@ def _parser() -> ArgumentParser:
     add("archive", _archive)
     add("redact", _redact)
     add("compact", _compact)
+    add("superseded", _superseded)
 
     command = commands.add_parser("validate", help=_validate.__doc__)
     command.set_defaults(job=_validate)
@@ -223,6 +224,12 @@ def _compact(warehouse: Warehouse, _: Namespace) -> None:
         maintenance.compact(warehouse, table)
 
 
+def _superseded(warehouse: Warehouse, _: Namespace) -> None:
+    """List the outdated table versions that earlier jobs left, one folder per line, for a retention job to remove."""
+    for folder in warehouse.superseded_folders():
+        print(folder)
+
+
 def _validate(spark: SparkSession, options: Namespace) -> None:
     """Show files in a landing folder that belong to no feed, or whose columns or lines are faulty."""
     findings = Landing(options.landing).validate(spark)

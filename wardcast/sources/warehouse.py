@@ -62,16 +62,17 @@ class Warehouse:
     def ensure(self, table: Table) -> str:
         """Create the table, empty and typed, if it is absent. Returns its current folder."""
         with self._lock:
-            versions = self._versions(table)
-            return self._folder(table, versions[-1]) if versions else self._add_version(table, None)
+            versions = self._versions(table.name)
+            return self._folder(table.name, versions[-1]) if versions else self._add_version(table, None)
 
     def describe(self, table: Table) -> dict:
         """The comment, properties, columns and layout stored with the table."""
         return json.loads(self._folders.read_text(f"{self.ensure(table)}/{_DESCRIPTION}"))
 
-    def superseded_folders(self, table: Table) -> list[str]:
-        """Earlier versions, which an administrator may remove once no job reads them."""
-        return [self._folder(table, version) for version in self._versions(table)[:-1]]
+    def superseded_folders(self, table: Table | None = None) -> list[str]:
+        """Earlier versions of one table or of all, which an administrator may remove once no job reads them."""
+        names = [table.name] if table else sorted(self._folders.names(self.root))
+        return [self._folder(name, version) for name in names for version in self._versions(name)[:-1]]
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now."""
@@ -117,12 +118,12 @@ class Warehouse:
         stored_keys = (stored if among is None else stored.where(among)).select(key).distinct()
         return self.append(table, rows.join(stored_keys, key, "left_anti").dropDuplicates(key))
 
-    def _versions(self, table: Table) -> list[int]:
-        names = self._folders.names(f"{self.root}/{table.name}")
+    def _versions(self, table_name: str) -> list[int]:
+        names = self._folders.names(f"{self.root}/{table_name}")
         return sorted(int(name[1:]) for name in names if re.fullmatch(r"v\d+", name))
 
-    def _folder(self, table: Table, version: int) -> str:
-        return f"{self.root}/{table.name}/v{version}"
+    def _folder(self, table_name: str, version: int) -> str:
+        return f"{self.root}/{table_name}/v{version}"
 
     def _draft_folder(self, table: Table) -> str:
         return f"{self.root}/{table.name}/_drafts/{uuid.uuid4().hex}"
@@ -141,7 +142,7 @@ class Warehouse:
             "buckets": buckets,
         }
         self._folders.write_text(f"{draft}/{_DESCRIPTION}", json.dumps(description))
-        target = self._folder(table, max(self._versions(table), default=0) + 1)
+        target = self._folder(table.name, max(self._versions(table.name), default=0) + 1)
         self._publish(table, draft, target)
         own = self._own_versions[table.name]
         own.append(target)
