@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from wardcast.llm.binary_codes import Quantizer, unit_vectors
 from wardcast.llm.components import smallest_linked, with_component_id
 from wardcast.llm.expressions import wide_hash
-from wardcast.operators.skew import lookup_join
+from wardcast.operators.skew import counted_lookup_join, lookup_join
 from wardcast.session import cut_lineage, task_count
 
 THRESHOLD = 0.98
@@ -164,7 +164,7 @@ def _is_usable(vector: Column) -> Column:
 def _compared(nodes: DataFrame, search: Search) -> DataFrame:
     pivots = F.least(F.pow(2, F.ceil(F.log2(F.ceil(F.col("count") / search.vectors_per_pivot)))), F.lit(MAX_PIVOTS))
     groups = nodes.groupBy(*_GROUP).count().where("count > 1").select(*_GROUP, pivots.cast("int").alias("pivots"))
-    sized = lookup_join(nodes.drop("key", "first_id"), groups, _GROUP)
+    sized = counted_lookup_join(nodes.drop("key", "first_id"), groups, _GROUP)
     schema = StructType([*sized.schema, *StructType.fromDDL("code binary, factor float, cells array<int>")])
     indexed = cut_lineage(sized.mapInArrow(search.index, schema).drop("pivots"))
 
@@ -173,7 +173,7 @@ def _compared(nodes: DataFrame, search: Search) -> DataFrame:
     sizes = members.groupBy(*_CELL).count().where("count > 1")
     blocks = sizes.select(*_CELL, F.ceil(F.col("count") / search.block_size).alias("blocks"))
     tiled = (
-        lookup_join(members, blocks, _CELL)
+        counted_lookup_join(members, blocks, _CELL)
         .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")})
