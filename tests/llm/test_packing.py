@@ -39,12 +39,18 @@ def assert_packed(pieces: pa.Table, ids: dict[int, list[int]], capacity: int = 1
 def test_encoding_word_by_word_gives_the_ids_of_whole_texts(monkeypatch, tokenizer, library_ids, remembered_bytes):
     monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", remembered_bytes)
     chance, encode = random.Random(0), tokenizer.encoder()
-    parts = [*"   \n\t\u00a0'.1éa😀", "s", "the", "ll", "<|endoftext|>"]
+    parts = [*"   \n\t\u00a0'.1éa😀", "s", "the", "ll", ",", "\x85", "×", "語", "<|endoftext|>"]
     texts = ["".join(chance.choices(parts, k=chance.randint(0, 20))) for _ in range(3000)] + ODD_TEXTS[1:]
     for some in (texts[:5], texts[5:2000], [""], texts[1000:], texts[:5]):
         assert encode(pa.array(["unused", *some])[1:]).to_pylist() == [library_ids(text) for text in some]
 
 
+def test_letters_of_every_script_get_the_ids_of_the_library(tokenizer, library_ids):
+    letters = [letter for letter in map(chr, range(0x20000)) if letter.isalpha()]
+    text = "".join(f" a{letter}{letter}s" for letter in letters[:3000] + letters[3000::7])
+    assert tokenizer.encoder()(pa.array([text])).to_pylist() == [library_ids(text)]
+
+
 def test_a_piece_goes_to_the_cheapest_sequence_and_not_to_the_emptiest():
     assert balanced([8, 5, 4, 1], 10, AttentionCost(linear=1, quadratic=1)) == [[8], [5, 4, 1]]
     assert balanced([8, 5, 4, 1], 10, AttentionCost(linear=1, quadratic=0)) == [[8, 1], [5, 4]]

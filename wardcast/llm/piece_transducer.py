@@ -25,7 +25,7 @@ import sentencepiece
 from sentencepiece import sentencepiece_model_pb2 as schema
 
 from wardcast.llm.batches import list_values
-from wardcast.llm.tokenizing import ID_LISTS, WordByWord
+from wardcast.llm.tokenizing import WordByWord
 
 _SPACE_MARK = "▁"
 _REMEMBERED_ARCS = 1 << 20
@@ -103,7 +103,7 @@ class PieceTransducer:
         self._weight = self._merge_weight if trainer.model_type == trainer.BPE else self._unigram_weight
         self._arcs_weighed = count()
         self._spans_words = any(" " in piece.lstrip(" ") for piece in self._ids)
-        self._by_word = WordByWord(self._word_starts, self._encode_words)
+        self._by_word = WordByWord(self._word_starts, self._encode_word)
 
         # The inverse transducer. Its second half is for a text's first piece, which loses the space that was added.
         opens_word = [entry.piece.startswith(_SPACE_MARK) and normalizer.add_dummy_prefix for entry in spec.pieces]
@@ -122,17 +122,14 @@ class PieceTransducer:
         firsts = np.searchsorted(visible, offsets)
         ids[visible[firsts[:-1][np.diff(firsts) > 0]]] += size
         joined = pc.binary_join(pa.ListArray.from_arrays(offsets, self._surfaces.take(ids)), b"").to_pylist()
-        texts = [_STRAY_BYTE.sub("\ufffd", text.decode(errors="surrogateescape")).replace("\udcff", "") for text in joined]
-        return pa.array(texts, pa.string())
+        escaped = (text.decode(errors="surrogateescape") for text in joined)
+        return pa.array([_STRAY_BYTE.sub("\ufffd", text).replace("\udcff", "") for text in escaped], pa.string())
 
     def _word_starts(self, data: np.ndarray) -> np.ndarray:
-        """Unless a piece spans words, every path passes the state before a run of spaces, so the lattice splits there."""
+        """Unless a piece spans words, all paths meet before a run of spaces, so the lattice can be split there."""
         is_space = data == ord(" ")
         return is_space & ~np.roll(is_space, 1) & (not self._spans_words)
 
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        return pa.array(map(self._encode_word, words.to_pylist()), ID_LISTS, size=len(words))
-
     def _encode_word(self, word: str) -> list[int]:
         if self._alphabet.issuperset(word):
             return self._shortest_path(word)

@@ -5,8 +5,8 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
 from collections.abc import Callable
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -23,7 +23,10 @@ WordStarts = Callable[[np.ndarray], np.ndarray]
 
 ID_LISTS = pa.list_(pa.int32())
 _REMEMBERED_BYTES = 16 << 20
-_WORDS_PER_CALL = 256
+
+# A byte-level vocabulary writes each visible byte as its Latin-1 character, and the others as U+0100, U+0101 and so on.
+_HIDDEN_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_CHARACTERS = "".join(chr(0x100 + _HIDDEN_BYTES.index(n) if n in _HIDDEN_BYTES else n) for n in range(0x100))
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> Path:
@@ -34,8 +37,8 @@ def tokenizer_path(name: str, folder: str | None = None) -> Path:
 class WordByWord:
     """An encoder that cuts texts into words and remembers the ids of a bounded number of them."""
 
-    def __init__(self, word_starts: WordStarts, encode_words: Encoder):
-        self._word_starts, self._encode_words = word_starts, encode_words
+    def __init__(self, word_starts: WordStarts, encode_word: Callable[[str], list[int]]):
+        self._word_starts, self._encode_word = word_starts, encode_word
         self._words, self._ids = pa.array([], pa.large_string()), pa.array([], ID_LISTS)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
@@ -44,8 +47,10 @@ class WordByWord:
         is_cut[offsets] = True
         cuts, known = np.flatnonzero(is_cut), len(self._words)
 
-        coded = pa.concat_arrays([self._words, _strings(data, cuts)]).dictionary_encode()
-        ids = pa.concat_arrays([self._ids, self._encode_words(coded.dictionary[known:])])
+        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
+        unknown = coded.dictionary[known:].to_numpy(zero_copy_only=False)
+        ids = pa.concat_arrays([self._ids, pa.array([self._encode_word(word) for word in unknown], ID_LISTS)])
         if coded.dictionary.nbytes <= _REMEMBERED_BYTES:
             self._words, self._ids = coded.dictionary, ids
         by_word = ids.take(coded.indices[known:])
@@ -63,39 +68,33 @@ class ByteLevelTokenizer:
         settings = json.loads(definition)
         splitter = settings["pre_tokenizer"] or {}
         is_plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-        if not is_plain or splitter["add_prefix_space"] or settings["normalizer"]:
+        added = settings["added_tokens"]
+        spans_words = any(re.search("[ .,]", token["content"]) or token["lstrip"] or token["rstrip"] for token in added)
+        if not is_plain or spans_words or splitter["add_prefix_space"] or settings["normalizer"]:
             raise ValueError(f"{path} is not a plain byte-level tokenizer")
         self.version = f"{Path(path).stem}@{hashlib.sha256(definition).hexdigest()[:12]}"
         self._definition = spark.sparkContext.broadcast(definition)
 
     def encoder(self) -> Encoder:
         """A new encoder, for use within one task."""
-        # Spark already runs a task on every core; the library's own threads would only get in their way.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_buffer(self._definition.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        # Each character of a byte-level token stands for one byte of text.
-        token_bytes = np.array([len(tokenizer.id_to_token(number)) for number in range(tokenizer.get_vocab_size())])
-
-        def encode_words(words: pa.Array) -> pa.ListArray:
-            """Encode runs of words that would be cut apart again anyway, which is twice as fast as one by one."""
-            data, offsets = utf8_bytes(words)
-            continues = np.append(_after_visible_character(data), False)[offsets]
-            continues[::_WORDS_PER_CALL] = False
-            runs = _strings(data, offsets[~continues]).to_pylist()
-            encoded = (tokenizer.encode_batch_fast([run], add_special_tokens=False)[0].ids for run in runs)
-            ids = np.fromiter(chain.from_iterable(encoded), np.int32)
-            return pa.ListArray.from_arrays(np.searchsorted(np.cumsum(token_bytes[ids]), offsets, side="right"), ids)
-
-        return WordByWord(_after_visible_character, encode_words)
+        merge = tokenizer.model.tokenize
 
+        def encode_word(word: str) -> list[int]:
+            # The library would not split a word of letters any further, so it can go straight to the merges.
+            if word.removeprefix(" ").isalpha():
+                return [token.id for token in merge(word.encode().decode("latin-1").translate(_BYTE_CHARACTERS))]
+            return tokenizer.encode(word, add_special_tokens=False).ids
 
-def _after_visible_character(data: np.ndarray) -> np.ndarray:
-    """Spaces that follow a visible ASCII character. A byte-level tokenizer always splits there."""
-    before = np.roll(data, 1)
-    return (data == ord(" ")) & (before > ord(" ")) & (before <= ord("~"))
+        return WordByWord(_byte_level_borders, encode_word)
 
 
-def _strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
+def _byte_level_borders(data: np.ndarray) -> np.ndarray:
+    """A byte-level tokenizer always splits at a space after a visible character, and at '.' or ',' after a letter."""
+    before, lead = np.roll(data, 1), np.roll(data, 2)
+    # None of the two-byte characters from U+00C0 on is white space.
+    after_visible = (before > ord(" ")) & (before <= ord("~")) | (lead >= 0xC3) & (lead <= 0xDF)
+    after_letter = (before >= ord("a")) & (before <= ord("z"))
+    return (data == ord(" ")) & after_visible | ((data == ord(".")) | (data == ord(","))) & after_letter
