@@ -8,12 +8,13 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, documents, plan_of, prose, with_clutter
 from tests.support import applied, frame, tuples
 from wardcast.llm import queries
 from wardcast.llm.examples import labelled_examples
-from wardcast.llm.quality_ranking import fit_classifier, fit_ranker
+from wardcast.llm.quality_ranking import drop_rejected, fit_classifier, fit_ranker
 from wardcast.llm.quality_rules import Condition, Rule, apply_rules, learn_rules
 from wardcast.llm.text_statistics import text_statistics
 
@@ -78,6 +79,13 @@ def test_classifier_tells_unseen_junk_from_prose_and_scores_any_text(spark, labe
     assert all(0 <= score <= 1 for score in scores) and scores[0] == scores[1]
 
 
+def test_rejected_rows_go_with_all_their_copies_whatever_their_ids(labelled):
+    rows, labels = labelled
+    kept = drop_rejected(rows.union(rows.withColumn("doc_id", F.lit(None))), labels)
+    assert kept.columns == rows.columns
+    assert tuples(kept, "doc_id") == [(None,)] * 180 + [(seed,) for seed in range(240) if seed % 4]
+
+
 def test_classifier_learns_words_that_no_statistic_shows(spark):
     def marked(seeds: range) -> list[str]:
         return [prose(seed) + (" study proof" if seed % 4 else " cheap pills") for seed in seeds]
@@ -148,7 +156,7 @@ def test_scores_are_accurate_on_held_out_labels_and_never_depend_on_them(spark,
     found = tuples(scores)
     predicted = {doc_id: verdict for doc_id, held_out, _, verdict in found if held_out}
     assert sum(predicted[doc_id] == label for doc_id, label in held_out_labels.items()) >= 0.97 * len(held_out_labels)
-    assert plan_of(scores).count("ArrowEvalPython") == 1
+    assert "ArrowEvalPython" not in plan_of(scores)
 
     labels = tuples(pq.read_table(f"{sample}/labels.parquet"), "doc_id", "quality")
     flipped = [(doc_id, quality ^ (doc_id in held_out_labels)) for doc_id, quality in labels]

@@ -20,13 +20,15 @@ from wardcast.llm.expressions import or_empty
 
 # Bytes of text, or token ids, that a function gets at once.
 _SLICE_SIZE = 1 << 21
+# Functions that remember nothing between slices are fastest while their hash tables fit the processor's cache.
+_SMALL_SLICE_SIZE = 1 << 18
 
 
 def of_texts(function: Callable[[pa.Array], pa.Array], returns: str, text: Column | str) -> Column:
     """Apply a function that gives one small value per text. It sees null texts as empty ones."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[part]) for part in slices(texts)])
+        return pa.concat_arrays([function(texts[part]) for part in slices(texts, _SMALL_SLICE_SIZE)])
 
     return F.arrow_udf(apply, returns)(or_empty(text))
 
@@ -67,10 +69,10 @@ def list_values(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return lists.flatten().fill_null(-1).to_numpy(), np.append(0, np.cumsum(_sizes(lists)))
 
 
-def slices(values: pa.Array) -> list[slice]:
+def slices(values: pa.Array, size: int = _SLICE_SIZE) -> list[slice]:
     """Cut texts or lists into stretches of bounded size. A longer value ends its stretch."""
     sizes = _sizes(values)
-    cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // _SLICE_SIZE)) + 1
+    cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // size)) + 1
     return [slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(sizes)])]
 
 

@@ -19,9 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.llm.examples import MAX_EXAMPLES, bounded_sample, features_of, labelled_examples
-from wardcast.llm.expressions import let
+from wardcast.llm.expressions import let, wide_hash
 from wardcast.llm.text_statistics import FEATURES, features, text_statistics
 from wardcast.llm.word_features import BUCKETS, WordMatrix, weighted_words, word_buckets
+from wardcast.operators.skew import counted_lookup_join
+from wardcast.session import cut_lineage
 
 _KNOT_QUANTILES = (0.0, 0.02, 0.1, 0.5, 0.9, 0.98, 1.0)
 _OPPONENTS = 4
@@ -82,7 +84,10 @@ class QualityClassifier:
 
     def score(self, text: Column | str) -> Column:
         """The chance, from 0 to 1, that a text is preferred to one at the threshold. A null text scores as empty."""
-        return 1 / (1 + F.exp(self.threshold - self.ranker.strength(text)))
+        return self.score_of(self.ranker.strength(text))
+
+    def score_of(self, strength: Column) -> Column:
+        return 1 / (1 + F.exp(self.threshold - strength))
 
     def accepts(self, text: Column | str) -> Column:
         return self.score(text) >= 0.5
@@ -110,17 +115,44 @@ def fit_classifier(
     agrees best with the labels. Labels of one kind only, or none, state no preference: every text then scores alike,
     and is accepted.
     """
+    classifier, _ = _fit_and_rate(documents, labels, reject_share, max_examples)
+    return classifier
+
+
+def score_documents(
+    documents: DataFrame, labels: DataFrame, reject_share: float | None = None, max_examples: int = MAX_EXAMPLES
+) -> DataFrame:
+    """One row (doc_id, score) per row, repeated or not, by `fit_classifier`. Each text is analysed only once."""
+    classifier, rated = _fit_and_rate(documents, labels, reject_share, max_examples)
+    return rated.select("doc_id", classifier.score_of(F.col("strength")).alias("score"))
+
+
+def drop_rejected(
+    documents: DataFrame, labels: DataFrame, reject_share: float | None = None, max_examples: int = MAX_EXAMPLES
+) -> DataFrame:
+    """The rows that `fit_classifier` accepts, with all their columns. Equal texts all stay or all go."""
+    classifier, rated = _fit_and_rate(documents, labels, reject_share, max_examples)
+    rejected = rated.where(classifier.score_of(F.col("strength")) < 0.5).select("digest").distinct()
+    rows = documents.select(wide_hash("text").alias("digest"), F.struct("*").alias("row"))
+    return counted_lookup_join(rows, rejected, ["digest"], "left_anti").select("row.*")
+
+
+def _fit_and_rate(
+    documents: DataFrame, labels: DataFrame, reject_share: float | None, max_examples: int
+) -> tuple[QualityClassifier, DataFrame]:
     examples, is_good = labelled_examples(documents, labels, max_examples, words=word_buckets("text"))
     ranker, strengths = _fit(examples, *_pair_up(is_good))
-    quantiles = strength_quantiles(documents, ranker)
+    strength = ranker.strength("text").alias("strength")
+    rated = cut_lineage(documents.select("doc_id", wide_hash("text").alias("digest"), strength))
+    quantiles = _quantiles(rated)
     if reject_share is None:
         reject_share = _best_share(quantiles, strengths, is_good)
-    return QualityClassifier(ranker, quantiles.at(reject_share), reject_share)
+    return QualityClassifier(ranker, quantiles.at(reject_share), reject_share), rated
 
 
-def strength_quantiles(documents: DataFrame, ranker: Ranker) -> Quantiles:
+def _quantiles(rated: DataFrame) -> Quantiles:
     """Count every document into narrow bins of strength. The weights bound the strengths, and so the number of bins."""
-    counts = documents.select(F.floor(ranker.strength("text") * _BINS_PER_UNIT).alias("bin")).groupBy("bin").count()
+    counts = rated.groupBy(F.floor(F.col("strength") * _BINS_PER_UNIT)).count()
     bins, sizes = np.array(sorted(counts.collect()) or [(0, 1)]).T
     middles = (bins + 0.5) / _BINS_PER_UNIT
     cuts = np.concatenate([middles[:1] - 1, (middles[:-1] + middles[1:]) / 2, middles[-1:] + 1])

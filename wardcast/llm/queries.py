@@ -13,7 +13,7 @@ from wardcast.llm.examples import is_held_out
 from wardcast.llm.licenses import scan_licenses
 from wardcast.llm.line_dedup import remove_repeated_lines
 from wardcast.llm.packing import pack_documents
-from wardcast.llm.quality_ranking import fit_classifier
+from wardcast.llm.quality_ranking import score_documents
 from wardcast.llm.quality_rules import apply_rules, learn_rules
 from wardcast.llm.tokenizing import ByteLevelTokenizer, tokenizer_path
 
@@ -48,11 +48,9 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's learned quality score, and whether its label was held out from learning."""
-    documents = corpus.documents(spark, folder)
-    classifier = fit_classifier(documents, corpus.training_labels(spark, folder))
-    held_out = is_held_out(F.col("doc_id"))
-    scored = documents.select("doc_id", held_out.alias("held_out"), classifier.score("text").alias("score"))
-    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    scored = score_documents(corpus.documents(spark, folder), corpus.training_labels(spark, folder))
+    held_out, predicted = is_held_out(F.col("doc_id")), (F.col("score") >= 0.5).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:

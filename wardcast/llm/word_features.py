@@ -46,7 +46,7 @@ def _buckets(texts: pa.Array) -> pa.ListArray:
     words = pc.ascii_split_whitespace(texts)
     coded = words.flatten().dictionary_encode()
     bare = pc.ascii_trim(pc.utf8_lower(coded.dictionary), string.punctuation).cast(pa.large_binary())
-    hashes = np.fromiter(map(xxhash.xxh32_intdigest, bare.to_pylist()), np.int64)
+    hashes = np.fromiter(map(xxhash.xxh32_intdigest, bare.to_numpy(zero_copy_only=False)), np.int64)
     cells = np.sort(pc.list_parent_indices(words).to_numpy() * BUCKETS + hashes[coded.indices.to_numpy()] % BUCKETS)
     cells = cells[np.diff(cells, prepend=-1) > 0]
     offsets = np.searchsorted(cells, np.arange(len(texts) + 1) * BUCKETS)
