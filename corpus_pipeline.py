@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wardcast.llm import corpus, pii, simhash
 from wardcast.llm.line_dedup import remove_repeated_lines
 from wardcast.llm.packing import pack_documents
-from wardcast.llm.quality_ranking import fit_classifier
+from wardcast.llm.quality_ranking import drop_rejected
 from wardcast.llm.queries import BYTE_LEVEL_VOCABULARY
 from wardcast.llm.tokenizing import ByteLevelTokenizer, tokenizer_path
 from wardcast.session import stored
@@ -21,8 +21,7 @@ from wardcast.session import stored
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier learned from the folder's labels rejects. Equal texts all stay or all go."""
-    classifier = fit_classifier(docs, corpus.training_labels(spark, sf_dir))
-    return docs.select(*corpus.DOCUMENT_COLUMNS).where(classifier.accepts("text"))
+    return drop_rejected(docs.select(*corpus.DOCUMENT_COLUMNS), corpus.training_labels(spark, sf_dir))
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
