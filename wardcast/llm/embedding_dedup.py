@@ -62,7 +62,8 @@ class Search:
         for batch in batches:
             shapes = np.column_stack([batch["dimensions"], batch["pivots"]])
             for dimensions, pivots in np.unique(shapes, axis=0).tolist():
-                part, quantizer = batch.filter((shapes == (dimensions, pivots)).all(axis=1)), self._quantizer(dimensions)
+                part = batch.filter((shapes == (dimensions, pivots)).all(axis=1))
+                quantizer = self._quantizer(dimensions)
                 rotated = quantizer.rotate(_units(part["vector"]))
                 codes, factors = quantizer.encode(rotated)
                 made = [pa.array(map(bytes, codes), pa.binary()), pa.array(factors), self._cells(rotated, pivots)]
