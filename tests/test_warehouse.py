@@ -82,6 +82,13 @@ def test_partition_values_survive(warehouse, rows):
     assert tuples(warehouse.read(PARTITIONED)) == values
 
 
+def test_a_table_takes_on_new_partitions_by_being_rewritten(warehouse, rows):
+    warehouse.append(replace(PARTITIONED, partition_by=()), rows(("a", 1)))
+    warehouse.replace(PARTITIONED, warehouse.read(PARTITIONED))
+    warehouse.append(PARTITIONED, rows(("b", 2)))
+    assert tuples(warehouse.read(PARTITIONED)) == [("a", 1), ("b", 2)]
+
+
 def test_only_missing_keys_are_inserted(warehouse, rows):
     warehouse.replace(LOG, rows(("a", 1), ("a", 2)))
     offered = rows(("a", 3), ("b", 4), ("b", 4))
