@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import textwrap
+from importlib import metadata
 
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, assert_runs_in_jvm, documents, prose, with_clutter
-from tests.support import tuples
+from tests.support import applied, tuples
 from wardcast.llm import license_catalog as catalog
 from wardcast.llm import queries
-from wardcast.llm.licenses import known_digests, scan_licenses
+from wardcast.llm.licenses import known_digests, scan_licenses, text_digest
 
 
 def scanned(spark, texts, **options) -> list[tuple]:
@@ -31,6 +32,26 @@ def test_an_entire_text_matches_whatever_its_case_layout_holder_and_spelling(spa
     assert scanned(spark, texts) == [([name], name, "permissive") for name in expected]
 
 
+def test_holders_may_be_named_inside_the_clauses(spark):
+    named = (
+        catalog.BSD_TEMPLATE.format(third_clause=catalog.BSD_THIRD_CLAUSE)
+        .replace("the copyright holder nor", "Example\nLtd. nor")
+        .replace("THE COPYRIGHT HOLDERS AND CONTRIBUTORS", "EXAMPLE LTD")
+        .replace("THE COPYRIGHT HOLDER OR CONTRIBUTORS", "ANN EXAMPLE")
+    )
+    texts = [f"Copyright {{yyyy}} Example\n\nAll rights reserved.\n{named}", named.replace("without specific", "with")]
+    assert scanned(spark, texts) == [(["BSD-3-Clause"], "BSD-3-Clause", "permissive"), ([], None, None)]
+
+
+def test_long_licences_are_known_by_their_digests_alone(spark):
+    # pytest needs this package, which ships the Apache licence without its appendix.
+    (apache,) = [file.read_text() for file in metadata.files("packaging") if file.name == "LICENSE.APACHE"]
+    texts = [apache, apache.replace("END OF TERMS AND CONDITIONS", ""), apache.replace("royalty-free", "paid")]
+    assert [row[1] for row in scanned(spark, texts)] == ["Apache-2.0", "Apache-2.0", None]
+    own = [catalog.License("House", "reserved", digests=applied(spark, text_digest, "string", ["For staff only."]))]
+    assert scanned(spark, ["FOR STAFF ONLY"], licenses=own) == [(["House"], "House", "reserved")]
+
+
 def test_changed_terms_mentions_and_odd_texts_match_nothing(spark):
     changed = catalog.MIT_TEXT.replace("free of charge", "for a fee")
     texts = [changed, "It is not released under the MIT License.", *ODD_TEXTS]

@@ -15,16 +15,20 @@ NOTICE_VERBS = ("licensed", "released", "distributed", "available")
 
 @dataclass(frozen=True)
 class License:
-    """`names` are what titles and notices call it. `texts` are its whole text and its standard headers."""
+    """`names` are what titles and notices call it. `texts` are its whole text and its standard headers.
+
+    `digests` stand for further texts, as `licenses.text_digest` gives them.
+    """
 
     id: str
     terms: str
     names: Sequence[str] = ()
     texts: Sequence[str] = ()
+    digests: Sequence[str] = ()
 
     def wordings(self) -> Iterator[str]:
         yield f"SPDX-License-Identifier: {self.id}"
-        for title in ("", *self.names):
+        for title in ("", *self.names, *[f"The {name}" for name in self.names]):
             yield from (f"{title}\n{text}" for text in self.texts)
         for name in self.names:
             for opening in (f"{subject} {verb} under" for subject in NOTICE_SUBJECTS for verb in NOTICE_VERBS):
@@ -81,6 +85,10 @@ BSD_THIRD_CLAUSE = """
 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
 products derived from this software without specific prior written permission.
 """
+BSD_AUTHOR_CLAUSE = """
+3. The name of the author may not be used to endorse or promote products derived from this software without specific
+prior written permission.
+"""
 
 ZLIB_TEXT = """
 This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable
@@ -121,6 +129,41 @@ distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.
 
 UNLICENSE_OPENING = "This is free and unencumbered software released into the public domain."
 
+# The digests of long licences as published. Where there are three, the second is of the text without its appendix,
+# and the third also lacks the line "END OF TERMS AND CONDITIONS".
+LONG_TEXT_DIGESTS = {
+    "Apache-2.0": (
+        "465c0b1710f277ed651a3b35aacd3e49cb686e679f396dd77faef754769697c8",
+        "108472c690cd6c30d0f89b9d8902ac6eae5a43c1cf01710dc5389b04dada733a",
+        "0828cb31b87462656bc37a62b079fb7d5dd4b21049f02202c528bc5ac5c882b6",
+    ),
+    "CC0-1.0": ("b721575ca5fb1bf68a95a5bfbee82f7452e409712204268fb6af0fa054b2d22a",),
+    "GFDL-1.2": ("addb910c36e51ff5cf47135e4af33f21e95f6538f8d458c6b53548c348146663",),
+    "GFDL-1.3": ("1c69351d70f093fb02eadb6f1093f8d31d33bca853fac3a726baccb111c2fc47",),
+    "GPL-2.0": (
+        "8e82fba5a143a26bc28aa8637f3d6d50d4e1a5f2148954b0cd670a0b2e1632ae",
+        "f7eff6292492707fab3a3277d4686cf29741010e825652bc6290276be5f88017",
+        "fb96b86006f6d79efd8f38a911265e2de1ea25b1493cb02fdd9439f51f3c58ce",
+    ),
+    "GPL-3.0": (
+        "b689a527ff3330ae8fefb6c4db95a9e7c8268acb7d9938fae86558fb2dfd560e",
+        "7fcd902aa0da0d6989674f01ac9882fb3e8c4fe407ed1a8282b525465b261903",
+        "f180150656555c7298c0b4d6353e372231e2ef93255a9ee8c45bc0b42e64d93a",
+    ),
+    "LGPL-2.0": (
+        "9c605ac1baafe7fecfa5992647a430501a3e1d758205af8d28443f7b487d6cd4",
+        "8e47f47c0d29da672548a42b493f9daa7feda94b5e786242cf6886d175bd5674",
+        "feb3c60773e0226adb30cc608bf465e4ac145a5a100bccf45efde6aedd90ea48",
+    ),
+    "LGPL-2.1": (
+        "c3eb20dce867ac44c490f1c9e22a60be1d3e3d7a14e446559b536ed01e99edce",
+        "0ee3efb78dfadae0e3b326d8c0d94336441c1fe32fbd6fbdbc4e4e87750bb6d9",
+        "0ec5ba3eab68c067edf446da812751954f31ff047b880d2916dc422818f47123",
+    ),
+    "LGPL-3.0": ("a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98",),
+    "MPL-2.0": ("86def89f6c27e0d338c450dcb879a9cb010f8115eadfcaf3b374f338af6f9723",),
+}
+
 # The elements of Creative Commons licences, and the terms of each combination.
 COMMONS_ELEMENTS = {"BY": "Attribution", "SA": "ShareAlike", "ND": "NoDerivatives", "NC": "NonCommercial"}
 COMMONS_TERMS = {
@@ -138,7 +181,7 @@ def _gnu(short_name: str, name: str, version: str) -> License:
     names = (f"{name}, version {version}", f"{name} v{float(version)}", f"{short_name} v{version}", spdx_id)
     headers = [GNU_TEMPLATE.format(work=work, name=name, version=version) for work in ("program", "library")]
     tags = [f"SPDX-License-Identifier: {spdx_id}-{reach}" for reach in ("only", "or-later")]
-    return License(spdx_id, "copyleft", names, (*headers, *tags))
+    return License(spdx_id, "copyleft", names, (*headers, *tags), LONG_TEXT_DIGESTS.get(spdx_id, ()))
 
 
 def _commons(code: str) -> License:
@@ -148,14 +191,17 @@ def _commons(code: str) -> License:
 
 
 LICENSES = (
-    License("CC0-1.0", "public_domain", ("CC0", "CC0 1.0", "CC0 1.0 Universal")),
+    License("CC0-1.0", "public_domain", ("CC0", "CC0 1.0", "CC0 1.0 Universal"), (), LONG_TEXT_DIGESTS["CC0-1.0"]),
     License("Unlicense", "public_domain", ("Unlicense",), (UNLICENSE_OPENING,)),
     License("MIT", "permissive", ("MIT", "MIT License", "The MIT License (MIT)"), (MIT_TEXT,)),
     License("ISC", "permissive", ("ISC License",), (ISC_TEMPLATE.format(condition=ISC_CONDITION),)),
     License("0BSD", "permissive", ("BSD Zero Clause License",), (ISC_TEMPLATE.format(condition=""),)),
     License("BSD-2-Clause", "permissive", ("BSD 2-Clause License",), (BSD_TEMPLATE.format(third_clause=""),)),
     License(
-        "BSD-3-Clause", "permissive", ("BSD 3-Clause License",), (BSD_TEMPLATE.format(third_clause=BSD_THIRD_CLAUSE),)
+        "BSD-3-Clause",
+        "permissive",
+        ("BSD 3-Clause License",),
+        [BSD_TEMPLATE.format(third_clause=clause) for clause in (BSD_THIRD_CLAUSE, BSD_AUTHOR_CLAUSE)],
     ),
     License("Zlib", "permissive", ("zlib License",), (ZLIB_TEXT,)),
     License(
@@ -163,13 +209,17 @@ LICENSES = (
         "permissive",
         ("Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License", "Apache 2.0"),
         (APACHE_OPENING, APACHE_HEADER),
+        LONG_TEXT_DIGESTS["Apache-2.0"],
     ),
-    License("MPL-2.0", "copyleft", ("Mozilla Public License 2.0", "MPL 2.0"), (MPL_HEADER,)),
+    License("MPL-2.0", "copyleft", ("Mozilla Public License 2.0", "MPL 2.0"), (MPL_HEADER,), LONG_TEXT_DIGESTS["MPL-2.0"]),
+    _gnu("LGPL", "GNU Library General Public License", "2"),
     _gnu("LGPL", "GNU Lesser General Public License", "2.1"),
     _gnu("LGPL", "GNU Lesser General Public License", "3"),
     _gnu("GPL", "GNU General Public License", "2"),
     _gnu("GPL", "GNU General Public License", "3"),
     _gnu("AGPL", "GNU Affero General Public License", "3"),
+    _gnu("GFDL", "GNU Free Documentation License", "1.2"),
+    _gnu("GFDL", "GNU Free Documentation License", "1.3"),
     *map(_commons, COMMONS_TERMS),
     License("LicenseRef-All-Rights-Reserved", "reserved", texts=("All rights reserved.",)),
 )

@@ -35,9 +35,12 @@ EQUIVALENT_SPELLINGS = {
 
 _MARGIN = r"[^\p{L}\p{N}\n]{0,40}"
 # A copyright line, with the formula that often follows it and there says nothing about the licence.
-_COPYRIGHT_MARK = r"copyright:? *(?:\(c\)|[©<\[]|[0-9]{4})|\(c\) *[0-9]{4}|©"
-_COPYRIGHT_LINE = rf"(?:{_COPYRIGHT_MARK}).*(?:\n{_MARGIN}all rights reserved)?"
+_COPYRIGHT_MARK = r"copyright:? *(?:\(c\)|[©<\[{]|[0-9]{4})|\(c\) *[0-9]{4}|©"
+_COPYRIGHT_LINE = rf"(?:{_COPYRIGHT_MARK}).*(?:(?:\n{_MARGIN}){{1,2}}all rights reserved)?"
 _LIST_NUMBER = r"(?:[0-9]{1,2}[.)]|[a-z]\)) +(?=\p{L})"
+# Where short licences name their holder, in canonical form. All of those have the disclaimer.
+_DISCLAIMER = "innoeventshall"
+_HOLDER = rf"(neitherthenameof|softwareisprovidedby|{_DISCLAIMER}).{{1,100}}?(maybeusedto|asisand|beliable)"
 
 
 def scan_licenses(documents: DataFrame, licenses: Sequence[License] = LICENSES) -> DataFrame:
@@ -72,20 +75,28 @@ def canonical_text(text: Column | str) -> Column:
     return F.regexp_replace(plain, r"[^\p{L}\p{N}\n]+", "")
 
 
+def text_digest(text: Column | str) -> Column:
+    """The digest by which an entire text is looked up, for listing a licence without its wording."""
+    return _digest(canonical_text(text))
+
+
 def known_digests(spark: SparkSession, licenses: Sequence[License] = LICENSES) -> DataFrame:
     """One row (digest, license, strictness) for each wording of the licences, of which there may be `MAX_WORDINGS`."""
     entries = [
-        {"text": text, "license": entry.id, "strictness": TERMS.index(entry.terms)}
+        {form: value, "license": entry.id, "strictness": TERMS.index(entry.terms)}
         for entry in licenses
-        for text in entry.wordings()
+        for form, values in (("text", entry.wordings()), ("digest", entry.digests))
+        for value in values
     ]
     if len(entries) > MAX_WORDINGS:
         raise ValueError(f"{len(entries)} wordings are too many to broadcast")
-    listed = F.from_json(F.lit(json.dumps(entries)), "array<struct<text: string, license: string, strictness: int>>")
-    wordings = spark.range(1, numPartitions=1).select(F.inline(listed))
-    return wordings.select(_digest(canonical_text("text")).alias("digest"), "license", "strictness")
+    layout = "array<struct<text: string, digest: string, license: string, strictness: int>>"
+    wordings = spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(json.dumps(entries)), layout)))
+    return wordings.select(F.coalesce("digest", text_digest("text")).alias("digest"), "license", "strictness")
 
 
 def _digest(canonical: Column | str) -> Column:
-    """Line breaks are left out, so it doesn't matter how a text is wrapped."""
-    return F.sha2(F.replace(canonical, F.lit("\n"), F.lit("")), 256)
+    """Line breaks and holders are left out, so it doesn't matter how a text is wrapped or whose name it bears."""
+    joined = F.replace(canonical, F.lit("\n"), F.lit(""))
+    nameless = F.when(joined.contains(_DISCLAIMER), F.regexp_replace(joined, _HOLDER, "$1$2")).otherwise(joined)
+    return F.sha2(nameless, 256)
