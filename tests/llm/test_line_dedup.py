@@ -1,6 +1,10 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
+
+import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, assert_runs_in_jvm, documents, many_tasks, with_clutter
 from tests.support import tuples
@@ -45,6 +49,15 @@ def test_a_passage_in_a_third_of_all_texts_stays_once(spark):
     assert deduplicated(documents(spark, texts)) == brute_force(dict(enumerate(texts)))
 
 
+@pytest.mark.parametrize("text", ["", "a\nb\nc"])
+def test_a_row_that_is_a_third_of_the_table_is_spread_over_the_tasks(spark, text):
+    rows = documents(spark, ["a\nb\nc"] * 40_000 + [text] * 20_000, [*range(40_000), *[None] * 20_000])
+    with many_tasks(spark):
+        found = remove_repeated_lines(rows).select("text", F.spark_partition_id().alias("task")).toArrow()
+    assert Counter(found["text"].to_pylist()) == {"a\nb\nc": 1, "": 59_999}
+    assert max(Counter(found["task"].to_pylist()).values()) < 0.2 * len(found)
+
+
 def test_null_ids_repeated_rows_and_other_columns(spark):
     rows = documents(spark, ["a\nb\nc"] * 5, [None, 2, 2, 3, 3])
     cluttered = with_clutter(rows, "lines", "spans", "left", "document", "n_lines")

@@ -31,9 +31,13 @@ def remove_repeated_lines(documents: DataFrame, window_lines: int = WINDOW_LINES
     rows = documents.select(identity.alias("document"), F.struct("*").alias("row"))
     lines = F.split("row.text", "\n")
 
-    windows = stored(rows.select("document", F.inline(_windows(lines, window_lines))), "line-windows")
-    cuts = _later_occurrences(windows).groupBy("document").agg(F.sort_array(F.collect_set("span")).alias("spans"))
-    joined = rows.join(cuts, "document", "left").select("row", "spans", lines.alias("lines"))
+    # One entry `opens` each row, even one without windows, so heaps of repeated rows are found without the texts.
+    listed = rows.select("document", F.posexplode_outer(_windows(lines, window_lines)).alias("place", "found"))
+    entries = stored(listed.select("document", "found.*", (F.zeroifnull("place") == 0).alias("opens")), "line-windows")
+    later = _later_occurrences(entries.where(F.isnotnull("window")).drop("opens"))
+    cuts = later.groupBy("document").agg(F.sort_array(F.collect_set("span")).alias("spans"))
+    joined = lookup_join(rows, cuts, ["document"], "left", source=entries.where("opens"))
+    joined = joined.select("row", "spans", lines.alias("lines"))
     cut = joined.withColumn("left", F.when(F.col("spans").isNotNull(), _uncovered(F.col("lines"), F.col("spans"))))
     row = (
         F.col("row")
