@@ -3,6 +3,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -34,6 +35,28 @@ def test_estimates_are_unbiased_and_within_their_bounds():
     assert np.std(np.divide(errors, bounds)) == pytest.approx(1, abs=0.05)
 
 
+@pytest.mark.parametrize("dimensions", [2, 64, 300])
+def test_codes_alone_keep_pairs_at_the_threshold_and_rule_out_unrelated_ones(dimensions):
+    random, quantizer = np.random.default_rng(1), Quantizer(dimensions, 0)
+    units, others = (unit_vectors(random.standard_normal((2000, dimensions))) for _ in range(2))
+    sideways = unit_vectors(others - units * (others * units).sum(axis=1, keepdims=True))
+
+    def distances(cosine: float) -> np.ndarray:
+        turned = cosine * units + math.sqrt(1 - cosine**2) * sideways
+        codes = [quantizer.encode(quantizer.rotate(side))[0] for side in (units, turned)]
+        return quantizer.differing_bits(*codes).diagonal()
+
+    assert distances(0.98).max() < quantizer.most_differing_bits(0.98, 6) < distances(0.2).min()
+
+
+def test_a_vector_is_called_only_to_the_first_cell_that_it_shares_with_a_close_code():
+    near, far = bytes(32), b"\xff" * 32
+    place = {"dimensions": 8, "cell": 5, "block": 0, "low_block": 0, "high_block": 0}
+    members = [(near, [1]), (near, [2]), (far, [3]), (far, [3]), (b"\x0f" * 32, [])]
+    rows = [{"node": n, "code": code, "earlier_cells": cells, **place} for n, (code, cells) in enumerate(members)]
+    assert tuples(Search().screen(pa.Table.from_pylist(rows))) == [(0, 5), (1, 5)]
+
+
 @pytest.mark.parametrize("search", [Search(), Search(0.9, vectors_per_pivot=4, block_size=32)], ids=["usual", "split"])
 def test_links_around_the_threshold_and_crowds_of_copies_equal_brute_force(spark, search):
     random = np.random.default_rng(0)

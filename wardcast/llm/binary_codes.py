@@ -11,12 +11,15 @@ import math
 
 import numpy as np
 
+# Short vectors are padded with zeros before the rotation: fewer bits than this can't tell near from far by themselves.
+MIN_BITS = 256
+
 
 class Quantizer:
     """Codes vectors of one length. Every task that uses the same seed draws the same rotation."""
 
     def __init__(self, dimensions: int, seed: int):
-        self.bits = 64 * math.ceil(dimensions / 64)
+        self.bits = max(MIN_BITS, 64 * math.ceil(dimensions / 64))
         basis, triangle = np.linalg.qr(np.random.default_rng(seed).standard_normal((self.bits, dimensions)))
         # Without this choice of signs, the rotation would not be uniform.
         self._rotation = (basis * np.sign(np.diag(triangle))).T
@@ -30,17 +33,30 @@ class Quantizer:
 
     def estimate(self, codes: np.ndarray, factors: np.ndarray, rotated: np.ndarray) -> np.ndarray:
         """The cosine of each coded vector with each of some rotated unit vectors."""
-        signs = 2 * np.unpackbits(codes, axis=1).astype(np.float32) - 1
-        return (signs / (math.sqrt(self.bits) * factors[:, None])) @ rotated.T
+        return (_signs(codes) / (math.sqrt(self.bits) * factors[:, None])) @ rotated.T
 
     def error_bound(self, factors: np.ndarray, cosine: float, deviations: float) -> np.ndarray:
         """How far each coded vector's estimate of a true `cosine` can be off, at so many standard deviations."""
         spread = np.sqrt(np.maximum(1 - factors**2, 0) * (1 - cosine**2) / (self.bits - 1)) / factors
         return deviations * spread + self.bits * np.finfo(np.float32).eps
 
+    def differing_bits(self, codes: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """The Hamming distance of each code from each of the others. It needs neither vector."""
+        return (self.bits - _signs(codes) @ _signs(others).T) / 2
+
+    def most_differing_bits(self, cosine: float, deviations: float) -> int:
+        """A Chernoff bound on that distance at a true `cosine`: each bit differs by a chance of the angle over pi."""
+        chance, shares = math.acos(cosine) / math.pi, np.arange(1, self.bits) / self.bits
+        divergence = shares * np.log(shares / chance) + (1 - shares) * np.log((1 - shares) / (1 - chance))
+        return 1 + np.count_nonzero((shares <= chance) | (self.bits * divergence < deviations**2 / 2))
+
 
 def unit_vectors(vectors: np.ndarray) -> np.ndarray:
     """In double precision. Scaling by a power of two first keeps huge and tiny components from being lost."""
     vectors = vectors.astype(np.float64)
     scaled = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+
+
+def _signs(codes: np.ndarray) -> np.ndarray:
+    return 2 * np.unpackbits(codes, axis=1).astype(np.float32) - 1

@@ -5,8 +5,10 @@
    A label has pivots in proportion to its size. Two near vectors share a cell except by a chance of under one in a
    million at the threshold, and far less above it.
 3. A crowded cell is cut into blocks, and every two blocks are a task of bounded size.
-4. There, the codes estimate all cosines. Only pairs whose confidence bound reaches the threshold are computed exactly.
-5. A task returns a count and a spanning forest of its links, so pairs never leave it.
+4. The codes go to those tasks first, without their vectors, and rule out the pairs that differ in too many bits.
+5. A vector follows only to the cells where it may still have a partner. There, the codes and their correction factors
+   estimate all cosines, and only pairs whose confidence bound reaches the threshold are computed exactly.
+6. A task returns a count and a spanning forest of its links, so pairs never leave it.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -69,6 +71,14 @@ class Search:
                 made = [pa.array(map(bytes, codes), pa.binary()), pa.array(factors), self._cells(rotated, pivots)]
                 yield pa.record_batch([*part.columns, *made], [*part.schema.names, "code", "factor", "cells"])
 
+    def screen(self, tile: pa.Table) -> pa.Table:
+        """The members (node, cell) whose code is close to that of one which they meet here for the first time."""
+        (low, high), codes = _blocks(tile), _codes(tile)
+        quantizer = self._quantizer(tile["dimensions"][0].as_py())
+        most = quantizer.most_differing_bits(self.threshold, self.code_deviations)
+        close = _first_meetings(tile, quantizer.differing_bits(codes[low], codes[high]) <= most)
+        return tile.select(["node", "cell"]).filter(close.any(axis=0) | close.any(axis=1))
+
     def compare(self, tile: pa.Table) -> pa.Table:
         """For each vector with a link that this tile answers for: how many rows it links to, and its forest's root."""
         nodes, copies, units = tile["node"].to_numpy(), tile["copies"].to_numpy(), _units(tile["vector"])
@@ -85,24 +95,11 @@ class Search:
 
     def _undecided_pairs(self, tile: pa.Table, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The pairs between the tile's two blocks that the codes can't rule out, and that share no earlier cell."""
-        blocks, nodes = tile["block"].to_numpy(), tile["node"].to_numpy()
-        low, high = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("low_block", "high_block"))
-        codes = np.frombuffer(b"".join(tile["code"].to_pylist()), np.uint8).reshape(len(tile), -1)[low]
-        factors, quantizer = tile["factor"].to_numpy()[low], self._quantizer(units.shape[1])
-        estimates = quantizer.estimate(codes, factors, quantizer.rotate(units[high]))
+        (low, high), quantizer = _blocks(tile), self._quantizer(units.shape[1])
+        factors = tile["factor"].to_numpy()[low]
+        estimates = quantizer.estimate(_codes(tile)[low], factors, quantizer.rotate(units[high]))
         least = self.threshold - quantizer.error_bound(factors, self.threshold, self.code_deviations)
-
-        undecided = np.zeros((len(tile), len(tile)), bool)
-        is_once = (blocks[low, None] < blocks[high]) | (nodes[low, None] < nodes[high])
-        undecided[np.ix_(low, high)] = is_once & (estimates >= least[:, None])
-
-        involved = np.flatnonzero(undecided.any(axis=0) | undecided.any(axis=1))
-        earlier = tile["earlier_cells"].combine_chunks().take(involved)
-        cells, members = earlier.flatten().to_numpy(), involved[pc.list_parent_indices(earlier).to_numpy()]
-        order = np.argsort(cells)
-        for have_met in np.split(members[order], np.flatnonzero(np.diff(cells[order])) + 1):
-            undecided[np.ix_(have_met, have_met)] = False
-        return np.nonzero(undecided)
+        return np.nonzero(_first_meetings(tile, estimates >= least[:, None]))
 
     def _cells(self, rotated: np.ndarray, pivot_count: int) -> pa.ListArray:
         """Near vectors meet at the pivot nearest their midpoint, which is within `margin` of the best for both."""
@@ -169,10 +166,19 @@ def _compared(nodes: DataFrame, search: Search) -> DataFrame:
     schema = StructType([*sized.schema, *StructType.fromDDL("code binary, factor float, cells array<int>")])
     indexed = cut_lineage(sized.mapInArrow(search.index, schema).drop("pivots"))
 
-    members = indexed.select("*", F.posexplode("cells").alias("place", "cell"))
+    coded = _tiles(indexed.select(*_GROUP, "node", "code", "cells"), search.block_size)
+    suspects = coded.applyInArrow(lambda tile: search.screen(tile), "node long, cell int")
+    shortlist = suspects.groupBy("node").agg(F.sort_array(F.collect_set("cell")).alias("cells"))
+    whole = _tiles(counted_lookup_join(indexed.drop("cells"), shortlist, ["node"]), search.block_size)
+    return whole.applyInArrow(lambda tile: search.compare(tile), "node long, root long, n_links long")
+
+
+def _tiles(nodes: DataFrame, block_size: int) -> GroupedData:
+    """Put each node into a block of each of its `cells`, and group every two blocks of a cell."""
+    members = nodes.select("*", F.posexplode("cells").alias("place", "cell"))
     members = members.withColumn("earlier_cells", F.slice("cells", 1, F.col("place"))).drop("cells", "place")
     sizes = members.groupBy(*_CELL).count().where("count > 1")
-    blocks = sizes.select(*_CELL, F.ceil(F.col("count") / search.block_size).alias("blocks"))
+    blocks = sizes.select(*_CELL, F.ceil(F.col("count") / block_size).alias("blocks"))
     tiled = (
         counted_lookup_join(members, blocks, _CELL)
         .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
@@ -180,8 +186,31 @@ def _compared(nodes: DataFrame, search: Search) -> DataFrame:
         .withColumns({"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")})
         .drop("blocks", "partner")
     )
-    tiles = tiled.repartition(task_count(nodes.sparkSession), *_TILE).groupBy(*_TILE)
-    return tiles.applyInArrow(lambda tile: search.compare(tile), "node long, root long, n_links long")
+    return tiled.repartition(task_count(nodes.sparkSession), *_TILE).groupBy(*_TILE)
+
+
+def _blocks(tile: pa.Table) -> list[np.ndarray]:
+    """The rows of a tile's low block and of its high one, which may be the same."""
+    return [np.flatnonzero(tile["block"].to_numpy() == tile[side][0].as_py()) for side in ("low_block", "high_block")]
+
+
+def _first_meetings(tile: pa.Table, wanted: np.ndarray) -> np.ndarray:
+    """Of the `wanted` pairs of low and high rows, those that share no earlier cell: once each, by rows of the tile."""
+    (low, high), blocks, nodes = _blocks(tile), tile["block"].to_numpy(), tile["node"].to_numpy()
+    pairs = np.zeros((len(tile), len(tile)), bool)
+    pairs[np.ix_(low, high)] = wanted & ((blocks[low, None] < blocks[high]) | (nodes[low, None] < nodes[high]))
+
+    involved = np.flatnonzero(pairs.any(axis=0) | pairs.any(axis=1))
+    earlier = tile["earlier_cells"].combine_chunks().take(involved)
+    cells, members = earlier.flatten().to_numpy(), involved[pc.list_parent_indices(earlier).to_numpy()]
+    order = np.argsort(cells)
+    for have_met in np.split(members[order], np.flatnonzero(np.diff(cells[order])) + 1):
+        pairs[np.ix_(have_met, have_met)] = False
+    return pairs
+
+
+def _codes(tile: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(tile["code"].to_pylist()), np.uint8).reshape(len(tile), -1)
 
 
 def _units(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
