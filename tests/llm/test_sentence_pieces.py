@@ -27,7 +27,10 @@ def variant(model_path, kind: str) -> bytes:
     if kind in ("unigram", "shuffled merges"):
         for piece in model.pieces:
             piece.score = -chance.uniform(2, 12) if kind == "unigram" else -chance.randrange(50)
-    if kind == "normalising":
+    if "user-defined" in kind:
+        for symbol in ("<turn>", "=-\r", "=-\r\n", "\n", "ﬁ①"):
+            model.pieces.add(piece=symbol, type=schema.ModelProto.SentencePiece.USER_DEFINED)
+    if "normalising" in kind:
         rules = sentencepiece.SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_normalizer_spec()
         model.normalizer_spec.precompiled_charsmap = schema.NormalizerSpec.FromString(rules).precompiled_charsmap
         model.normalizer_spec.remove_extra_whitespaces = True
@@ -42,10 +45,13 @@ def jumbled_texts(library) -> list[str]:
     pieces = [library.id_to_piece(number).replace("▁", " ") for number in range(300, size)]
     texts = ["".join(chance.choices(pieces, k=8)) for _ in range(2000)]
     texts += ["".join(chance.choices("aab  =-\r\n▁ﬁ①e\u0301🫠", k=30)) for _ in range(1000)]
-    return texts + [text or "" for text in ODD_TEXTS]
+    return texts + ["<turn>", "a<turn> b <turn><turn>c <turn"] + [text or "" for text in ODD_TEXTS]
 
 
-@pytest.mark.parametrize("kind", ["as it is", "shuffled merges", "normalising", "no byte fallback"])
+@pytest.mark.parametrize(
+    "kind",
+    ["as it is", "shuffled merges", "normalising", "no byte fallback", "user-defined", "normalising, user-defined"],
+)
 def test_shortest_paths_give_the_ids_of_the_library(model_path, kind):
     model = variant(model_path, kind)
     library, transducer = sentencepiece.SentencePieceProcessor(model_proto=model), PieceTransducer(model)

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Callable
 from functools import lru_cache
 from itertools import count, groupby, pairwise
 
@@ -36,9 +37,13 @@ _STRAY_BYTE = re.compile("[\udc80-\udcfe]")
 
 
 class Normaliser:
-    """The model's rewrite rules, leftmost and longest first, followed by its treatment of spaces."""
+    """The model's rewrite rules, leftmost and longest first, followed by its treatment of spaces.
 
-    def __init__(self, model: bytes):
+    No rule applies inside a user-defined piece, which `split_at_symbols` finds.
+    """
+
+    def __init__(self, model: bytes, split_at_symbols: Callable[[str], list[str]]):
+        self._split_at_symbols = split_at_symbols
         self._spec = schema.ModelProto.FromString(model).normalizer_spec
         self._rules = ahocorasick.Automaton()
         if self._spec.precompiled_charsmap:
@@ -49,7 +54,7 @@ class Normaliser:
     def __call__(self, texts: pa.Array) -> pa.Array:
         is_empty = pc.equal(texts, "")
         if len(self._rules):
-            texts = pa.array(map(self._rewrite, texts.to_pylist()), texts.type)
+            texts = pa.array(map(self._rewrite_around_symbols, texts.to_pylist()), texts.type)
         if self._spec.remove_extra_whitespaces:
             texts = pc.utf8_rtrim(pc.utf8_ltrim(pc.replace_substring_regex(texts, "  +", " "), " "), " " + _SPACE_MARK)
             is_empty = pc.equal(texts, "")
@@ -57,6 +62,11 @@ class Normaliser:
             texts = pc.if_else(is_empty, texts, pc.binary_replace_slice(texts, 0, 0, " "))
         return pc.replace_substring(texts, _SPACE_MARK, " ")
 
+    def _rewrite_around_symbols(self, text: str) -> str:
+        parts = self._split_at_symbols(text)
+        parts[::2] = map(self._rewrite, parts[::2])
+        return "".join(parts)
+
     def _rewrite(self, text: str) -> str:
         # Of the rules that start at one place, the longest is found last.
         longest = {end + 1 - length: (end + 1, target) for end, (length, target) in self._rules.iter(text)}
@@ -69,17 +79,24 @@ class Normaliser:
 
 
 class PieceTransducer:
-    """Compiles a unigram or BPE model. Those with user-defined pieces, or that mark the ends of words, are refused."""
+    """Compiles a unigram or BPE model. A user-defined piece of a BPE model is an arc that every path has to take.
+
+    Models with unused pieces or marked word ends are refused, as are unigram models with user-defined pieces.
+    """
 
     def __init__(self, model: bytes):
         spec, kinds = schema.ModelProto.FromString(model), schema.ModelProto.SentencePiece
         trainer, normalizer = spec.trainer_spec, spec.normalizer_spec
-        self._ids, self._scores, self._byte_ids, surfaces = {}, {}, {}, []
+        self._ids, self._scores, self._byte_ids, self._symbol_ids, surfaces = {}, {}, {}, {}, []
         for number, entry in enumerate(spec.pieces):
             if entry.type == kinds.NORMAL:
                 piece = entry.piece.replace(_SPACE_MARK, " ")
                 self._ids[piece], self._scores[piece] = number, entry.score
                 surfaces.append(piece.encode())
+            elif entry.type == kinds.USER_DEFINED and trainer.model_type == trainer.BPE:
+                symbol = entry.piece.replace(_SPACE_MARK, " ")
+                self._symbol_ids[symbol] = number
+                surfaces.append(symbol.encode())
             elif entry.type == kinds.BYTE:
                 byte = int(entry.piece[1:-1], 16)
                 self._byte_ids[byte] = number
@@ -94,7 +111,8 @@ class PieceTransducer:
             raise ValueError("Only unigram and BPE models that mark the starts of words are supported")
 
         self._unknown_id = trainer.unk_id
-        self._normalise = Normaliser(model)
+        self._symbols = re.compile(f"({'|'.join(map(re.escape, sorted(self._symbol_ids, key=len, reverse=True)))})")
+        self._normalise = Normaliser(model, self._split_at_symbols)
         self._lexicon = ahocorasick.Automaton()
         for piece in self._ids:
             self._lexicon.add_word(piece, (piece, len(piece), {}))
@@ -102,8 +120,8 @@ class PieceTransducer:
         self._merges = lru_cache(None)(self._replay_merges)
         self._weight = self._merge_weight if trainer.model_type == trainer.BPE else self._unigram_weight
         self._arcs_weighed = count()
-        self._spans_words = any(" " in piece.lstrip(" ") for piece in self._ids)
-        self._by_word = WordByWord(self._word_starts, self._encode_word)
+        self._spans_words = any(" " in piece.lstrip(" ") for piece in self._ids | self._symbol_ids)
+        self._by_word = WordByWord(self._word_starts, self._encode_mixed if self._symbol_ids else self._encode_word)
 
         # The inverse transducer. Its second half is for a text's first piece, which loses the space that was added.
         opens_word = [entry.piece.startswith(_SPACE_MARK) and normalizer.add_dummy_prefix for entry in spec.pieces]
@@ -130,6 +148,16 @@ class PieceTransducer:
         is_space = data == ord(" ")
         return is_space & ~np.roll(is_space, 1) & (not self._spans_words)
 
+    def _split_at_symbols(self, text: str) -> list[str]:
+        """Ordinary text and user-defined pieces in turn, the latter leftmost and longest first."""
+        return self._symbols.split(text) if self._symbol_ids else [text]
+
+    def _encode_mixed(self, word: str) -> list[int]:
+        ids = []
+        for place, part in enumerate(self._split_at_symbols(word)):
+            ids += [self._symbol_ids[part]] if place % 2 else self._encode_word(part)
+        return ids
+
     def _encode_word(self, word: str) -> list[int]:
         if self._alphabet.issuperset(word):
             return self._shortest_path(word)
