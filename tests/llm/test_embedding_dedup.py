@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.support import many_tasks, smallest_reachable, with_clutter
-from tests.support import frame, tuples
+from tests.support import assert_same_rows, frame, run_sql, tuples
 from wardcast.llm import queries
 from wardcast.llm.binary_codes import Quantizer, unit_vectors
 from wardcast.llm.embedding_dedup import Search, near_duplicates
@@ -86,7 +86,9 @@ def test_empty_table(spark):
     assert near_duplicates(frame(spark, EMBEDDINGS, [])).collect() == []
 
 
-def test_query_equals_brute_force(spark, sample):
+def test_query_equals_brute_force_and_its_sql(spark, sample):
     table = pq.read_table(f"{sample}/embeddings.parquet").to_pydict()
     expected = brute_force(table["vec_id"], table["embedding"], table["label"])
-    assert tuples(queries.embedding_duplicates(spark, sample)) == expected
+    found = queries.embedding_duplicates(spark, sample).toArrow()
+    assert tuples(found) == expected
+    assert_same_rows(found, run_sql(sample, queries.EMBEDDING_DUPLICATES_SQL))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, assert_runs_in_jvm, documents, many_tasks, with_clutter
-from tests.support import tuples
+from tests.support import assert_same_rows, run_sql, tuples
 from wardcast.llm import queries
 from wardcast.llm.line_dedup import remove_repeated_lines
 
@@ -70,4 +70,5 @@ def test_null_ids_repeated_rows_and_other_columns(spark):
 def test_query_equals_brute_force_without_python(spark, sample, sample_texts):
     found = queries.deduplicated_lines(spark, sample)
     assert tuples(found) == brute_force(sample_texts)
+    assert_same_rows(found, run_sql(sample, queries.DEDUPLICATED_LINES_SQL))
     assert_runs_in_jvm(found)

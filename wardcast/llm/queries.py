@@ -1,6 +1,7 @@
 """Each operator with its production settings on a whole corpus folder: functions of `(spark, folder)`.
 
-Vocabulary files are taken from the folder that the environment variable TOKENIZER_DIR names.
+Vocabulary files are taken from the folder that the environment variable TOKENIZER_DIR names. The DuckDB SQL beside a
+query states its result by brute force, for tables whose ids are unique and not null.
 """
 
 from __future__ import annotations
@@ -46,6 +47,24 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return embedding_dedup.near_duplicates(corpus.embeddings(spark, folder))
 
 
+EMBEDDING_DUPLICATES_SQL = f"""
+WITH RECURSIVE usable AS (
+    SELECT vec_id, label, embedding::DOUBLE[] AS vector FROM embeddings
+    WHERE list_bool_and([coalesce(isfinite(x), false) FOR x IN embedding]) AND list_bool_or([x <> 0 FOR x IN embedding])
+), links AS (
+    SELECT a.vec_id, b.vec_id AS other FROM usable a JOIN usable b ON a.label = b.label AND a.vec_id <> b.vec_id
+    WHERE CASE WHEN len(a.vector) = len(b.vector) THEN list_cosine_similarity(a.vector, b.vector) END
+        >= {embedding_dedup.THRESHOLD}
+), reached(vec_id, other) AS (
+    SELECT vec_id, vec_id FROM embeddings
+    UNION SELECT reached.vec_id, links.other FROM reached JOIN links ON reached.other = links.vec_id
+)
+SELECT vec_id, coalesce(n_links, 0) AS n_links, component_id, vec_id = component_id AS kept
+FROM (SELECT vec_id, min(other) AS component_id FROM reached GROUP BY vec_id)
+LEFT JOIN (SELECT vec_id, count(*) AS n_links FROM links GROUP BY vec_id) USING (vec_id)
+"""
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's learned quality score, and whether its label was held out from learning."""
     scored = score_documents(corpus.documents(spark, folder), corpus.training_labels(spark, folder))
@@ -66,6 +85,32 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return remove_repeated_lines(corpus.documents(spark, folder).select("doc_id", "text"))
 
 
+DEDUPLICATED_LINES_SQL = r"""
+WITH texts AS (
+    SELECT DISTINCT doc_id, text, string_split(text, chr(10)) AS parts FROM documents WHERE text <> ''
+), lines AS (
+    SELECT doc_id, place, line, regexp_replace(line, '^[ \t\r\f\v]+|[ \t\r\f\v]+$', '', 'g') AS bare
+    FROM (SELECT doc_id, generate_subscripts(parts, 1) AS place, unnest(parts) AS line FROM texts)
+), passages AS (
+    SELECT doc_id, place AS first_line, lead(place, 2) OVER onward AS last_line,
+        [bare, lead(bare) OVER onward, lead(bare, 2) OVER onward] AS content
+    FROM lines WHERE bare <> '' WINDOW onward AS (PARTITION BY doc_id ORDER BY place)
+), later AS (
+    FROM passages WHERE last_line IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY content ORDER BY doc_id, first_line) > 1
+), covered AS (
+    SELECT DISTINCT doc_id, unnest(generate_series(first_line, last_line)) AS place, true AS is_cut FROM later
+), rewritten AS (
+    SELECT doc_id, coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (is_cut IS NULL), '') AS remainder,
+        count(*) AS n_lines, count(is_cut) AS n_removed_lines
+    FROM lines LEFT JOIN covered USING (doc_id, place) GROUP BY doc_id
+)
+SELECT doc_id, coalesce(remainder, text) AS text, coalesce(n_lines, 0) AS n_lines,
+    coalesce(n_removed_lines, 0) AS n_removed_lines
+FROM documents LEFT JOIN rewritten USING (doc_id)
+"""
+
+
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """The licences that each document states, and the strictest of their terms."""
     return scan_licenses(corpus.documents(spark, folder))
