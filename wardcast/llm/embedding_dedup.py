@@ -37,6 +37,9 @@ _GROUP = ["label", "dimensions"]
 _CELL = [*_GROUP, "cell"]
 _TILE = [*_CELL, "low_block", "high_block"]
 _NUMBERS_AT_ONCE = 1 << 21
+_SMALLEST_BLOCK = 64
+# In fewer dimensions, cosines with random pivots would not be close enough to normal for the margin to hold.
+_LEAST_PIVOT_WIDTH = 64
 
 
 @dataclass
@@ -65,10 +68,9 @@ class Search:
             shapes = np.column_stack([batch["dimensions"], batch["pivots"]])
             for dimensions, pivots in np.unique(shapes, axis=0).tolist():
                 part = batch.filter((shapes == (dimensions, pivots)).all(axis=1))
-                quantizer = self._quantizer(dimensions)
-                rotated = quantizer.rotate(_units(part["vector"]))
-                codes, factors = quantizer.encode(rotated)
-                made = [pa.array(map(bytes, codes), pa.binary()), pa.array(factors), self._cells(rotated, pivots)]
+                quantizer, units = self._quantizer(dimensions), _units(part["vector"])
+                codes, factors = quantizer.encode(quantizer.rotate(units))
+                made = [pa.array(map(bytes, codes), pa.binary()), pa.array(factors), self._cells(units, pivots)]
                 yield pa.record_batch([*part.columns, *made], [*part.schema.names, "code", "factor", "cells"])
 
     def screen(self, tile: pa.Table) -> pa.Table:
@@ -101,15 +103,15 @@ class Search:
         least = self.threshold - quantizer.error_bound(factors, self.threshold, self.code_deviations)
         return np.nonzero(_first_meetings(tile, estimates >= least[:, None]))
 
-    def _cells(self, rotated: np.ndarray, pivot_count: int) -> pa.ListArray:
+    def _cells(self, units: np.ndarray, pivot_count: int) -> pa.ListArray:
         """Near vectors meet at the pivot nearest their midpoint, which is within `margin` of the best for both."""
-        bits = rotated.shape[1]
-        pivots = np.random.default_rng([self.seed, 1]).standard_normal((pivot_count, bits), np.float32)
+        width = max(units.shape[1], _LEAST_PIVOT_WIDTH)
+        pivots = np.random.default_rng([self.seed, 1]).standard_normal((pivot_count, width), np.float32)
         pivots /= np.linalg.norm(pivots, axis=1, keepdims=True)
-        margin = self.cell_deviations * math.sqrt((1 - self.threshold) / bits)
+        margin = self.cell_deviations * math.sqrt((1 - self.threshold) / width)
         lists = []
-        for some in np.array_split(rotated, math.ceil(len(rotated) * pivot_count / _NUMBERS_AT_ONCE)):
-            cosines = some @ pivots.T
+        for some in np.array_split(units.astype(np.float32), math.ceil(len(units) * pivot_count / _NUMBERS_AT_ONCE)):
+            cosines = some @ pivots[:, : units.shape[1]].T
             rows, cells = np.nonzero(cosines >= cosines.max(axis=1, keepdims=True) - margin)
             lists.append(pa.ListArray.from_arrays(np.searchsorted(rows, range(len(some) + 1)), cells.astype(np.int32)))
         return pa.concat_arrays(lists)
@@ -169,7 +171,10 @@ def _compared(nodes: DataFrame, search: Search) -> DataFrame:
     coded = _tiles(indexed.select(*_GROUP, "node", "code", "cells"), search.block_size)
     suspects = coded.applyInArrow(lambda tile: search.screen(tile), "node long, cell int")
     shortlist = suspects.groupBy("node").agg(F.sort_array(F.collect_set("cell")).alias("cells"))
-    whole = _tiles(counted_lookup_join(indexed.drop("cells"), shortlist, ["node"]), search.block_size)
+    remaining = cut_lineage(counted_lookup_join(indexed.drop("cells"), shortlist, ["node"]))
+    # Few vectors may remain, and most of them in one crowd. Smaller blocks then keep all tasks at work.
+    fair_share = max(remaining.count() // task_count(nodes.sparkSession), _SMALLEST_BLOCK)
+    whole = _tiles(remaining, min(search.block_size, fair_share))
     return whole.applyInArrow(lambda tile: search.compare(tile), "node long, root long, n_links long")
 
 
