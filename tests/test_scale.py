@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, panel, rows_moved, tuples, utc
+from tests.support import assert_same_rows, frame, panel, read_across_a_loss, rows_moved, tuples, utc
 from wardcast.models import STANDARD_FAMILIES
 from wardcast.operators import dashboard, skew
 from wardcast.operators.backtest import bakeoff
@@ -109,21 +109,6 @@ def test_the_key_filter_keeps_every_match_and_shuffles_none_of_the_rows(big, hot
     assert skew.maybe_matching(hot, wanted, ["id"]).join(wanted, "id").count() == 1000
 
 
-def read_across_a_loss(rows: DataFrame) -> Counter:
-    """Read half the partitions, make Spark forget all shuffle output as if executors had died, and read the rest."""
-    context, partitioned = rows.sparkSession.sparkContext, rows.rdd
-    partitions = list(range(partitioned.getNumPartitions()))
-    before = context.runJob(partitioned, iter, partitions[::2])
-    outputs = context._jsc.sc().env().mapOutputTracker()
-    shuffles = outputs.shuffleStatuses().keysIterator()
-    while shuffles.hasNext():
-        status = outputs.shuffleStatuses().get(shuffles.next())
-        if status.isDefined():
-            status.get().removeOutputsOnHost(context._jsc.sc().env().blockManager().blockManagerId().host())
-            assert status.get().numAvailableMapOutputs() == 0
-    return Counter(before + context.runJob(partitioned, iter, partitions[1::2]))
-
-
 def test_salted_rows_are_neither_lost_nor_doubled_when_shuffles_are_recomputed(hot):
     shuffled, lookup = hot.repartition("value"), hot.groupBy("key").count()
     joined = skew.lookup_join(shuffled, lookup, ["key"], "left")
