@@ -211,7 +211,9 @@ LICENSES = (
         (APACHE_OPENING, APACHE_HEADER),
         LONG_TEXT_DIGESTS["Apache-2.0"],
     ),
-    License("MPL-2.0", "copyleft", ("Mozilla Public License 2.0", "MPL 2.0"), (MPL_HEADER,), LONG_TEXT_DIGESTS["MPL-2.0"]),
+    License(
+        "MPL-2.0", "copyleft", ("Mozilla Public License 2.0", "MPL 2.0"), (MPL_HEADER,), LONG_TEXT_DIGESTS["MPL-2.0"]
+    ),
     _gnu("LGPL", "GNU Library General Public License", "2"),
     _gnu("LGPL", "GNU Lesser General Public License", "2.1"),
     _gnu("LGPL", "GNU Lesser General Public License", "3"),
