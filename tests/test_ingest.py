@@ -180,6 +180,25 @@ def test_latest_consent_lets_a_revocation_stop_alerts(warehouse, landing):
     assert warehouse.describe(tables.DAILY_SERIES)["properties"] == {"quality": "gold", "forecasting.target": "pm25"}
 
 
+def test_gold_is_rebuilt_after_a_stop_but_not_without_new_files(spark, warehouse, landing):
+    gold = tables.DAILY_SERIES, tables.ACTIVE_SUBSCRIPTIONS
+    land(landing, "*_1.csv", HEADER + "A,2026-01-10,1")
+    ingest_feeds(warehouse, landing, AS_OF)
+    series, subscribers = map(warehouse.ensure, gold)
+
+    next_job = Warehouse(spark, warehouse.root, "unchanged_gold")
+    ingest_feeds(next_job, landing, AS_OF)
+    assert list(map(next_job.ensure, gold)) == [series, subscribers]
+    assert [spark.table(f"unchanged_gold.{table.name}").count() for table in gold] == [1, 0]
+
+    land(landing, "*_2.csv", HEADER + "B,2026-01-10,1")
+    with stopped_at(tables.DAILY_SERIES, after_write=False):
+        ingest_feeds(warehouse, landing, AS_OF)
+    ingest_feeds(warehouse, landing, AS_OF)
+    assert tuples(warehouse.read(tables.DAILY_SERIES), "ward_id") == [("A",), ("B",)]
+    assert warehouse.ensure(tables.ACTIVE_SUBSCRIPTIONS) == subscribers
+
+
 def test_files_that_land_under_a_running_job_reach_the_gold_tables_once(warehouse, landing):
     def gold_after(streams) -> list[list[tuple]]:
         for stream in streams:

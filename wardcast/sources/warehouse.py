@@ -66,9 +66,14 @@ class Warehouse:
             return self._folder(table.name, versions[-1]) if versions else self._add_version(table, None)
 
     def describe(self, table: Table) -> dict:
-        """The comment, properties, columns and layout stored with the table."""
+        """The comment, properties, columns, layout and origin stored with the table."""
         return json.loads(self._folders.read_text(f"{self.ensure(table)}/{_DESCRIPTION}"))
 
+    def announce(self, table: Table) -> None:
+        """Show the table as it is now to SQL users, if the warehouse has a `database`. Every write does so."""
+        if self._lists_all_tables:
+            self._declare(table)
+
     def superseded_folders(self, table: Table | None = None) -> list[str]:
         """Earlier versions of one table or of all, which an administrator may remove once no job reads them."""
         names = [table.name] if table else sorted(self._folders.names(self.root))
@@ -90,9 +95,17 @@ class Warehouse:
         in_order = [field for field in stored if field.name not in partitions] + [stored[name] for name in partitions]
         return table.project(self.spark.readStream.schema(StructType(in_order)).parquet(self.ensure(table)))
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole table, and return them as stored. They may be derived from the table itself."""
-        self._add_version(table, rows)
+    def stamp(self, *tables: Table) -> str:
+        """A digest that changes with every write to one of the tables. It costs one listing of each, and no job."""
+        writes = [(folder, sorted(self._folders.names(folder))) for folder in map(self.ensure, tables)]
+        return hashlib.sha256(json.dumps(writes).encode()).hexdigest()
+
+    def replace(self, table: Table, rows: DataFrame, origin: str | None = None) -> DataFrame:
+        """Make `rows` the whole table, and return them as stored. They may be derived from the table itself.
+
+        `origin` names what they were made from. It is published together with them, and `describe` shows it.
+        """
+        self._add_version(table, rows, origin)
         return self.read(table)
 
     def append(self, table: Table, rows: DataFrame, load: str | None = None) -> DataFrame:
@@ -131,7 +144,7 @@ class Warehouse:
     def _scan(self, table: Table, folder: str) -> DataFrame:
         return table.project(self.spark.read.schema(table.columns).parquet(folder))
 
-    def _add_version(self, table: Table, rows: DataFrame | None) -> str:
+    def _add_version(self, table: Table, rows: DataFrame | None, origin: str | None = None) -> str:
         draft, buckets = self._draft_folder(table), task_count(self.spark) if table.cluster_by else None
         if rows is not None:
             self._write(table, rows, f"{draft}/{LOAD_COLUMN}={_UNNAMED}" if table.incremental else draft, buckets)
@@ -140,6 +153,7 @@ class Warehouse:
             "properties": dict(table.properties),
             "schema": table.schema.jsonValue(),
             "buckets": buckets,
+            "origin": origin,
         }
         self._folders.write_text(f"{draft}/{_DESCRIPTION}", json.dumps(description))
         target = self._folder(table.name, max(self._versions(table.name), default=0) + 1)
@@ -169,8 +183,7 @@ class Warehouse:
     def _publish(self, table: Table, draft: str, target: str) -> None:
         self._folders.publish(draft, target)
         _log.info("Published %s", target)
-        if self._lists_all_tables:
-            self._declare(table)
+        self.announce(table)
 
     def _declare(self, table: Table) -> str:
         with self._lock:
