@@ -80,6 +80,28 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return verdicts.select("doc_id", *counts, "base_failed", "kept", "failed_rule")
 
 
+BASE_STATISTICS_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, body, regexp_extract_all(body, '[^ \t-\r]+') AS words,
+        [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, '[^ \t-\r]')] AS lines
+    FROM (SELECT doc_id, coalesce(text, '') AS body FROM documents)
+), windows AS (
+    SELECT doc_id, place, word || ' ' || lead(word) OVER onward || ' ' || lead(word, 2) OVER onward AS content
+    FROM (SELECT doc_id, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM texts)
+    WINDOW onward AS (PARTITION BY doc_id ORDER BY place)
+), repeated AS (
+    FROM windows QUALIFY count(content) OVER (PARTITION BY doc_id, content) > 1
+), covered AS (
+    SELECT doc_id, count(DISTINCT member) AS n_covered
+    FROM (SELECT doc_id, unnest([place, place + 1, place + 2]) AS member FROM repeated) GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, length(regexp_replace(body, '[ \t-\r]', '', 'g')) AS word_chars,
+    len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols, len(lines) - list_unique(lines)::BIGINT AS n_dup_lines,
+    coalesce(n_covered, 0) AS n_repeat_words, n_words < 50 OR 2 * n_repeat_words > n_words AS base_failed
+FROM texts LEFT JOIN covered USING (doc_id)
+"""
+
+
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each text without the three-line passages that occur earlier in the corpus."""
     return remove_repeated_lines(corpus.documents(spark, folder).select("doc_id", "text"))
