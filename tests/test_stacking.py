@@ -45,3 +45,10 @@ def test_a_series_that_breaks_its_stack_fails_alone(spark, roster):
         (7, None),
         (None, "ValueError: needs 1 training values, has 0"),
     ]
+
+
+def test_stacks_stay_bounded_however_many_series_a_task_has(spark, roster):
+    most = fitting._SERIES_AT_ONCE
+    fits = fitted_in_one_task(spark, roster, {f"W{n:04}": [n] for n in range(most + 3)})
+    assert [yhat[0] for _, yhat, _ in fits] == list(range(most + 3))
+    assert {yhat[1] for _, yhat, _ in fits} == {most, 3}
