@@ -215,3 +215,11 @@ def test_ten_times_the_history_does_not_raise_what_a_batch_of_receipts_shuffles(
         return shuffled
 
     assert shuffled_beside(50_000) <= shuffled_beside(5000) + 10 < 1000
+
+
+def test_a_first_load_is_matched_against_nothing(spark, warehouse):
+    lines = [{"ward_id": "W1", "reading_date": "2025-01-02", "pm25_ugm3": value} for value in ("2", "1")]
+    batch = READINGS.parse(frame(spark, READINGS.bronze.columns, lines))
+    assert rows_moved(spark, lambda: new_ward_days(warehouse, batch)) == (0, 0)
+    assert "Join" not in final_plan(new_ward_days(warehouse, batch))
+    assert tuples(new_ward_days(warehouse, batch), "pm25") == [(1,)]
