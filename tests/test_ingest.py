@@ -7,14 +7,18 @@ import gzip
 import io
 import os
 import random
+from dataclasses import replace
+from datetime import date
 from pathlib import Path
 
 import pytest
 
-from tests.support import frame, stopped_at, tuples, utc
+from tests.support import frame, rows_moved, stopped_at, tuples, utc
 from wardcast.operators import feed_files
-from wardcast.plans.ingest import ingest_feeds, load_feed, quarantine_rejects, watching
+from wardcast.operators.series import daily_series
+from wardcast.plans.ingest import ingest_feeds, load_feed, quarantine_rejects, refresh_series, watching
 from wardcast.queries import AS_OF
+from wardcast.session import task_count
 from wardcast.sources import tables
 from wardcast.sources.feeds import READINGS
 from wardcast.sources.landing import Landing
@@ -220,6 +224,59 @@ def test_files_that_land_under_a_running_job_reach_the_gold_tables_once(warehous
     assert warehouse.read(READINGS.bronze).count() == 2
 
 
+def test_many_small_files_make_few_bronze_files(spark, tmp_path, landing):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "512k")
+    most = 2 * task_count(session)
+    expected = sorted((f"W{n}",) for n in range(5 * most))
+    for (ward,) in expected:
+        land(landing, f"*_{ward}.csv", f"ward_id\n{ward}")
+    warehouse = Warehouse(session, str(tmp_path / "warehouse"))
+    assert bronze(warehouse, landing, "ward_id") == expected
+    assert len(warehouse.read(READINGS.bronze).inputFiles()) <= most
+
+
+def silver_rows(spark, wards: str):
+    return frame(spark, READINGS.silver.columns, [{"ward_id": w, "reading_date": date(2026, 1, 10)} for w in wards])
+
+
+def series_wards(warehouse: Warehouse) -> str:
+    return "".join(ward for (ward,) in tuples(warehouse.read(tables.DAILY_SERIES), "ward_id"))
+
+
+def test_extending_the_series_reads_only_the_new_readings_and_adds_them_once(spark, warehouse):
+    warehouse.append(READINGS.silver, silver_rows(spark, "ABC"))
+    refresh_series(warehouse)
+    warehouse.append(READINGS.silver, silver_rows(spark, "D"))
+    assert rows_moved(spark, lambda: refresh_series(warehouse, extend=True)) == (1, 1)
+    for ward, after_write in (("E", False), ("F", True)):
+        warehouse.append(READINGS.silver, silver_rows(spark, ward))
+        with stopped_at(tables.DAILY_SERIES, after_write):
+            refresh_series(warehouse, extend=True)
+    refresh_series(warehouse, extend=True)
+    assert series_wards(warehouse) == "ABCDEF"
+
+
+def test_the_series_is_rebuilt_after_many_loads_or_replaced_readings(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("wardcast.plans.ingest.MAX_SERIES_LOADS", 2)
+    steps = (warehouse.replace, "A", 1), (warehouse.replace, "B", 1), (warehouse.append, "BC", 2)
+    for write, expected, n_loads in (*steps, (warehouse.append, "BCD", 1)):
+        write(READINGS.silver, silver_rows(spark, expected[-1]))
+        refresh_series(warehouse, extend=True)
+        assert (series_wards(warehouse), len(warehouse.loads(tables.DAILY_SERIES))) == (expected, n_loads)
+
+
+def test_a_series_stored_without_load_folders_is_read_and_brought_up_to_date(spark, warehouse):
+    readings = warehouse.append(READINGS.silver, silver_rows(spark, "A"))
+    flat = replace(tables.DAILY_SERIES, incremental=False)
+    warehouse.replace(flat, daily_series(readings), warehouse.stamp(READINGS.silver))
+    next_job = Warehouse(spark, warehouse.root)
+    assert series_wards(next_job) == "A"
+    next_job.append(READINGS.silver, silver_rows(spark, "B"))
+    refresh_series(next_job, extend=True)
+    assert series_wards(next_job) == "AB"
+
+
 def test_quarantine_keeps_the_raw_fields(spark, warehouse):
     raw = frame(spark, READINGS.bronze.columns, [{"ward_id": "A", "reading_date": "31/12/2025", "pm25_ugm3": "n/a"}])
     (line,) = quarantine_rejects(warehouse, {READINGS: raw}).collect()
