@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import panel, tuples
-from wardcast.models import Fit
+from tests.support import frame, panel, tuples
+from wardcast.models import BASELINE, Fit
 from wardcast.models.base import Prepared, Stackable
 from wardcast.operators import fitting
+from wardcast.operators.forecasting import forecast_champions
 from wardcast.operators.series import histories
 
 
@@ -52,3 +55,12 @@ def test_stacks_stay_bounded_however_many_series_a_task_has(spark, roster):
     fits = fitted_in_one_task(spark, roster, {f"W{n:04}": [n] for n in range(most + 3)})
     assert [yhat[0] for _, yhat, _ in fits] == list(range(most + 3))
     assert {yhat[1] for _, yhat, _ in fits} == {most, 3}
+
+
+def test_champions_are_refitted_in_stacks(spark, roster):
+    values = {f"W{n:03}": [n - 1] for n in range(400)}
+    champions = frame(spark, "ward_id string, model string, smape_backtest double", [(w, "stacked", 1) for w in values])
+    forecast = forecast_champions(panel(spark, values), champions, date(2026, 1, 15), roster, horizon=2)
+    steps = [row[2:] for row in tuples(forecast, "ds", "ward_id", "model", "yhat_pm25")]
+    assert steps[:400] == [(BASELINE, -1), *[("stacked", n) for n in range(399)]]
+    assert max(size for _, size in steps[400:]) > 1
