@@ -64,3 +64,10 @@ def test_champions_are_refitted_in_stacks(spark, roster):
     steps = [row[2:] for row in tuples(forecast, "ds", "ward_id", "model", "yhat_pm25")]
     assert steps[:400] == [(BASELINE, -1), *[("stacked", n) for n in range(399)]]
     assert max(size for _, size in steps[400:]) > 1
+
+
+def test_refits_of_a_rare_champion_still_share_a_stack(spark, roster):
+    series = histories(panel(spark, {f"W{n:04}": [n] for n in range(2000)})).coalesce(1).sortWithinPartitions("ward_id")
+    choice = F.when(F.col("ward_id").endswith("00"), "stacked")
+    fits = fitting.fit_chosen(series.withColumn("horizon", F.lit(2)), roster, choice)
+    assert tuples(fits.where(F.col("model") == "stacked"), "yhat") == [([n, 20],) for n in range(0, 2000, 100)]

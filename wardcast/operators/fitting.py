@@ -24,7 +24,7 @@ from wardcast.models.base import WEEK, Prepared, Stackable
 
 MAX_ERROR_LENGTH = 500
 # A task works through its series in slices of this many, which bounds the memory of the fits.
-_SERIES_AT_ONCE = 512
+_SERIES_AT_ONCE = 2048
 _FIT = f"model string, yhat array<double>, model_state {MODEL_STATE}, model_details string, error string"
 
 
