@@ -14,6 +14,8 @@ from tests.support import assert_same_rows, frame, panel, read_across_a_loss, ro
 from wardcast.models import STANDARD_FAMILIES
 from wardcast.operators import dashboard, skew
 from wardcast.operators.backtest import bakeoff
+from wardcast.operators.cleaning import with_sort_key
+from wardcast.operators.feed_files import bind_fields
 from wardcast.operators.keyed import best_per_key
 from wardcast.queries import AS_OF
 from wardcast.queries.directory import QUERIES
@@ -223,3 +225,26 @@ def test_a_first_load_is_matched_against_nothing(spark, warehouse):
     assert rows_moved(spark, lambda: new_ward_days(warehouse, batch)) == (0, 0)
     assert "Join" not in final_plan(new_ward_days(warehouse, batch))
     assert tuples(new_ward_days(warehouse, batch), "pm25") == [(1,)]
+
+
+def test_new_readings_are_sorted_by_a_number_and_shuffled_once(big, tmp_path):
+    warehouse, days = Warehouse(big, str(tmp_path)), [date(1969, 12, 25) + timedelta(day) for day in range(20)]
+    stored = frame(big, READINGS.silver.columns, [{"ward_id": "A long name 0", "reading_date": days[0]}])
+    warehouse.append(READINGS.silver, stored)
+    lines = [{"ward_id": f"A long name {ward}", "reading_date": str(day)} for ward in range(50) for day in days]
+    batch = READINGS.parse(frame(big, READINGS.bronze.columns, lines))
+    new = new_ward_days(warehouse, batch)
+    _, shuffled = rows_moved(big, new.collect)
+    # Besides the lines, each key sends one word to the filter.
+    assert new.count() == len(lines) - 1 and shuffled < 2 * len(lines) + 10
+    assert set(re.findall(r"Sort \[(\w+)#", final_plan(new))) == {"sort_key"}
+    assert with_sort_key(batch).select("sort_key").distinct().count() == len(lines)
+
+
+def test_fields_are_bound_in_compiled_code(spark):
+    place = "source_file string, landed_at timestamp, position struct<split_start: bigint, row: bigint>"
+    lines = frame(spark, f"{place}, line string", [("f", AS_OF, (0, 0), "a,b"), ("f", AS_OF, (0, 1), '"","x,""y"""')])
+    headers = frame(spark, f"{place}, header array<string>", [("f", AS_OF, (0, 0), ["a", "b"])])
+    bound = bind_fields(lines, headers, ["b", "a", "c"]).select("fields.*")
+    assert "lambdafunction" not in final_plan(bound)
+    assert tuples(bound) == [('x,"y"', None, None)]
